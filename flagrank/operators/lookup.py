@@ -1,0 +1,21 @@
+"""Joins against small dimension tables (label dictionaries, catalogues).
+
+A dimension is broadcast only after its row count has been checked against a
+bound; above the bound the join is left to the planner (sort-merge, or a
+runtime switch by adaptive execution), so a dimension that grows with the data
+never exhausts executor memory.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is broadcast to every task.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
