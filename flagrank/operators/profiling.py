@@ -218,12 +218,14 @@ def data_profile(df: DataFrame, features: Sequence[str], target: str = "prognosi
         *[F.sum(f"b{i}").alias(f"b{i}") for i in range(len(features))],
         *[F.sum(f"t{i}").alias(f"t{i}") for i in range(len(features))],
     ).withColumn("_ncols", F.lit(len(cols)).cast("bigint"))
-    structs = [
-        F.struct(F.lit("shape").alias("section"), F.lit("rows").alias("item"), F.col("rows").alias("value")),
-        F.struct(F.lit("shape").alias("section"), F.lit("columns").alias("item"), F.col("_ncols").alias("value")),
-    ]
-    structs += [F.struct(F.lit("nulls"), F.lit(c), F.col(f"n{i}")) for i, c in enumerate(cols)]
-    structs += [F.struct(F.lit("non_binary"), F.lit(f), F.col(f"b{i}")) for i, f in enumerate(features)]
-    structs += [F.struct(F.lit("flag_total"), F.lit(f), F.col(f"t{i}")) for i, f in enumerate(features)]
-    summary = totals.select(F.inline(F.array(*structs))).toDF("section", "item", "value")
+    def entry(section: str, item: str, value: str):
+        return F.struct(
+            F.lit(section).alias("section"), F.lit(item).alias("item"), F.col(value).cast("bigint").alias("value")
+        )
+
+    structs = [entry("shape", "rows", "rows"), entry("shape", "columns", "_ncols")]
+    structs += [entry("nulls", c, f"n{i}") for i, c in enumerate(cols)]
+    structs += [entry("non_binary", f, f"b{i}") for i, f in enumerate(features)]
+    structs += [entry("flag_total", f, f"t{i}") for i, f in enumerate(features)]
+    summary = totals.select(F.inline(F.array(*structs)))
     return summary.unionByName(class_rows.select("section", "item", F.col("value").cast("bigint")))

@@ -322,3 +322,69 @@ SELECT prognosis AS class_name, count(*)::BIGINT AS n FROM holdout_cases
 WHERE prognosis IS NOT NULL AND prognosis NOT IN (SELECT prognosis FROM symptom_cases WHERE prognosis IS NOT NULL)
 GROUP BY prognosis
 """
+
+
+SCHEMA_LISTING_SQL = """
+SELECT (row_number() OVER ())::INT AS position, column_name,
+       CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
+                        WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(column_type) END AS data_type
+FROM (DESCRIBE symptom_cases)
+"""
+
+PREVIEW_ROWS_SQL = """
+SELECT case_id, prognosis, watery_eyes, ringing_ears, fatigue, toe_swelling
+FROM symptom_cases ORDER BY case_id LIMIT 20
+"""
+
+# Per-row indicator statistics of symptom_cases, keyed by row number.
+_ROW_FLAGS_SQL = """
+numbered AS (SELECT row_number() OVER () AS rid, * FROM symptom_cases),
+row_flags AS (
+  SELECT rid, count_if(v = 1)::INT AS n_set, count_if(v IS NULL)::INT AS n_null,
+         count_if(v IS NULL OR v NOT IN (0, 1))::INT AS n_bad
+  FROM numbered UNPIVOT INCLUDE NULLS (v FOR feature IN (COLUMNS(* EXCLUDE (rid, case_id, prognosis, recorded_at))))
+  GROUP BY rid)"""
+
+EVIDENCE_GATE_SQL = f"""
+WITH {_ROW_FLAGS_SQL}
+SELECT case_id, n_set AS n_selected, n_set >= 3 AS eligible FROM numbered JOIN row_flags USING (rid)
+"""
+
+ACTIVE_FEATURE_LISTS_SQL = f"""
+WITH {_ROW_FLAGS_SQL},
+vocab AS (SELECT column_name AS feature, row_number() OVER () AS pos FROM (DESCRIBE symptom_cases)),
+sets AS (
+  SELECT rid, list(feature ORDER BY pos) AS selected
+  FROM numbered UNPIVOT (v FOR feature IN (COLUMNS(* EXCLUDE (rid, case_id, prognosis, recorded_at))))
+  JOIN vocab USING (feature) WHERE v = 1 GROUP BY rid)
+SELECT case_id, coalesce(selected, []) AS selected, n_set AS n_selected
+FROM numbered JOIN row_flags USING (rid) LEFT JOIN sets USING (rid)
+"""
+
+CASE_QUARANTINE_SQL = f"""
+WITH {_ROW_FLAGS_SQL}
+SELECT case_id,
+       CASE WHEN prognosis IS NULL OR trim(regexp_replace(prognosis, '\\s+', ' ', 'g')) = '' THEN 'null_class'
+            WHEN n_null > 0 THEN 'null_flag' ELSE 'non_binary_flag' END AS reason,
+       n_bad AS n_bad_flags
+FROM numbered JOIN row_flags USING (rid)
+WHERE prognosis IS NULL OR trim(regexp_replace(prognosis, '\\s+', ' ', 'g')) = '' OR n_bad > 0
+"""
+
+TRAINING_DATA_PROFILE_SQL = """
+WITH pooled AS (SELECT * FROM symptom_cases UNION ALL BY NAME SELECT * FROM holdout_cases),
+flags AS (
+  SELECT feature, count_if(v IS NULL)::BIGINT AS n_null, count_if(v IS NOT NULL AND v NOT IN (0, 1))::BIGINT AS n_nb,
+         count_if(v = 1)::BIGINT AS n_one
+  FROM pooled UNPIVOT INCLUDE NULLS (v FOR feature IN (COLUMNS(* EXCLUDE (case_id, prognosis, recorded_at))))
+  GROUP BY feature)
+SELECT 'shape' AS section, 'rows' AS item, count(*)::BIGINT AS value FROM pooled
+UNION ALL SELECT 'shape', 'columns', (SELECT count(*) FROM (DESCRIBE symptom_cases))::BIGINT
+UNION ALL SELECT 'class', prognosis, count(*)::BIGINT FROM pooled GROUP BY prognosis
+UNION ALL SELECT 'nulls', 'case_id', count_if(case_id IS NULL)::BIGINT FROM pooled
+UNION ALL SELECT 'nulls', 'prognosis', count_if(prognosis IS NULL)::BIGINT FROM pooled
+UNION ALL SELECT 'nulls', 'recorded_at', count_if(recorded_at IS NULL)::BIGINT FROM pooled
+UNION ALL SELECT 'nulls', feature, n_null FROM flags
+UNION ALL SELECT 'non_binary', feature, n_nb FROM flags
+UNION ALL SELECT 'flag_total', feature, n_one FROM flags
+"""

@@ -18,8 +18,9 @@ from flagrank.sources.tables import read_catalogue, read_model_runs, read_scores
 
 RUN = ("run_id",)
 
-# DuckDB fragments shared by the statements below.
-_STATS_SQL = """
+# DuckDB fragments shared by the statements below: pair counts, per-class
+# statistics and the four weighted metrics per run.
+METRICS_CTES = """
 pairs AS (SELECT run_id, label, prediction, count(*)::BIGINT AS n FROM case_scores
           WHERE label IS NOT NULL GROUP BY ALL),
 stats AS (
@@ -81,10 +82,10 @@ def weighted_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _metric(spark, tables_dir, "weighted_f1")
 
 
-ACCURACY_SQL = f"WITH {_STATS_SQL} SELECT run_id, accuracy AS value FROM wide"
-WEIGHTED_PRECISION_SQL = f"WITH {_STATS_SQL} SELECT run_id, weighted_precision AS value FROM wide"
-WEIGHTED_RECALL_SQL = f"WITH {_STATS_SQL} SELECT run_id, weighted_recall AS value FROM wide"
-WEIGHTED_F1_SQL = f"WITH {_STATS_SQL} SELECT run_id, weighted_f1 AS value FROM wide"
+ACCURACY_SQL = f"WITH {METRICS_CTES} SELECT run_id, accuracy AS value FROM wide"
+WEIGHTED_PRECISION_SQL = f"WITH {METRICS_CTES} SELECT run_id, weighted_precision AS value FROM wide"
+WEIGHTED_RECALL_SQL = f"WITH {METRICS_CTES} SELECT run_id, weighted_recall AS value FROM wide"
+WEIGHTED_F1_SQL = f"WITH {METRICS_CTES} SELECT run_id, weighted_f1 AS value FROM wide"
 
 
 def metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +95,7 @@ def metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 METRICS_REPORT_SQL = f"""
-WITH {_STATS_SQL}
+WITH {METRICS_CTES}
 SELECT run_id, metric, value, printf('%.2f', floor(value * 100 + 0.5) / 100) AS value_text
 FROM wide UNPIVOT (value FOR metric IN (accuracy, weighted_precision, weighted_recall, weighted_f1))
 """
@@ -146,7 +147,7 @@ def per_class_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 PER_CLASS_METRICS_SQL = f"""
-WITH {_STATS_SQL}
+WITH {METRICS_CTES}
 SELECT s.run_id, k AS label, r.labels[k::INT + 1] AS class_name, support, predicted, tp,
        CASE WHEN predicted = 0 THEN 0 ELSE tp / predicted END AS precision,
        CASE WHEN support = 0 THEN 0 ELSE tp / support END AS recall,
