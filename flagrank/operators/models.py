@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from flagrank.functions.columns import col
 from flagrank.operators.labels import label_indexer
+from flagrank.operators.partitioning import spread
 
 FEATURES = "features"
 LABEL = "label"
@@ -73,10 +74,11 @@ def assembler(features: Sequence[str], handle_invalid: str = "error") -> VectorA
 def fit_pipeline(df: DataFrame, features: Sequence[str], estimator, target: str = "prognosis") -> PipelineModel:
     """Fit indexer, assembler and classifier as one model.
 
-    The projected training rows are persisted for the duration of the fit,
-    because the indexer and the tree learners scan them several times.
+    The projected training rows are spread over enough partitions to use
+    every core and persisted for the duration of the fit, because the indexer
+    and the learners scan them several times.
     """
-    train = df.select(col(target), *[col(f) for f in features]).persist(StorageLevel.MEMORY_AND_DISK)
+    train = spread(df.select(col(target), *[col(f) for f in features])).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         pipeline = Pipeline(stages=[label_indexer(target, LABEL), assembler(features), estimator])
         return pipeline.fit(train)
@@ -114,8 +116,12 @@ def skipping_unseen(model: PipelineModel) -> PipelineModel:
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Score rows; adds ``prediction`` and ``probs`` (class order of the model)."""
-    scored = model.transform(df)
+    """Score rows; adds ``prediction`` and ``probs`` (class order of the model).
+
+    Scoring a forest is CPU-bound, so an input with fewer partitions than
+    cores is spread first.
+    """
+    scored = model.transform(spread(df))
     return scored.withColumn("probs", vector_to_array(F.col("probability")))
 
 

@@ -18,6 +18,7 @@ from flagrank.functions.columns import col, string_array
 from flagrank.operators import evaluation as ev
 from flagrank.operators import models as md
 from flagrank.operators.labels import index_drift, index_labels, label_dictionary as _label_dictionary
+from flagrank.operators.partitioning import spread
 from flagrank.operators.splitting import TRAIN, hash_bucket, keyed_side, random_side
 from flagrank.operators.validation import clean_rows, scoreable_rows
 from flagrank.operators.vocabulary import CaseRoles, indicator_columns, union_by_name
@@ -246,7 +247,7 @@ def evaluate(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
     Rows whose class the model never saw are skipped by its indexer.
     """
-    scored = md.skipping_unseen(model).transform(rows)
+    scored = md.skipping_unseen(model).transform(spread(rows))
     return ev.metrics_report(scored.select("label", "prediction"), group_cols=())
 
 
@@ -299,7 +300,7 @@ def tree_depth_sweep(
     results = []
     for depth in depths:
         model = md.fit_pipeline(train, features, _estimator("decision_tree", depth))
-        scored = md.skipping_unseen(model).transform(holdout)
+        scored = md.skipping_unseen(model).transform(spread(holdout))
         results.append(
             scored.agg(
                 F.lit(depth).cast("int").alias("max_depth"),
@@ -334,7 +335,7 @@ def forest_train_evaluate(
     save_model(model, model_dir or new_work_dir(spark, "forest_model"), overwrite=True)
 
     labels = string_array(md.model_labels(model))
-    scored = md.skipping_unseen(model).transform(pooled.where(side != TRAIN))
+    scored = md.skipping_unseen(model).transform(spread(pooled.where(side != TRAIN)))
     predictions = scored.select(
         col(ROLES.id_col),
         "label",
