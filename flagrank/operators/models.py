@@ -11,14 +11,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import keyword_only
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param.shared import HasHandleInvalid, HasInputCols, HasOutputCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,24 +69,59 @@ def logistic_regression(max_iter: int = 100, reg_param: float = 0.0) -> Logistic
     )
 
 
-def assembler(features: Sequence[str], handle_invalid: str = "error") -> VectorAssembler:
+class IndicatorPacker(
+    Transformer, HasInputCols, HasOutputCol, HasHandleInvalid, DefaultParamsReadable, DefaultParamsWritable
+):
+    """Packs integer indicator columns into one dense vector, in column order.
+
+    It does the job of a vector assembler for wide integer tables, but builds
+    the vector from one ``array`` expression, which stays inside generated
+    code instead of visiting every column per row. A null indicator fails
+    the job (``handleInvalid='error'``) or drops the row (``'skip'``). It is
+    saved and loaded with the rest of the pipeline, and its input columns are
+    the model's vocabulary.
+    """
+
+    @keyword_only
+    def __init__(self, *, inputCols=None, outputCol=FEATURES, handleInvalid="error"):
+        super().__init__()
+        self._setDefault(outputCol=FEATURES, handleInvalid="error")
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        values = F.array(*[col(c).cast("double") for c in self.getInputCols()])
+        has_null = F.exists(values, lambda v: v.isNull())
+        if self.getHandleInvalid() == "skip":
+            dataset = dataset.where(~has_null)
+        else:
+            message = "null indicator value; drop or repair the row before packing"
+            values = F.when(has_null, F.raise_error(F.lit(message))).otherwise(values)
+        return dataset.withColumn(self.getOutputCol(), array_to_vector(values))
+
+
+def assembler(features: Sequence[str], handle_invalid: str = "error") -> IndicatorPacker:
     """Packs the indicators into one vector in vocabulary order."""
-    return VectorAssembler(inputCols=list(features), outputCol=FEATURES, handleInvalid=handle_invalid)
+    return IndicatorPacker(inputCols=list(features), outputCol=FEATURES, handleInvalid=handle_invalid)
 
 
 def fit_pipeline(df: DataFrame, features: Sequence[str], estimator, target: str = "prognosis") -> PipelineModel:
-    """Fit indexer, assembler and classifier as one model.
+    """Fit indexer, packer and classifier, returned as one pipeline model.
 
-    The projected training rows are spread over enough partitions to use
-    every core and persisted for the duration of the fit, because the indexer
-    and the learners scan them several times.
+    The indexer is fitted on the class column alone (a grouped count). The
+    rows the classifier sees, ``(label, features)``, are built once, spread
+    over enough partitions to use every core, and persisted for the duration
+    of the fit, because the learners scan them many times.
     """
-    train = spread(df.select(col(target), *[col(f) for f in features])).persist(StorageLevel.MEMORY_AND_DISK)
+    indexer = label_indexer(target, LABEL).fit(df.select(col(target)))
+    packer = assembler(features)
+    rows = spread(df.select(col(target), *[col(f) for f in features]))
+    train = packer.transform(indexer.transform(rows)).select(LABEL, FEATURES)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        pipeline = Pipeline(stages=[label_indexer(target, LABEL), assembler(features), estimator])
-        return pipeline.fit(train)
+        classifier = estimator.fit(train)
     finally:
         train.unpersist()
+    return PipelineModel(stages=[indexer, packer, classifier])
 
 
 def model_labels(model: PipelineModel) -> list[str]:
@@ -101,9 +139,14 @@ def indexer_of(model: PipelineModel) -> StringIndexerModel:
 def model_features(model: PipelineModel) -> list[str]:
     """The indicator names a fitted pipeline reads, in vector order."""
     for stage in model.stages:
-        if isinstance(stage, VectorAssembler):
+        if isinstance(stage, (IndicatorPacker, VectorAssembler)):
             return list(stage.getInputCols())
-    raise ValueError("pipeline has no vector assembler")
+    raise ValueError("pipeline has no feature packing stage")
+
+
+def classifier_of(model: PipelineModel):
+    """The fitted classifier: the last stage of the pipeline."""
+    return model.stages[-1]
 
 
 def skipping_unseen(model: PipelineModel) -> PipelineModel:
@@ -125,6 +168,13 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     return scored.withColumn("probs", vector_to_array(F.col("probability")))
 
 
+def score_vectors(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Score rows that already hold a ``features`` vector in the model's
+    vocabulary order, skipping the indexer and the packer."""
+    scored = classifier_of(model).transform(df)
+    return scored.withColumn("probs", vector_to_array(F.col("probability")))
+
+
 def assembled_features(df: DataFrame, features: Sequence[str], id_col: str = "case_id") -> DataFrame:
     """``(id, features array<double>)``, skipping rows with a null indicator."""
     packed = assembler(features, handle_invalid="skip").transform(df.select(col(id_col), *[col(f) for f in features]))

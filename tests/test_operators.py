@@ -114,7 +114,8 @@ def test_request_gate_literal(spark):
     assert [i for i, r in sorted(rows.items()) if r.eligible] == [1, 6]
     assert (rows[2].n_names, rows[2].n_known, rows[2].n_repeated) == (3, 2, 1)
     assert (rows[3].n_unknown, rows[5].n_names, rows[5].n_known) == (1, 0, 0)
-    flags = {r.request_id: r.flags for r in df.select("request_id", rq.encode_flags(F.col("selected"), vocab).alias("flags")).collect()}
+    known = df.select("request_id", rq.known_names(F.col("selected"), vocab).alias("known"))
+    flags = {r.request_id: r.flags for r in known.select("request_id", rq.encode_flags(F.col("known"), vocab).alias("flags")).collect()}
     assert flags[2] == [1, 1, 0] and flags[5] == [0, 0, 0] and flags[6] == [1, 1, 1]
 
 
