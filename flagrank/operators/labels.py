@@ -41,6 +41,14 @@ def index_labels(df: DataFrame, target: str = "prognosis") -> tuple[StringIndexe
     return model, model.transform(rows)
 
 
+def indexer_dictionary(spark, indexer: StringIndexerModel) -> DataFrame:
+    """A fitted indexer's dictionary as ``(class_name, label double)``, read
+    from the model itself rather than by rescanning data."""
+    return spark.createDataFrame(
+        [(name, float(i)) for i, name in enumerate(indexer.labels)], "class_name string, label double"
+    )
+
+
 def index_drift(full: DataFrame, part: DataFrame) -> DataFrame:
     """Classes whose index differs between two dictionaries.
 

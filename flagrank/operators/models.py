@@ -104,13 +104,16 @@ def assembler(features: Sequence[str], handle_invalid: str = "error") -> Indicat
     return IndicatorPacker(inputCols=list(features), outputCol=FEATURES, handleInvalid=handle_invalid)
 
 
-def fit_pipeline(df: DataFrame, features: Sequence[str], estimator, target: str = "prognosis") -> PipelineModel:
-    """Fit indexer, packer and classifier, returned as one pipeline model.
-
-    The indexer is fitted on the class column alone (a grouped count). The
-    rows the classifier sees, ``(label, features)``, are built once, spread
-    over enough partitions to use every core, and persisted for the duration
-    of the fit, because the learners scan them many times.
+def fit_pipelines(
+    df: DataFrame, features: Sequence[str], estimators: Sequence, target: str = "prognosis"
+) -> list[PipelineModel]:
+    """Fit several classifiers on the same rows, each as one pipeline model
+    of indexer, packer and classifier.
+
+    The indexer is fitted once, on the class column alone (a grouped count).
+    The rows the classifiers see, ``(label, features)``, are built once,
+    spread over enough partitions to use every core, and persisted while the
+    classifiers are fitted, because the learners scan them many times.
     """
     indexer = label_indexer(target, LABEL).fit(df.select(col(target)))
     packer = assembler(features)
@@ -118,10 +121,14 @@ def fit_pipeline(df: DataFrame, features: Sequence[str], estimator, target: str
     train = packer.transform(indexer.transform(rows)).select(LABEL, FEATURES)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        classifier = estimator.fit(train)
+        return [PipelineModel(stages=[indexer, packer, estimator.fit(train)]) for estimator in estimators]
     finally:
         train.unpersist()
-    return PipelineModel(stages=[indexer, packer, classifier])
+
+
+def fit_pipeline(df: DataFrame, features: Sequence[str], estimator, target: str = "prognosis") -> PipelineModel:
+    """Fit indexer, packer and classifier as one model (see :func:`fit_pipelines`)."""
+    return fit_pipelines(df, features, [estimator], target)[0]
 
 
 def model_labels(model: PipelineModel) -> list[str]:

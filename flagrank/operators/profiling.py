@@ -195,29 +195,21 @@ def class_label_variants(dfs: Sequence[DataFrame], target: str = "prognosis") ->
 
 
 def data_profile(df: DataFrame, features: Sequence[str], target: str = "prognosis") -> DataFrame:
-    """Long profile ``(section, item, value)`` from a single scan.
+    """Long profile ``(section, item, value)``.
 
     Sections: ``shape`` (rows, columns), ``class`` (rows per raw class, null
     as a null item), ``nulls`` (per column), ``non_binary`` and ``flag_total``
-    (per indicator). The scan is aggregated per class first, so the final
-    totals sum one partial row per class.
+    (per indicator). Shape, nulls and indicator counts come from one global
+    aggregate (one partial row per task); class counts from a grouped count
+    that reads only the class column.
     """
     cols = df.columns
-    partial_aggs = [F.count(F.lit(1)).alias("rows")]
-    partial_aggs += [F.count_if(col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)]
-    partial_aggs += [F.count_if(is_bad_flag(f) & col(f).isNotNull()).alias(f"b{i}") for i, f in enumerate(features)]
-    partial_aggs += [F.count_if(col(f) == 1).alias(f"t{i}") for i, f in enumerate(features)]
-    per_class = df.groupBy(col(target).alias("class_name")).agg(*partial_aggs)
-
-    class_rows = per_class.select(
-        F.lit("class").alias("section"), F.col("class_name").alias("item"), F.col("rows").alias("value")
-    )
-    totals = per_class.agg(
-        F.sum("rows").alias("rows"),
-        *[F.sum(f"n{i}").alias(f"n{i}") for i in range(len(cols))],
-        *[F.sum(f"b{i}").alias(f"b{i}") for i in range(len(features))],
-        *[F.sum(f"t{i}").alias(f"t{i}") for i in range(len(features))],
-    ).withColumn("_ncols", F.lit(len(cols)).cast("bigint"))
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    aggs += [F.count_if(col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)]
+    aggs += [F.count_if(col(f).isNotNull() & ~col(f).isin(0, 1)).alias(f"b{i}") for i, f in enumerate(features)]
+    aggs += [F.count_if(col(f) == 1).alias(f"t{i}") for i, f in enumerate(features)]
+    totals = df.agg(*aggs).withColumn("_ncols", F.lit(len(cols)).cast("bigint"))
+
     def entry(section: str, item: str, value: str):
         return F.struct(
             F.lit(section).alias("section"), F.lit(item).alias("item"), F.col(value).cast("bigint").alias("value")
@@ -228,4 +220,7 @@ def data_profile(df: DataFrame, features: Sequence[str], target: str = "prognosi
     structs += [entry("non_binary", f, f"b{i}") for i, f in enumerate(features)]
     structs += [entry("flag_total", f, f"t{i}") for i, f in enumerate(features)]
     summary = totals.select(F.inline(F.array(*structs)))
-    return summary.unionByName(class_rows.select("section", "item", F.col("value").cast("bigint")))
+    classes = class_distribution(df, target).select(
+        F.lit("class").alias("section"), F.col("class_name").alias("item"), F.col("n").cast("bigint").alias("value")
+    )
+    return summary.unionByName(classes)

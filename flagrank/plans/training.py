@@ -277,8 +277,8 @@ def estimator_holdout_comparison(spark: SparkSession, tables_dir: str) -> DataFr
     train = clean_rows(cases, features, ROLES.target)
     holdout = _holdout_labelled(spark, tables_dir, features)
     results = []
-    for name in ESTIMATORS:
-        model = md.fit_pipeline(train, features, _estimator(name))
+    fitted = md.fit_pipelines(train, features, [_estimator(name) for name in ESTIMATORS])
+    for name, model in zip(ESTIMATORS, fitted):
         results.append(
             evaluate(model, holdout).select(
                 F.lit(name).alias("model"), "metric", "value", F.col("n").alias("n_scored")
@@ -298,8 +298,8 @@ def tree_depth_sweep(
     train = clean_rows(cases, features, ROLES.target)
     holdout = _holdout_labelled(spark, tables_dir, features)
     results = []
-    for depth in depths:
-        model = md.fit_pipeline(train, features, _estimator("decision_tree", depth))
+    fitted = md.fit_pipelines(train, features, [_estimator("decision_tree", depth) for depth in depths])
+    for depth, model in zip(depths, fitted):
         scored = md.skipping_unseen(model).transform(spread(holdout))
         results.append(
             scored.agg(

@@ -123,3 +123,42 @@ def test_quarantine_stream_restart_adds_nothing(spark, sf0001):
     first = streams.request_stream_quarantine(spark, sf0001, work_dir=root).count()
     second = streams.request_stream_quarantine(spark, sf0001, work_dir=root).count()
     assert first == second > 0
+
+
+def test_tree_depth_sweep_laws(spark, sf0001):
+    rows = {r.max_depth: r for r in training.tree_depth_sweep(spark, sf0001).collect()}
+    assert sorted(rows) == [5, 10, 15, 20, 25, 30]
+    assert rows[5].n_predicted_classes <= 32
+    assert all(0.0 <= r.accuracy <= 1.0 for r in rows.values())
+
+
+def test_holdout_jobs_laws(spark, sf0001):
+    cases = read_training_cases(spark, sf0001)
+    classes = {r.prognosis for r in cases.select("prognosis").distinct().collect()}
+    predicted = training.holdout_prediction(spark, sf0001)
+    assert predicted.where(F.col("predicted_class").isNull()).count() == 0
+    assert {r.predicted_class for r in predicted.select("predicted_class").distinct().collect()} <= classes
+    probs = training.class_probabilities(spark, sf0001)
+    assert probs.count() == predicted.count() == probs.select("case_id").distinct().count()
+    sums = probs.select(F.abs(F.aggregate("probs", F.lit(0.0), lambda a, x: a + x) - 1).alias("d"))
+    assert sums.agg(F.max("d")).first()[0] < 1e-9
+    same = training.model_save_reload(spark, sf0001)
+    assert same.where("prediction_saved <> prediction_reloaded").count() == 0
+    assert same.count() == predicted.count()
+
+
+def test_holdout_evaluations_laws(spark, sf0001):
+    for job in (training.tree_holdout_evaluate, training.logistic_holdout_evaluate):
+        got = {r.metric: r.value for r in job(spark, sf0001).collect()}
+        assert set(got) == {"accuracy", "weighted_precision", "weighted_recall", "weighted_f1"}
+        assert got["weighted_recall"] == pytest.approx(got["accuracy"], abs=1e-12)
+        assert all(0.0 <= v <= 1.0 for v in got.values())
+
+
+def test_random_forest_fit_scores_own_rows(spark, sf0001):
+    out = training.random_forest_fit(spark, sf0001)
+    cases = read_training_cases(spark, sf0001)
+    _, features = training._training(spark, sf0001)
+    assert out.count() == clean_rows(cases, features).count()
+    first = out.first()
+    assert len(first.probs) == len(md.model_labels(training.fit_on_training(spark, sf0001)[0]))

@@ -230,3 +230,34 @@ def test_conflicting_vectors_and_duplicates_on_literal_rows(spark):
 
 def test_data_directory_is_given():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
+
+
+def test_indicator_packer_errors_or_skips_nulls(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    from flagrank.operators.models import assembler
+
+    df = spark.createDataFrame([(1, 1, 0), (2, None, 1), (3, 2, 1)], "case_id bigint, a int, b int")
+    skipped = assembler(["a", "b"], handle_invalid="skip").transform(df)
+    rows = {r.case_id: r.v for r in skipped.select("case_id", vector_to_array("features").alias("v")).collect()}
+    assert rows == {1: [1.0, 0.0], 3: [2.0, 1.0]}
+    with pytest.raises(Exception):
+        assembler(["a", "b"]).transform(df).collect()
+
+
+def test_split_sides_cover_all_rows(spark):
+    from flagrank.operators.splitting import train_test_split
+
+    df = spark.range(0, 1000).withColumnRenamed("id", "case_id")
+    for key in (None, "case_id"):
+        train, test = train_test_split(df, key=key)
+        assert train.count() + test.count() == 1000
+        assert train.join(test, "case_id").count() == 0
+
+
+def test_indexer_dictionary_matches_data_dictionary(spark):
+    from flagrank.operators.labels import indexer_dictionary
+
+    df = spark.createDataFrame([(x,) for x in ["b", "a", "b", "c", "c", "c"]], "prognosis string")
+    model, _ = index_labels(df)
+    assert indexer_dictionary(spark, model).exceptAll(label_dictionary(df).drop("n")).count() == 0
