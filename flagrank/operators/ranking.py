@@ -7,9 +7,12 @@ no action, and the same plan serves batch and streaming inputs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flagrank.functions.columns import string_array
 from flagrank.functions.text import (
     MISSING_ADVICE,
     MISSING_DESCRIPTION,
@@ -50,6 +53,12 @@ def label_at(labels: Column, index: Column) -> Column:
     return F.get(labels, index.cast("int"))
 
 
+def decode_labels(df: DataFrame, labels: Sequence[str], index_col: str, out_col: str = "class_name") -> DataFrame:
+    """Add the class name at a 0-based index column, from one label
+    dictionary (a fitted model's own); null outside the dictionary."""
+    return df.withColumn(out_col, label_at(string_array(labels), F.col(index_col)))
+
+
 def with_run_labels(df: DataFrame, runs: DataFrame, run_col: str = "run_id") -> DataFrame:
     """Attach each run's label dictionary as ``labels`` (runs table is checked
     small before it is broadcast)."""

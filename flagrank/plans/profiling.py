@@ -304,6 +304,18 @@ def case_union_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+CASE_UNION_BY_NAME_SQL = """
+WITH pooled AS (SELECT 'train' AS source, * FROM symptom_cases
+                UNION ALL BY NAME SELECT 'holdout' AS source, * FROM holdout_cases),
+numbered AS (SELECT row_number() OVER () AS rid, * FROM pooled),
+flags AS (
+  SELECT rid, count_if(v = 1)::INT AS n_set
+  FROM numbered UNPIVOT INCLUDE NULLS (v FOR feature IN (COLUMNS(* EXCLUDE (rid, source, case_id, prognosis, recorded_at))))
+  GROUP BY rid)
+SELECT case_id, source, prognosis, n_set FROM numbered JOIN flags USING (rid)
+"""
+
+
 def holdout_unseen_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out class strings never seen in training, with their row counts."""
     train = read_training_cases(spark, tables_dir).select(col(ROLES.target))

@@ -19,6 +19,7 @@ from flagrank.operators import evaluation as ev
 from flagrank.operators import models as md
 from flagrank.operators.labels import index_drift, index_labels, label_dictionary as _label_dictionary
 from flagrank.operators.partitioning import spread
+from flagrank.operators.ranking import decode_labels
 from flagrank.operators.splitting import TRAIN, hash_bucket, keyed_side, random_side
 from flagrank.operators.validation import clean_rows, scoreable_rows
 from flagrank.operators.vocabulary import CaseRoles, indicator_columns, union_by_name
@@ -214,11 +215,9 @@ def _holdout_scoreable(spark: SparkSession, tables_dir: str, features: Sequence[
 def holdout_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest prediction and predicted class name for every scoreable held-out row."""
     model, features = fit_on_training(spark, tables_dir, "random_forest")
-    labels = string_array(md.model_labels(model))
     scored = md.predict(model, _holdout_scoreable(spark, tables_dir, features))
-    return scored.select(
-        col(ROLES.id_col), "prediction", F.get(labels, F.col("prediction").cast("int")).alias("predicted_class")
-    )
+    named = decode_labels(scored, md.model_labels(model), "prediction", "predicted_class")
+    return named.select(col(ROLES.id_col), "prediction", "predicted_class")
 
 
 def class_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,15 +333,10 @@ def forest_train_evaluate(
     model = md.fit_pipeline(pooled.where(side == TRAIN), features, _estimator("random_forest"))
     save_model(model, model_dir or new_work_dir(spark, "forest_model"), overwrite=True)
 
-    labels = string_array(md.model_labels(model))
+    labels = md.model_labels(model)
     scored = md.skipping_unseen(model).transform(spread(pooled.where(side != TRAIN)))
-    predictions = scored.select(
-        col(ROLES.id_col),
-        "label",
-        "prediction",
-        F.get(labels, F.col("label").cast("int")).alias("true_class"),
-        F.get(labels, F.col("prediction").cast("int")).alias("predicted_class"),
-    )
+    named = decode_labels(decode_labels(scored, labels, "label", "true_class"), labels, "prediction", "predicted_class")
+    predictions = named.select(col(ROLES.id_col), "label", "prediction", "true_class", "predicted_class")
     out = predictions_dir or new_work_dir(spark, "forest_predictions")
     predictions.write.mode("overwrite").parquet(out)
     stored = spark.read.parquet(out)

@@ -261,3 +261,12 @@ def test_indexer_dictionary_matches_data_dictionary(spark):
     df = spark.createDataFrame([(x,) for x in ["b", "a", "b", "c", "c", "c"]], "prognosis string")
     model, _ = index_labels(df)
     assert indexer_dictionary(spark, model).exceptAll(label_dictionary(df).drop("n")).count() == 0
+
+
+def test_encode_requests_and_decode_labels(spark):
+    df = spark.createDataFrame([(1, ["b", "zz", "b"]), (2, None)], "request_id bigint, selected array<string>")
+    rows = {r.request_id: tuple(r)[1:] for r in rq.encode_requests(df, ["a", "b"]).collect()}
+    assert rows == {1: (0, 1), 2: (0, 0)}
+    idx = spark.createDataFrame([(0.0,), (2.0,), (None,)], "prediction double")
+    names = [r.class_name for r in rk.decode_labels(idx, ["x", "y"], "prediction").collect()]
+    assert names == ["x", None, None]
