@@ -61,7 +61,7 @@ def with_quarantine_reason(df: DataFrame, features: Sequence[str], target: str =
 def split_quarantine(
     df: DataFrame, features: Sequence[str], out_dir: str, target: str = "prognosis"
 ) -> None:
-    """Write clean and quarantined rows in one pass below ``out_dir``.
+    """Write clean and quarantined rows in one pass below ``out_dir`` (a new folder).
 
     The annotated rows are written once, partitioned by outcome, so the input
     is scanned a single time; ``outcome=clean`` and ``outcome=quarantined``
@@ -70,7 +70,7 @@ def split_quarantine(
     annotated = with_quarantine_reason(df, features, target).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINED))
     )
-    annotated.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    annotated.write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
 
 
 def read_outcome(spark, out_dir: str, outcome: str) -> DataFrame:

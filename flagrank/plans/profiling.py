@@ -209,7 +209,7 @@ def duplicate_case_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     The deduplicated table is written to a work folder as a side output.
     """
     cases, _ = _training(spark, tables_dir)
-    prof.deduplicate_rows(cases).write.mode("overwrite").parquet(new_work_dir(spark, "deduplicated_cases"))
+    prof.deduplicate_rows(cases).write.mode("errorifexists").parquet(new_work_dir(spark, "deduplicated_cases"))
     return prof.duplicate_rows(cases, ROLES.id_col)
 
 

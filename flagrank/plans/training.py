@@ -24,11 +24,13 @@ from flagrank.operators.splitting import TRAIN, hash_bucket, keyed_side, random_
 from flagrank.operators.validation import clean_rows, scoreable_rows
 from flagrank.operators.vocabulary import CaseRoles, indicator_columns, union_by_name
 from flagrank.session import new_work_dir
+from flagrank.sources.files import write_predictions
 from flagrank.sources.models import load_model, save_model
 from flagrank.sources.tables import read_holdout_cases, read_model_runs, read_training_cases
 
 ROLES = CaseRoles()
 ESTIMATORS = ("random_forest", "decision_tree", "logistic_regression")
+PREDICTION_COLUMNS = ["case_id", "label", "prediction", "true_class", "predicted_class"]
 
 
 def _training(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
@@ -185,7 +187,7 @@ def random_forest_fit(spark: SparkSession, tables_dir: str, model_dir: str | Non
     """Fit and save the 100-tree forest; score its own training rows."""
     cases, features = _training(spark, tables_dir)
     model = md.fit_pipeline(clean_rows(cases, features, ROLES.target), features, _estimator("random_forest"))
-    save_model(model, model_dir or new_work_dir(spark, "random_forest"), overwrite=True)
+    save_model(model, model_dir or new_work_dir(spark, "random_forest"), replace=True)
     return _self_scores(model, cases, features)
 
 
@@ -230,8 +232,9 @@ def class_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_save_reload(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Predictions of the fitted forest and of its saved-and-reloaded copy."""
     model, features = fit_on_training(spark, tables_dir, "random_forest")
-    path = save_model(model, model_dir or new_work_dir(spark, "random_forest"), overwrite=True)
-    reloaded = load_model([path]).model
+    root = model_dir or new_work_dir(spark, "random_forest")
+    save_model(model, root, replace=True)
+    reloaded = load_model([root]).model
     rows = _holdout_scoreable(spark, tables_dir, features)
     saved = md.predict(model, rows).select(col(ROLES.id_col), F.col("prediction").alias("prediction_saved"))
     again = md.predict(reloaded, rows).select(col(ROLES.id_col), F.col("prediction").alias("prediction_reloaded"))
@@ -322,22 +325,21 @@ def forest_train_evaluate(
     """Pool both case tables, split 80/20 by key, fit the forest, evaluate the
     test side, and store the model and the test predictions.
 
-    The model and predictions are written with overwrite to explicit
-    locations, so a rerun replaces them; the keyed split gives the same sides
-    on every run.
+    The model and the predictions are written as new versions below explicit
+    locations, so a rerun replaces them for every reader without deleting
+    anything; the keyed split gives the same sides on every run.
     """
     cases, features = _training(spark, tables_dir)
     holdout = read_holdout_cases(spark, tables_dir, features)
     pooled = clean_rows(union_by_name(cases, holdout), features, ROLES.target)
     side = keyed_side(col(ROLES.id_col))
     model = md.fit_pipeline(pooled.where(side == TRAIN), features, _estimator("random_forest"))
-    save_model(model, model_dir or new_work_dir(spark, "forest_model"), overwrite=True)
+    save_model(model, model_dir or new_work_dir(spark, "forest_model"), replace=True)
 
     labels = md.model_labels(model)
     scored = md.skipping_unseen(model).transform(spread(pooled.where(side != TRAIN)))
     named = decode_labels(decode_labels(scored, labels, "label", "true_class"), labels, "prediction", "predicted_class")
     predictions = named.select(col(ROLES.id_col), "label", "prediction", "true_class", "predicted_class")
-    out = predictions_dir or new_work_dir(spark, "forest_predictions")
-    predictions.write.mode("overwrite").parquet(out)
+    out = write_predictions(predictions, predictions_dir or new_work_dir(spark, "forest_predictions"), PREDICTION_COLUMNS)
     stored = spark.read.parquet(out)
     return ev.metrics_report(stored, group_cols=()).select("metric", "value")

@@ -1,0 +1,60 @@
+"""Replace-by-version outputs.
+
+A job that "replaces earlier output" at a location writes each run into a new
+``version=<time>-<id>`` folder below it and readers take the newest complete
+version. Nothing is deleted, so a rerun never removes data it did not make,
+a failed rerun leaves the previous version readable, and every reader sees
+exactly one copy. Versions are complete once their commit marker exists
+(``_SUCCESS`` for tables, ``metadata/_SUCCESS`` for saved models).
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.sql import SparkSession
+
+VERSION_PREFIX = "version="
+TABLE_MARKER = "_SUCCESS"
+MODEL_MARKER = "metadata/_SUCCESS"
+
+
+def new_version(root: str) -> str:
+    """A new, unused version folder below ``root`` (created by its writer);
+    names sort in creation order."""
+    now = time.time()
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now)) + f"{int(now * 1e6) % 1_000_000:06d}"
+    return f"{root.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def latest_version(spark: SparkSession, root: str, marker: str = TABLE_MARKER) -> str | None:
+    """The newest complete version folder below ``root``, or None."""
+    jroot, fs = _fs(spark, root)
+    if not fs.exists(jroot):
+        return None
+    names = sorted(
+        (s.getPath().getName() for s in fs.listStatus(jroot) if s.isDirectory()),
+        reverse=True,
+    )
+    for name in names:
+        if not name.startswith(VERSION_PREFIX):
+            continue
+        candidate = f"{root.rstrip('/')}/{name}"
+        jmarker, _ = _fs(spark, f"{candidate}/{marker}")
+        if fs.exists(jmarker):
+            return candidate
+    return None
+
+
+def current_version(spark: SparkSession, root: str, marker: str = TABLE_MARKER) -> str:
+    """:func:`latest_version`, failing when ``root`` holds no complete version."""
+    found = latest_version(spark, root, marker)
+    if found is None:
+        raise FileNotFoundError(f"no complete version below {root}")
+    return found

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 from flagrank.operators import profiling as prof
 from flagrank.plans import profiling, serving, storage, training
 from flagrank.session import new_work_dir
+from flagrank.sources.files import csv_scan
+from flagrank.sources.versions import latest_version
 from flagrank.sources.tables import read_holdout_cases, read_requests, read_scores, read_training_cases
 
 
 def test_csv_round_trip_is_lossless(spark, odd):
     cases = read_training_cases(spark, odd)
-    path = new_work_dir(spark, "csv_law")
-    storage.case_csv_round_trip(spark, odd, out_dir=path).count()
-    from flagrank.sources.files import csv_scan
-
-    back = csv_scan(spark, path, cases.schema, multi_line=True)
+    root = new_work_dir(spark, "csv_law")
+    storage.case_csv_round_trip(spark, odd, out_dir=root).count()
+    back = csv_scan(spark, latest_version(spark, root), cases.schema, multi_line=True)
     assert back.columns == cases.columns
     assert back.exceptAll(cases).count() == 0 and cases.exceptAll(back).count() == 0
 
@@ -61,8 +61,9 @@ def test_profile_class_counts_sum_to_rows(spark, odd):
 
 
 def test_quarantine_and_gate_outputs_are_separate_tables(spark, odd):
-    out = new_work_dir(spark, "gate_law")
-    gated = serving.request_evidence_gate(spark, odd, out_dir=out)
+    root = new_work_dir(spark, "gate_law")
+    gated = serving.request_evidence_gate(spark, odd, out_dir=root)
+    out = latest_version(spark, root)
     accepted = spark.read.parquet(f"{out}/status=accepted")
     rejected = spark.read.parquet(f"{out}/status=rejected")
     assert accepted.count() + rejected.count() == gated.count()
@@ -79,3 +80,16 @@ def test_preview_is_a_stable_top_n(spark, odd):
 def test_keyed_split_one_row_per_id(spark, odd):
     out = training.keyed_train_test_split(spark, odd)
     assert out.count() == read_training_cases(spark, odd).select("case_id").distinct().count()
+
+
+def test_versioned_writes_keep_old_data_and_read_newest(spark):
+    from flagrank.sources.files import read_current, write_predictions
+
+    root = new_work_dir(spark, "versions")
+    first = write_predictions(spark.createDataFrame([(1,)], "x int"), root, ["x"])
+    second = write_predictions(spark.createDataFrame([(2,), (3,)], "x int"), root, ["x"])
+    assert sorted(r.x for r in read_current(spark, root).collect()) == [2, 3]
+    assert spark.read.parquet(first).count() == 1
+    assert latest_version(spark, root) == second
+    spark.createDataFrame([(9,)], "x int").write.parquet(f"{root}/version=99999999T999999999999-incomplete/_temporary")
+    assert latest_version(spark, root) == second

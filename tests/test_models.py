@@ -15,6 +15,7 @@ from flagrank.operators.labels import label_dictionary
 from flagrank.operators.validation import clean_rows
 from flagrank.plans import serving, streams, training
 from flagrank.session import new_work_dir
+from flagrank.sources.files import read_current
 from flagrank.sources.models import load_model, save_model
 from flagrank.sources.tables import read_catalogue, read_requests, read_training_cases
 
@@ -54,9 +55,11 @@ def test_forest_probabilities_and_accuracy(spark, sf001, forest):
 
 def test_reloaded_forest_predicts_the_same(spark, sf001, forest):
     model, features = forest
-    path = save_model(model, new_work_dir(spark, "reload_test"), overwrite=True)
-    save_model(model, path, overwrite=True)
-    again = load_model([path]).model
+    root = new_work_dir(spark, "reload_test")
+    first = save_model(model, root, replace=True)
+    second = save_model(model, root, replace=True)
+    assert first != second and second > first
+    again = load_model([root]).model
     rows = training._holdout_scoreable(spark, sf001, features)
     a = md.predict(model, rows).select("case_id", F.col("prediction").alias("a"))
     b = md.predict(again, rows).select("case_id", F.col("prediction").alias("b"))
@@ -93,9 +96,10 @@ def test_forest_train_evaluate_rerun(spark, sf0001):
     model_dir = new_work_dir(spark, "fte_model")
     pred_dir = new_work_dir(spark, "fte_pred")
     first = {r.metric: r.value for r in training.forest_train_evaluate(spark, sf0001, model_dir, pred_dir).collect()}
-    n_first = spark.read.parquet(pred_dir).count()
+    n_first = read_current(spark, pred_dir).count()
     second = {r.metric: r.value for r in training.forest_train_evaluate(spark, sf0001, model_dir, pred_dir).collect()}
-    assert spark.read.parquet(pred_dir).count() == n_first
+    assert read_current(spark, pred_dir).count() == n_first
+    assert load_model([model_dir]).model is not None
     assert set(first) == {"accuracy", "weighted_precision", "weighted_recall", "weighted_f1"}
     assert first["weighted_recall"] == pytest.approx(first["accuracy"])
     assert second["accuracy"] == pytest.approx(first["accuracy"], abs=0.05)
