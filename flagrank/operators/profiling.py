@@ -48,17 +48,22 @@ def null_audit(df: DataFrame, features: Sequence[str]) -> DataFrame:
     non-indicator columns.
     """
     feature_set = set(features)
-    aggs, items = [], []
-    for i, name in enumerate(df.columns):
-        aggs.append(F.count_if(col(name).isNull()).alias(f"n{i}"))
-        if name in feature_set:
-            aggs.append(F.count_if(col(name).isNotNull() & ~col(name).isin(0, 1)).alias(f"b{i}"))
-            items.append((name, [f"n{i}", f"b{i}"]))
-        else:
-            items.append((name, [f"n{i}", None]))
-    wide = df.agg(*aggs).withColumn("_none", F.lit(None).cast("bigint"))
-    items = [(name, [n, b or "_none"]) for name, (n, b) in items]
-    return _long_rows(wide, items, ["n_null", "n_non_binary"]).withColumnRenamed("item", "column_name")
+    aggs = [F.count_if(col(c).isNull()).alias(f"n{i}") for i, c in enumerate(df.columns)]
+    aggs += [
+        F.count_if(col(c).isNotNull() & ~col(c).isin(0, 1)).alias(f"b{i}")
+        for i, c in enumerate(df.columns)
+        if c in feature_set
+    ]
+    wide = df.agg(*aggs)
+    rows = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.col(f"n{i}").alias("n_null"),
+            (F.col(f"b{i}") if c in feature_set else F.lit(None).cast("bigint")).alias("n_non_binary"),
+        )
+        for i, c in enumerate(df.columns)
+    ]
+    return wide.select(F.inline(F.array(*rows)))
 
 
 def feature_totals(df: DataFrame, features: Sequence[str]) -> DataFrame:
