@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagrank.functions.columns import all_binary, col, is_bad_flag, set_positions, string_array
+from flagrank.functions.columns import all_binary, col, set_positions, string_array
 from flagrank.functions.text import display_name, normal_form
 
 
