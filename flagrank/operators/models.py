@@ -69,6 +69,10 @@ def logistic_regression(max_iter: int = 100, reg_param: float = 0.0) -> Logistic
     )
 
 
+class NoTrainingRows(ValueError):
+    """Raised when no usable row is left to fit a model on."""
+
+
 class IndicatorPacker(
     Transformer, HasInputCols, HasOutputCol, HasHandleInvalid, DefaultParamsReadable, DefaultParamsWritable
 ):
@@ -116,6 +120,8 @@ def fit_pipelines(
     classifiers are fitted, because the learners scan them many times.
     """
     indexer = label_indexer(target, LABEL).fit(df.select(col(target)))
+    if not indexer.labels:
+        raise NoTrainingRows("no rows to fit on: every row lacks a class or has a null or non-0/1 indicator")
     packer = assembler(features)
     rows = spread(df.select(col(target), *[col(f) for f in features]))
     train = packer.transform(indexer.transform(rows)).select(LABEL, FEATURES)
@@ -151,6 +157,14 @@ def model_features(model: PipelineModel) -> list[str]:
     raise ValueError("pipeline has no feature packing stage")
 
 
+def packer_of(model: PipelineModel) -> IndicatorPacker:
+    """The feature packing stage of a fitted pipeline."""
+    for stage in model.stages:
+        if isinstance(stage, IndicatorPacker):
+            return stage
+    raise ValueError("pipeline has no indicator packer")
+
+
 def classifier_of(model: PipelineModel):
     """The fitted classifier: the last stage of the pipeline."""
     return model.stages[-1]

@@ -229,16 +229,35 @@ def class_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(col(ROLES.id_col), "probs")
 
 
+def _scorer(model: PipelineModel, suffix: str):
+    """The model's packer and classifier, writing suffixed output columns, so
+    two models can score the same rows in one pass."""
+    packer = md.packer_of(model)
+    packer = packer.copy({packer.outputCol: f"_features_{suffix}"})
+    classifier = md.classifier_of(model).copy()
+    classifier = (
+        classifier.setFeaturesCol(f"_features_{suffix}")
+        .setPredictionCol(f"prediction_{suffix}")
+        .setProbabilityCol(f"_probability_{suffix}")
+        .setRawPredictionCol(f"_raw_{suffix}")
+    )
+    return packer, classifier
+
+
 def model_save_reload(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Predictions of the fitted forest and of its saved-and-reloaded copy."""
+    """Predictions of the fitted forest and of its saved-and-reloaded copy.
+
+    Both models score each held-out row in the same pass (each with its own
+    packer and classifier), so no join is needed to compare them.
+    """
     model, features = fit_on_training(spark, tables_dir, "random_forest")
     root = model_dir or new_work_dir(spark, "random_forest")
     save_model(model, root, replace=True)
     reloaded = load_model([root]).model
-    rows = _holdout_scoreable(spark, tables_dir, features)
-    saved = md.predict(model, rows).select(col(ROLES.id_col), F.col("prediction").alias("prediction_saved"))
-    again = md.predict(reloaded, rows).select(col(ROLES.id_col), F.col("prediction").alias("prediction_reloaded"))
-    return saved.join(again, ROLES.id_col, "inner")
+    rows = spread(_holdout_scoreable(spark, tables_dir, features))
+    for stage in (*_scorer(model, "saved"), *_scorer(reloaded, "reloaded")):
+        rows = stage.transform(rows)
+    return rows.select(col(ROLES.id_col), "prediction_saved", "prediction_reloaded")
 
 
 # --- evaluation ---------------------------------------------------------------

@@ -166,3 +166,10 @@ def test_random_forest_fit_scores_own_rows(spark, sf0001):
     assert out.count() == clean_rows(cases, features).count()
     first = out.first()
     assert len(first.probs) == len(md.model_labels(training.fit_on_training(spark, sf0001)[0]))
+
+
+def test_fit_without_clean_rows_fails_clearly(spark, odd):
+    # Every row of the odd tables holds at least one null indicator.
+    cases, features = training._training(spark, odd)
+    with pytest.raises(md.NoTrainingRows):
+        md.fit_pipeline(clean_rows(cases, features), features, md.decision_tree())
