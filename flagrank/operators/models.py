@@ -84,6 +84,11 @@ class IndicatorPacker(
     the job (``handleInvalid='error'``) or drops the row (``'skip'``). It is
     saved and loaded with the rest of the pipeline, and its input columns are
     the model's vocabulary.
+
+    Fitted pipelines use ``'skip'``: a failing expression inside a projection
+    can be evaluated early by the optimizer (for example when a later filter
+    on predictions is pushed down), on rows an earlier filter would have
+    removed, so the error mode is only for packing a table on its own.
     """
 
     @keyword_only
@@ -93,8 +98,11 @@ class IndicatorPacker(
         self._set(**self._input_kwargs)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        values = F.array(*[col(c).cast("double") for c in self.getInputCols()])
-        has_null = F.exists(values, lambda v: v.isNull())
+        inputs = self.getInputCols()
+        has_null = F.exists(F.array(*[col(c) for c in inputs]), lambda v: v.isNull())
+        # Nulls become NaN inside the array so that the vector conversion can
+        # never fail, even where the optimizer evaluates it ahead of a filter.
+        values = F.array(*[F.coalesce(col(c).cast("double"), F.lit(float("nan"))) for c in inputs])
         if self.getHandleInvalid() == "skip":
             dataset = dataset.where(~has_null)
         else:
@@ -122,7 +130,7 @@ def fit_pipelines(
     indexer = label_indexer(target, LABEL).fit(df.select(col(target)))
     if not indexer.labels:
         raise NoTrainingRows("no rows to fit on: every row lacks a class or has a null or non-0/1 indicator")
-    packer = assembler(features)
+    packer = assembler(features, handle_invalid="skip")
     rows = spread(df.select(col(target), *[col(f) for f in features]))
     train = packer.transform(indexer.transform(rows)).select(LABEL, FEATURES)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)

@@ -2,15 +2,18 @@
 
 A table stored as a few large files can arrive in fewer partitions than there
 are cores, which leaves model fitting and scoring on one or two tasks. Such an
-input is spread over the session's default parallelism; an input that already
-has enough partitions (the normal case for large tables) is passed through
-unchanged, so no shuffle is added at scale. Rows are placed by a hash of
+input is spread over more partitions: enough to use every core, but no more
+than one per ``rows_per_partition`` rows, because iterative learners pay a
+fixed scheduling cost per task and per pass. An input that already has enough
+partitions (the normal case for large tables) is passed through unchanged, so
+neither a count nor a shuffle is added at scale. Rows are placed by a hash of
 their content, not round-robin, so a recomputed partition after a lost
 executor receives exactly the same rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,15 +21,27 @@ from pyspark.sql import functions as F
 
 from flagrank.functions.columns import col
 
+ROWS_PER_PARTITION = 10_000
 
-def spread(df: DataFrame, keys: Sequence[str] | None = None, min_partitions: int | None = None) -> DataFrame:
-    """``df`` with at least ``min_partitions`` partitions (default: the
-    session's default parallelism), hash-placed by ``keys`` or by the whole
-    row. Streaming inputs are returned unchanged."""
+
+def spread(
+    df: DataFrame,
+    keys: Sequence[str] | None = None,
+    min_partitions: int | None = None,
+    rows_per_partition: int = ROWS_PER_PARTITION,
+) -> DataFrame:
+    """``df`` over up to ``min_partitions`` partitions (default: the session's
+    default parallelism), hash-placed by ``keys`` or by the whole row.
+    Streaming inputs are returned unchanged."""
     if df.isStreaming:
         return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    current = df.rdd.getNumPartitions()
+    if current >= target:
+        return df
+    worth = max(1, math.ceil(df.count() / rows_per_partition))
+    target = min(target, worth)
+    if current >= target:
         return df
     by = [col(k) for k in keys] if keys else [F.xxhash64(*[col(c) for c in df.columns])]
     return df.repartition(target, *by)
