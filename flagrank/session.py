@@ -1,58 +1,43 @@
 """Working folders for jobs that write intermediate or output tables.
 
 Jobs that must write (round trips, saved models, streaming checkpoints) write
-below the shared folder the cluster names in ``spark.checkpoint.dir``. When the
-session has none (a local session in a test or on a laptop), a fresh local
-folder is created and registered as the checkpoint folder; on a cluster an
-unset checkpoint folder is an error, because a machine-local folder would not
-be visible to the executors.
+below the folder the session names: its checkpoint folder
+(``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``) if there is
+one, else its warehouse folder. On a cluster both name storage that every
+executor sees.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def _conf_checkpoint_dir(spark: SparkSession) -> str | None:
-    value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    try:
-        value = spark.conf.get("spark.checkpoint.dir", None)
-    except Exception:
-        value = None
-    return value or None
-
-
-def checkpoint_root(spark: SparkSession) -> str:
+def work_root(spark: SparkSession) -> str:
     """The shared folder for this session's written intermediates."""
     sc = spark.sparkContext
-    root = _conf_checkpoint_dir(spark)
-    if root:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder shared by all "
-            "executors (for example on HDFS or object storage)"
-        )
-    local_root = tempfile.mkdtemp(prefix="flagrank-")
-    sc.setCheckpointDir(local_root)
-    return sc.getCheckpointDir().rstrip("/")
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A new, unused folder path under the checkpoint root.
+    """A new, unused folder path under the work root.
 
     Each call returns a distinct path; nothing is created until a writer uses
     it, and nothing is ever removed, so lazily read results stay readable.
     """
     safe = "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in label)
-    return f"{checkpoint_root(spark)}/flagrank/{safe}-{uuid.uuid4().hex[:12]}"
+    return f"{work_root(spark)}/flagrank/{safe}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a new work folder and read back.
+
+    This cuts the lineage (a lost executor costs a reread, not a recompute),
+    lets several readers share one computation, and gives the planner the real
+    size of the table.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
