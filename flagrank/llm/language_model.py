@@ -160,7 +160,7 @@ def score_texts(
         near = sent.value
         for batch in batches:
             out = []
-            for row, text in zip(batch.column("row").to_pylist(), batch.column("text")):
+            for at, (row, text) in enumerate(zip(batch.column("row").to_pylist(), batch.column("text"))):
                 kind, tokens, counts = _counted(text.as_py())
                 found = base = score = 0
                 for word, times in counts.items():
@@ -169,22 +169,26 @@ def score_texts(
                         base += times * log10(hit[0] + 0.5)
                         score += times * hit[1]
                     else:
-                        out.append((row, word, kind, times, None, None, None))
-                out.append((row, None, None, tokens, found, float(base), float(score)))
+                        out.append((at, row, word, kind, times, None, None, None))
+                out.append((at, row, None, None, tokens, found, float(base), float(score)))
                 if len(out) > 100_000:
-                    yield _batch(out)
+                    yield _batch(out, batch.column("doc_id"))
                     out = []
-            yield _batch(out)
+            yield _batch(out, batch.column("doc_id"))
 
-    names = ["row", "word", "kind", "times", "found", "base", "score"]
-    kinds = [pa.int64(), pa.binary(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+    names = ["doc_id", "row", "word", "kind", "times", "found", "base", "score"]
+    kinds = [pa.int32(), pa.int64(), pa.binary(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
 
-    def _batch(out: list[tuple]) -> pa.RecordBatch:
+    def _batch(out: list[tuple], ids: pa.Array) -> pa.RecordBatch:
         columns = zip(*out) if out else [()] * len(names)
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+        at, *others = (pa.array(c, k) for c, k in zip(columns, kinds))
+        return pa.RecordBatch.from_arrays([ids.take(at), *others], names)
 
     schema = "row long, word binary, kind int, times long, found long, base double, score double"
-    parts = stored(texts.select("row", "text").mapInArrow(run, schema), "text_scores")
+    id_kind = texts.schema["doc_id"].dataType.simpleString()
+    parts = stored(
+        texts.select("doc_id", "row", "text").mapInArrow(run, f"doc_id {id_kind}, {schema}"), "text_scores"
+    )
     rare = (
         parts.filter("word is not null")
         .select("row", "word", "kind", "times")
@@ -200,7 +204,6 @@ def score_texts(
     return (
         parts.filter("word is null")
         .join(rare, "row", "left")
-        .join(texts.select("doc_id", "row"), "row")
         .select(
             "doc_id",
             F.col("times").alias("n_tokens"),
