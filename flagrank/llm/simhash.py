@@ -64,7 +64,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id"
             )
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "print"])
 
-    rows = docs.select(col(id_col).alias("doc_id"), col(text_col).cast("binary").alias("text")).repartition("doc_id")
+    rows = docs.select(col(id_col).alias("doc_id"), col(text_col).cast("binary").alias("text"))
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, print long")
 
 

@@ -137,7 +137,7 @@ class ToxicityModel:
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """``(doc_id, score)`` for every row, the score from 0 to 1. Null and
         empty texts are scored as texts without hits; other columns are ignored."""
-        rows = docs.select(col(id_col).alias("doc_id"), col(text_col).alias("text")).repartition("doc_id")
+        rows = docs.select(col(id_col).alias("doc_id"), col(text_col).alias("text"))
         if self.trees is None:
             return rows.select("doc_id", F.lit(self.base_rate).alias("score"))
         scored = self.calibration.transform(self._raw(with_features(rows, self.lexicon)))
@@ -158,7 +158,7 @@ def fit_toxicity(
     marked = labels.select("doc_id", F.col("toxic").cast("int")).filter("toxic in (0, 1)").distinct()
     share = min(1.0, rows / max(marked.count(), 1))
     chosen = marked.filter(F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1_000_000)) < int(share * 1_000_000))
-    labelled = stored(docs.select("doc_id", "text").join(chosen, "doc_id").repartition("doc_id"), "labelled_texts")
+    labelled = stored(docs.select("doc_id", "text").join(chosen, "doc_id"), "labelled_texts")
     counts = labelled.groupBy("toxic", fold(F.col("doc_id")).alias("calibrates")).count().collect()
     n, toxic = sum(r["count"] for r in counts), sum(r["count"] for r in counts if r.toxic)
     if len(counts) < 4:
