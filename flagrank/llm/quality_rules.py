@@ -1,8 +1,7 @@
 """Quality rules as one table of thresholds, compiled into one projection.
 
-Measures and rules are built from Spark SQL functions only; no Python runs on
-executors. Measuring costs far more than reading, and tables may be stored in
-few large row groups, so rows are first dealt out evenly by id.
+Measures and rules are built from Spark SQL functions only, so a document is
+judged where it is read: nothing is shuffled and no Python runs on executors.
 """
 
 from __future__ import annotations
@@ -152,8 +151,7 @@ def quality_verdicts(
     rule to pass. Repeated rows are judged alike, an empty table gives no rows,
     and other columns are ignored.
     """
-    spread = docs.select(col(id_col).alias("doc_id"), col(text_col).alias("text")).repartition("doc_id")
-    counts = spread.select("doc_id", measures(F.col("text")).alias("m")).select(
+    counts = docs.select(col(id_col).alias("doc_id"), measures(col(text_col)).alias("m")).select(
         "doc_id", "m.words.*", "m.lines.*", "m.n_symbols", "m.n_exclamations"
     )
     base = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > F.lit(max_repeat_share) * F.col("n_words"))
