@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from flagrank.functions.columns import col
 from flagrank.operators.labels import label_indexer
-from flagrank.operators.partitioning import spread
 
 FEATURES = "features"
 LABEL = "label"
@@ -123,15 +122,15 @@ def fit_pipelines(
     of indexer, packer and classifier.
 
     The indexer is fitted once, on the class column alone (a grouped count).
-    The rows the classifiers see, ``(label, features)``, are built once,
-    spread over enough partitions to use every core, and persisted while the
-    classifiers are fitted, because the learners scan them many times.
+    The rows the classifiers see, ``(label, features)``, are built once in the
+    input's own partitions and persisted while the classifiers are fitted,
+    because the learners scan them many times.
     """
     indexer = label_indexer(target, LABEL).fit(df.select(col(target)))
     if not indexer.labels:
         raise NoTrainingRows("no rows to fit on: every row lacks a class or has a null or non-0/1 indicator")
     packer = assembler(features, handle_invalid="skip")
-    rows = spread(df.select(col(target), *[col(f) for f in features]))
+    rows = df.select(col(target), *[col(f) for f in features])
     train = packer.transform(indexer.transform(rows)).select(LABEL, FEATURES)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -188,12 +187,8 @@ def skipping_unseen(model: PipelineModel) -> PipelineModel:
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Score rows; adds ``prediction`` and ``probs`` (class order of the model).
-
-    Scoring a forest is CPU-bound, so an input with fewer partitions than
-    cores is spread first.
-    """
-    scored = model.transform(spread(df))
+    """Score rows; adds ``prediction`` and ``probs`` (class order of the model)."""
+    scored = model.transform(df)
     return scored.withColumn("probs", vector_to_array(F.col("probability")))
 
 

@@ -154,25 +154,10 @@ def conflicting_vectors(df: DataFrame, features: Sequence[str], target: str = "p
     )
 
 
-def duplicate_rows(df: DataFrame, id_col: str = "case_id") -> DataFrame:
-    """Rows delivered more than once: ``(case_id, n_copies)``.
-
-    Rows are grouped by id and a 64-bit hash of the whole row, so only two
-    longs per row cross the shuffle; rows that share an id but differ in
-    content stay in separate groups.
-    """
-    row_hash = F.xxhash64(*[col(c) for c in df.columns])
-    return (
-        df.groupBy(col(id_col).alias(id_col), row_hash.alias("_row"))
-        .agg(F.count(F.lit(1)).alias("n_copies"))
-        .where(F.col("n_copies") > 1)
-        .select(id_col, "n_copies")
-    )
-
-
-def deduplicate_rows(df: DataFrame) -> DataFrame:
-    """One copy of every distinct row (all columns compared, nulls equal)."""
-    return df.dropDuplicates()
+def counted_rows(df: DataFrame) -> DataFrame:
+    """Every distinct row once, with its number of copies as ``n_copies``. All
+    columns are compared, nulls equal to nulls."""
+    return df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
 def class_label_variants(dfs: Sequence[DataFrame], target: str = "prognosis") -> DataFrame:

@@ -19,7 +19,6 @@ from flagrank.functions.text import (
     MISSING_SIGNS,
     normal_key,
 )
-from flagrank.operators.lookup import broadcast_if_small
 
 
 def top_k_struct(probs: Column, k: int = 5) -> Column:
@@ -60,10 +59,9 @@ def decode_labels(df: DataFrame, labels: Sequence[str], index_col: str, out_col:
 
 
 def with_run_labels(df: DataFrame, runs: DataFrame, run_col: str = "run_id") -> DataFrame:
-    """Attach each run's label dictionary as ``labels`` (runs table is checked
-    small before it is broadcast)."""
+    """Attach each run's label dictionary as ``labels``."""
     dictionary = runs.select(F.col("run_id").alias(run_col), "labels")
-    return df.join(broadcast_if_small(dictionary), run_col, "left")
+    return df.join(dictionary, run_col, "left")
 
 
 def usable_catalogue(catalogue: DataFrame) -> DataFrame:
@@ -92,8 +90,8 @@ def catalogue_issues(catalogue: DataFrame) -> DataFrame:
 
 
 def prepared_catalogue(catalogue: DataFrame) -> DataFrame:
-    """The usable catalogue, checked small and marked for broadcast."""
-    return broadcast_if_small(usable_catalogue(catalogue))
+    """The catalogue as :func:`enrich` takes it."""
+    return usable_catalogue(catalogue)
 
 
 def enrich(df: DataFrame, catalogue: DataFrame, class_col: str = "class_name") -> DataFrame:

@@ -60,19 +60,15 @@ def with_quarantine_reason(df: DataFrame, features: Sequence[str], target: str =
 
 def split_quarantine(
     df: DataFrame, features: Sequence[str], out_dir: str, target: str = "prognosis"
-) -> None:
+) -> DataFrame:
     """Write clean and quarantined rows in one pass below ``out_dir`` (a new folder).
 
     The annotated rows are written once, partitioned by outcome, so the input
     is scanned a single time; ``outcome=clean`` and ``outcome=quarantined``
-    are tables of their own. Read them back with :func:`read_outcome`.
+    are tables of their own. Returns all rows read back.
     """
     annotated = with_quarantine_reason(df, features, target).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINED))
     )
     annotated.write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
-
-
-def read_outcome(spark, out_dir: str, outcome: str) -> DataFrame:
-    """One outcome table written by :func:`split_quarantine` (empty if none)."""
-    return spark.read.parquet(out_dir).where(F.col("outcome") == outcome).drop("outcome")
+    return df.sparkSession.read.schema(annotated.schema).parquet(out_dir)

@@ -7,7 +7,7 @@ tables registered under their names; the test suite compares the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagrank.functions.columns import col, count_set
@@ -203,14 +203,49 @@ HAVING count(DISTINCT prognosis) >= 2
 """
 
 
-def duplicate_case_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def duplicate_case_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Training rows delivered more than once, with their copy counts.
 
-    The deduplicated table is written to a work folder as a side output.
+    The deduplicated table, with the copies of each row as ``n_copies``, is
+    written to ``out_dir``, a new folder.
     """
     cases, _ = _training(spark, tables_dir)
-    prof.deduplicate_rows(cases).write.mode("errorifexists").parquet(new_work_dir(spark, "deduplicated_cases"))
-    return prof.duplicate_rows(cases, ROLES.id_col)
+    rows = prof.counted_rows(cases)
+    path = out_dir or new_work_dir(spark, "deduplicated_cases")
+    rows.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).where("n_copies > 1").select(col(ROLES.id_col), "n_copies")
+
+
+def late_case_audit(spark: SparkSession, tables_dir: str, hours: int = 1, block: int = 100_000) -> DataFrame:
+    """Per class and day, the cases that were delivered late.
+
+    A case is late if, at its first delivery, an earlier line of the same file
+    was recorded more than ``hours`` later. The latest time so far is taken
+    within blocks of lines and then over the blocks before, so a long file is
+    never one group.
+    """
+    cases = read_training_cases(spark, tables_dir).groupBy("case_id").agg(
+        F.any_value(col(ROLES.target)).alias("class_name"), F.any_value("recorded_at").alias("recorded_at")
+    )
+    lines = spark.read.parquet(table_path(tables_dir, "case_deliveries")).join(cases, "case_id")
+    lines = lines.withColumn("block", F.floor(F.col("delivery_id") / block))
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file_id", "block").agg(F.max("recorded_at").alias("latest"))
+    blocks = blocks.select(
+        "file_id", "block", F.max("latest").over(earlier(Window.partitionBy("file_id").orderBy("block"))).alias("before")
+    )
+    within = F.max("recorded_at").over(earlier(Window.partitionBy("file_id", "block").orderBy("delivery_id")))
+    seen = lines.withColumn("within", within).join(blocks, ["file_id", "block"])
+    late = F.col("recorded_at") < F.greatest("within", "before") - F.expr(f"INTERVAL {int(hours)} HOURS")
+    firsts = seen.groupBy("case_id").agg(
+        F.min_by(F.struct("class_name", "recorded_at", F.coalesce(late, F.lit(False)).alias("late")), "delivery_id").alias("c")
+    )
+    n_late = F.count_if("c.late")
+    return (
+        firsts.filter("c.recorded_at is not null")
+        .groupBy(F.col("c.class_name").alias("class_name"), F.to_date("c.recorded_at").alias("day"))
+        .agg(F.count("*").alias("n_cases"), n_late.alias("n_late"), (n_late / F.count("*")).alias("late_share"))
+    )
 
 
 DUPLICATE_CASE_ROWS_SQL = """
@@ -261,12 +296,13 @@ def evidence_gate(spark: SparkSession, tables_dir: str, min_active: int = 3) ->
     return validation.evidence_gate(cases, features, min_active, ROLES.id_col)
 
 
-def case_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantined training rows with reasons; clean rows go to their own table."""
+def case_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantined training rows with reasons; clean rows go to their own table
+    below ``out_dir``, a new folder."""
     cases, features = _training(spark, tables_dir)
-    out_dir = new_work_dir(spark, "case_quarantine")
-    validation.split_quarantine(cases, features, out_dir, ROLES.target)
-    quarantined = validation.read_outcome(spark, out_dir, validation.QUARANTINED)
+    quarantined = validation.split_quarantine(
+        cases, features, out_dir or new_work_dir(spark, "case_quarantine"), ROLES.target
+    ).where(F.col("outcome") == validation.QUARANTINED)
     return quarantined.select(col(ROLES.id_col), "reason", F.col("n_bad_flags").cast("int"))
 
 

@@ -326,3 +326,26 @@ entries AS (SELECT run_id, (i - 1)::INT AS label, labels[i] AS class_name
 SELECT run_id, label, class_name FROM entries
 WHERE trim(regexp_replace(class_name, '\\s+', ' ', 'g')) NOT IN (SELECT key FROM cat)
 """
+
+
+def top_five_hit_rate(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Per run and true class, how often it ranks first and among the ``k`` shown.
+
+    A class ranks behind those with a higher probability and those with an
+    equal one and a lower index, so its rank is counted within the row.
+    """
+    own = F.get("probs", F.col("label").cast("int"))
+    ahead = F.filter("probs", lambda p, i: (p > own) | ((p == own) & (i < F.col("label"))))
+    ranked = read_scores(spark, tables_dir).filter("label is not null").select(
+        "run_id", "label", (F.size(ahead) + 1).alias("rank")
+    )
+    shown = F.count_if(F.col("rank") <= k)
+    counts = ranked.groupBy("run_id", "label").agg(
+        F.count("*").alias("n_cases"), F.count_if(F.col("rank") == 1).alias("n_first"), shown.alias("n_shown"),
+        (shown / F.count("*")).alias("shown_share"),
+    )
+    named = rk.with_run_labels(counts, read_model_runs(spark, tables_dir))
+    return named.select(
+        "run_id", "label", rk.label_at(F.col("labels"), F.col("label")).alias("class_name"),
+        "n_cases", "n_first", "n_shown", "shown_share",
+    )

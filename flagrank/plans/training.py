@@ -11,14 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagrank.functions.columns import col, string_array
 from flagrank.operators import evaluation as ev
 from flagrank.operators import models as md
 from flagrank.operators.labels import index_drift, index_labels, label_dictionary as _label_dictionary
-from flagrank.operators.partitioning import spread
 from flagrank.operators.ranking import decode_labels
 from flagrank.operators.splitting import TRAIN, hash_bucket, keyed_side, random_side
 from flagrank.operators.validation import clean_rows, scoreable_rows
@@ -187,7 +186,7 @@ def random_forest_fit(spark: SparkSession, tables_dir: str, model_dir: str | Non
     """Fit and save the 100-tree forest; score its own training rows."""
     cases, features = _training(spark, tables_dir)
     model = md.fit_pipeline(clean_rows(cases, features, ROLES.target), features, _estimator("random_forest"))
-    save_model(model, model_dir or new_work_dir(spark, "random_forest"), replace=True)
+    save_model(model, model_dir or new_work_dir(spark, "random_forest"))
     return _self_scores(model, cases, features)
 
 
@@ -252,9 +251,9 @@ def model_save_reload(spark: SparkSession, tables_dir: str, model_dir: str | Non
     """
     model, features = fit_on_training(spark, tables_dir, "random_forest")
     root = model_dir or new_work_dir(spark, "random_forest")
-    save_model(model, root, replace=True)
+    save_model(model, root)
     reloaded = load_model([root]).model
-    rows = spread(_holdout_scoreable(spark, tables_dir, features))
+    rows = _holdout_scoreable(spark, tables_dir, features)
     for stage in (*_scorer(model, "saved"), *_scorer(reloaded, "reloaded")):
         rows = stage.transform(rows)
     return rows.select(col(ROLES.id_col), "prediction_saved", "prediction_reloaded")
@@ -268,7 +267,7 @@ def evaluate(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
     Rows whose class the model never saw are skipped by its indexer.
     """
-    scored = md.skipping_unseen(model).transform(spread(rows))
+    scored = md.skipping_unseen(model).transform(rows)
     return ev.metrics_report(scored.select("label", "prediction"), group_cols=())
 
 
@@ -292,23 +291,28 @@ def logistic_holdout_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame
     return _holdout_evaluate(spark, tables_dir, "logistic_regression")
 
 
+def predictions_of_all(models: dict, rows: DataFrame) -> DataFrame:
+    """``(model, label, prediction)`` for every row and model, in one pass.
+
+    The models share their indexer and packer, as :func:`fit_pipelines` makes
+    them. Rows whose class the indexer never saw are skipped.
+    """
+    first = next(iter(models.values()))
+    scored = md.indexer_of(md.skipping_unseen(first)).transform(rows)
+    for i, model in enumerate(models.values()):
+        for stage in _scorer(model, str(i)):
+            scored = stage.transform(scored)
+    each = [F.struct(F.lit(name).alias("model"), F.col(f"prediction_{i}").alias("prediction")) for i, name in enumerate(models)]
+    return scored.select("label", F.inline(F.array(*each))).select("model", "label", "prediction")
+
+
 def estimator_holdout_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest, tree and logistic regression on the same rows, compared on held-out rows."""
     cases, features = _training(spark, tables_dir)
     train = clean_rows(cases, features, ROLES.target)
-    holdout = _holdout_labelled(spark, tables_dir, features)
-    results = []
     fitted = md.fit_pipelines(train, features, [_estimator(name) for name in ESTIMATORS])
-    for name, model in zip(ESTIMATORS, fitted):
-        results.append(
-            evaluate(model, holdout).select(
-                F.lit(name).alias("model"), "metric", "value", F.col("n").alias("n_scored")
-            )
-        )
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    scored = predictions_of_all(dict(zip(ESTIMATORS, fitted)), _holdout_labelled(spark, tables_dir, features))
+    return ev.metrics_report(scored, ("model",)).select("model", "metric", "value", F.col("n").alias("n_scored"))
 
 
 def tree_depth_sweep(
@@ -317,22 +321,64 @@ def tree_depth_sweep(
     """Held-out accuracy and classes reached by decision trees of growing depth."""
     cases, features = _training(spark, tables_dir)
     train = clean_rows(cases, features, ROLES.target)
-    holdout = _holdout_labelled(spark, tables_dir, features)
-    results = []
     fitted = md.fit_pipelines(train, features, [_estimator("decision_tree", depth) for depth in depths])
-    for depth, model in zip(depths, fitted):
-        scored = md.skipping_unseen(model).transform(spread(holdout))
-        results.append(
-            scored.agg(
-                F.lit(depth).cast("int").alias("max_depth"),
-                (F.count_if(F.col("label") == F.col("prediction")) / F.count(F.lit(1))).alias("accuracy"),
-                F.count_distinct("prediction").alias("n_predicted_classes"),
-            )
-        )
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    scored = predictions_of_all(dict(zip(depths, fitted)), _holdout_labelled(spark, tables_dir, features))
+    return scored.groupBy(F.col("model").cast("int").alias("max_depth")).agg(
+        F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
+        F.count_distinct("prediction").alias("n_predicted_classes"),
+    )
+
+
+def forest_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indicators by impurity-based importance in the forest fitted on the training cases."""
+    model, features = fit_on_training(spark, tables_dir, "random_forest")
+    importance = md.classifier_of(model).featureImportances.toArray().tolist()
+    ranked = sorted(zip(features, importance), key=lambda x: (-x[1], x[0].encode()))
+    rows = [(rank, name, value) for rank, (name, value) in enumerate(ranked, 1)]
+    return spark.createDataFrame(rows, "rank int, feature string, importance double")
+
+
+def stratified_keyed_split(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train shares per class of the keyed split and of one evened out by class.
+
+    Each class's cases are ordered by the bucket of their id; the last fifth,
+    at least one of several, is for testing. Every case's side is written to
+    ``out_dir``, a new folder. Places are counted within a bucket and added to
+    what earlier buckets hold, so a large class is never one group.
+    """
+    cases, _ = _training(spark, tables_dir)
+    ids = (
+        cases.select(F.col("case_id"), col(ROLES.target).alias("class_name"))
+        .filter("class_name is not null")
+        .distinct()
+        .withColumn("bucket", hash_bucket(F.col("case_id")))
+    )
+    by_bucket = Window.partitionBy("class_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = (
+        ids.groupBy("class_name", "bucket")
+        .agg(F.count("*").alias("n"))
+        .withColumn("before", F.coalesce(F.sum("n").over(by_bucket), F.lit(0)))
+        .withColumn("n_cases", F.sum("n").over(Window.partitionBy("class_name")))
+        .drop("n")
+    )
+    place = F.row_number().over(Window.partitionBy("class_name", "bucket").orderBy("case_id"))
+    n_test = F.when(F.col("n_cases") == 1, 0).otherwise(F.greatest(F.lit(1), F.floor((2 * F.col("n_cases") + 5) / 10)))
+    sides = ids.withColumn("place", place).join(counts, ["class_name", "bucket"]).select(
+        "case_id",
+        "class_name",
+        "bucket",
+        F.when(F.col("before") + F.col("place") <= F.col("n_cases") - n_test, TRAIN).otherwise("test").alias("side"),
+    )
+    path = out_dir or new_work_dir(spark, "stratified_split")
+    sides.write.mode("errorifexists").parquet(path)
+    trains = F.count_if(F.col("side") == TRAIN)
+    return spark.read.schema(sides.schema).parquet(path).groupBy("class_name").agg(
+        F.count("*").alias("n_cases"),
+        (F.count_if(F.col("bucket") < 80) / F.count("*")).alias("keyed_train_share"),
+        trains.alias("n_train"),
+        (F.count("*") - trains).alias("n_test"),
+        (trains / F.count("*")).alias("train_share"),
+    )
 
 
 def forest_train_evaluate(
@@ -344,21 +390,20 @@ def forest_train_evaluate(
     """Pool both case tables, split 80/20 by key, fit the forest, evaluate the
     test side, and store the model and the test predictions.
 
-    The model and the predictions are written as new versions below explicit
-    locations, so a rerun replaces them for every reader without deleting
-    anything; the keyed split gives the same sides on every run.
+    Both are written to new locations, so nothing stored before is touched; the
+    keyed split gives the same sides on every run.
     """
     cases, features = _training(spark, tables_dir)
     holdout = read_holdout_cases(spark, tables_dir, features)
     pooled = clean_rows(union_by_name(cases, holdout), features, ROLES.target)
     side = keyed_side(col(ROLES.id_col))
     model = md.fit_pipeline(pooled.where(side == TRAIN), features, _estimator("random_forest"))
-    save_model(model, model_dir or new_work_dir(spark, "forest_model"), replace=True)
+    save_model(model, model_dir or new_work_dir(spark, "forest_model"))
 
     labels = md.model_labels(model)
-    scored = md.skipping_unseen(model).transform(spread(pooled.where(side != TRAIN)))
+    scored = md.skipping_unseen(model).transform(pooled.where(side != TRAIN))
     named = decode_labels(decode_labels(scored, labels, "label", "true_class"), labels, "prediction", "predicted_class")
     predictions = named.select(col(ROLES.id_col), "label", "prediction", "true_class", "predicted_class")
     out = write_predictions(predictions, predictions_dir or new_work_dir(spark, "forest_predictions"), PREDICTION_COLUMNS)
-    stored = spark.read.parquet(out)
+    stored = spark.read.schema(predictions.schema).parquet(out)
     return ev.metrics_report(stored, group_cols=()).select("metric", "value")

@@ -3,32 +3,36 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from flagrank.operators import profiling as prof
-from flagrank.plans import profiling, serving, storage, training
+from flagrank.plans import profiling, scores as scores_jobs, serving, storage, training
 from flagrank.session import new_work_dir
 from flagrank.sources.files import csv_scan
-from flagrank.sources.versions import latest_version
-from flagrank.sources.tables import read_holdout_cases, read_requests, read_scores, read_training_cases
+from flagrank.sources.tables import REQUEST_SCHEMA, SCORE_SCHEMA, read_holdout_cases, read_requests, read_scores, read_training_cases
+from flagrank.streaming.requests import StreamPaths, read_request_stream, start_quarantine_stream
 
 
 def test_csv_round_trip_is_lossless(spark, odd):
     cases = read_training_cases(spark, odd)
     root = new_work_dir(spark, "csv_law")
     storage.case_csv_round_trip(spark, odd, out_dir=root).count()
-    back = csv_scan(spark, latest_version(spark, root), cases.schema, multi_line=True)
+    back = csv_scan(spark, root, cases.schema, multi_line=True)
     assert back.columns == cases.columns
     assert back.exceptAll(cases).count() == 0 and cases.exceptAll(back).count() == 0
 
 
-def test_prediction_store_rerun_leaves_one_copy(spark, sf0001):
+def test_stored_predictions_are_one_copy_at_the_given_place(spark, sf0001):
     path = new_work_dir(spark, "store_law")
     storage.prediction_store_round_trip(spark, sf0001, out_dir=path).count()
-    again = storage.prediction_store_round_trip(spark, sf0001, out_dir=path)
-    assert again.count() == read_scores(spark, sf0001).count()
-    assert again.exceptAll(storage.decoded_predictions(spark, sf0001)).count() == 0
+    with pytest.raises(AnalysisException):
+        storage.prediction_store_round_trip(spark, sf0001, out_dir=path)
+    plain = spark.read.parquet(path)
+    expected = storage.decoded_predictions(spark, sf0001)
+    assert plain.exceptAll(expected).count() == 0 and expected.exceptAll(plain).count() == 0
 
 
 def test_random_split_share_within_four_deviations(spark, sf001):
@@ -39,10 +43,11 @@ def test_random_split_share_within_four_deviations(spark, sf001):
 
 
 def test_duplicate_law(spark, odd):
-    cases = read_training_cases(spark, odd)
-    dups = profiling.duplicate_case_rows(spark, odd).collect()
-    distinct = prof.deduplicate_rows(cases).count()
-    assert sum(r.n_copies for r in dups) - len(dups) == cases.count() - distinct
+    cases, path = read_training_cases(spark, odd), new_work_dir(spark, "distinct_law")
+    dups = profiling.duplicate_case_rows(spark, odd, out_dir=path).collect()
+    kept = spark.read.parquet(path).drop("n_copies")
+    assert sum(r.n_copies for r in dups) - len(dups) == cases.count() - kept.count()
+    assert kept.exceptAll(cases.distinct()).count() == 0
 
 
 def test_union_keeps_every_row(spark, odd):
@@ -63,7 +68,7 @@ def test_profile_class_counts_sum_to_rows(spark, odd):
 def test_quarantine_and_gate_outputs_are_separate_tables(spark, odd):
     root = new_work_dir(spark, "gate_law")
     gated = serving.request_evidence_gate(spark, odd, out_dir=root)
-    out = latest_version(spark, root)
+    out = root
     accepted = spark.read.parquet(f"{out}/status=accepted")
     rejected = spark.read.parquet(f"{out}/status=rejected")
     assert accepted.count() + rejected.count() == gated.count()
@@ -82,14 +87,70 @@ def test_keyed_split_one_row_per_id(spark, odd):
     assert out.count() == read_training_cases(spark, odd).select("case_id").distinct().count()
 
 
-def test_versioned_writes_keep_old_data_and_read_newest(spark):
-    from flagrank.sources.files import read_current, write_predictions
-
-    root = new_work_dir(spark, "versions")
-    first = write_predictions(spark.createDataFrame([(1,)], "x int"), root, ["x"])
-    second = write_predictions(spark.createDataFrame([(2,), (3,)], "x int"), root, ["x"])
-    assert sorted(r.x for r in read_current(spark, root).collect()) == [2, 3]
-    assert spark.read.parquet(first).count() == 1
-    assert latest_version(spark, root) == second
-    spark.createDataFrame([(9,)], "x int").write.parquet(f"{root}/version=99999999T999999999999-incomplete/_temporary")
-    assert latest_version(spark, root) == second
+def test_top_five_hit_rate_on_literal_rows(spark):
+    root = new_work_dir(spark, "hit_rate")
+    scores = [(1, 1, 1.0, 0.0, [0.5, 0.5, 0.0]), (1, 2, 2.0, 0.0, [1.0, 0.0, 0.0]), (1, 3, None, 0.0, [1.0, 0.0, 0.0])]
+    spark.createDataFrame(scores, SCORE_SCHEMA).write.parquet(f"{root}/case_scores.parquet")
+    spark.createDataFrame([(1, ["a", "b"])], "run_id long, labels array<string>").write.parquet(f"{root}/model_runs.parquet")
+    rows = sorted(tuple(r) for r in scores_jobs.top_five_hit_rate(spark, root, k=2).collect())
+    assert rows == [(1, 1.0, "b", 1, 0, 1, 1.0), (1, 2.0, None, 1, 0, 0, 0.0)]
+
+
+def _cases(spark, root, rows):
+    table = spark.createDataFrame(rows, "case_id long, a int, prognosis string, recorded_at timestamp")
+    table.write.parquet(f"{root}/symptom_cases.parquet")
+
+
+def test_late_cases_on_literal_rows(spark):
+    root, day = new_work_dir(spark, "late"), lambda h: datetime(2025, 1, 2, h)
+    _cases(spark, root, [(1, 0, "x", day(5)), (2, 0, "x", day(9)), (3, 0, "x", day(5)), (4, 0, None, day(8)), (5, 0, "x", None)])
+    lines = [(10, 1, 1), (11, 1, 2), (12, 1, 5), (13, 1, 3), (14, 1, 4), (15, 1, 1)]
+    spark.createDataFrame(lines, "delivery_id long, file_id long, case_id long").write.parquet(
+        f"{root}/case_deliveries.parquet"
+    )
+    for block in (1, 3, 100):
+        rows = profiling.late_case_audit(spark, root, block=block).collect()
+        assert {(r.class_name, r.n_cases, r.n_late) for r in rows} == {("x", 3, 1), (None, 1, 0)}
+
+
+def test_stratified_split_leaves_every_class_test_cases(spark):
+    root = new_work_dir(spark, "strata")
+    _cases(spark, root, [(i, 0, "many", None) for i in range(13)] + [(20, 0, "two", None), (21, 0, "two", None)] + [(30, 0, "one", None)] * 2)
+    rows = {r.class_name: (r.n_cases, r.n_train, r.n_test) for r in training.stratified_keyed_split(spark, root).collect()}
+    assert rows == {"many": (13, 10, 3), "two": (2, 1, 1), "one": (1, 1, 0)}
+
+
+def test_clinic_quality_on_literal_rows(spark):
+    root, at = new_work_dir(spark, "clinics"), lambda m: datetime(2025, 1, 2, 3, m)
+    table = spark.createDataFrame([(1, 0, 0, 0, "x", None)], "case_id long, a int, b int, c int, prognosis string, recorded_at timestamp")
+    table.write.parquet(f"{root}/symptom_cases.parquet")
+    rows = [
+        (1, "K", at(0), at(1), ["a", "b", "c"]), (1, "K", at(0), at(3), ["a", "b", "c"]),
+        (2, "K", at(0), at(1), None), (3, "K", at(0), at(1), ["a", "b", "c", "?"]), (4, "L", at(0), at(1), ["a", "a", "b", None]),
+    ]
+    spark.createDataFrame(rows, REQUEST_SCHEMA).write.parquet(f"{root}/symptom_requests.parquet")
+    got = {tuple(r)[0]: tuple(r)[2:] for r in serving.clinic_request_quality(spark, root).collect()}
+    assert got == {"K": (3, 1, 1, 1), "L": (1, 0, 1, 0)}
+
+
+def test_stream_answers_late_requests_once(spark):
+    """A file with older requests and a retransmission arrives after a restart."""
+    root, at = new_work_dir(spark, "late_stream"), lambda h: datetime(2025, 1, 2, h)
+    paths = StreamPaths.under(root)
+
+    def deliver(rows):
+        spark.createDataFrame(rows, REQUEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        start_quarantine_stream(read_request_stream(spark, f"{root}/in"), ["a", "b", "c"], paths).awaitTermination()
+
+    deliver([(1, "K", at(12), at(12), None), (2, "K", at(13), at(13), None)])
+    deliver([(3, "K", at(1), at(1), None), (2, "K", at(13), at(14), None)])
+    assert sorted(r.request_id for r in spark.read.parquet(paths.sink).collect()) == [1, 2, 3]
+
+
+def test_jobs_take_empty_tables(spark, sf0001):
+    root = new_work_dir(spark, "empty")
+    read_requests(spark, sf0001).limit(0).write.parquet(f"{root}/symptom_requests.parquet")
+    read_training_cases(spark, sf0001).limit(0).write.parquet(f"{root}/symptom_cases.parquet")
+    assert serving.request_evidence_gate(spark, root).count() == 0
+    assert profiling.case_quarantine(spark, root).count() == 0
+    assert profiling.duplicate_case_rows(spark, root).count() == 0

@@ -15,7 +15,6 @@ from flagrank.operators.labels import label_dictionary
 from flagrank.operators.validation import clean_rows
 from flagrank.plans import serving, streams, training
 from flagrank.session import new_work_dir
-from flagrank.sources.files import read_current
 from flagrank.sources.models import load_model, save_model
 from flagrank.sources.tables import read_catalogue, read_requests, read_training_cases
 
@@ -92,17 +91,14 @@ def test_estimator_comparison_laws(spark, sf0001):
     assert all(0.0 <= r.value <= 1.0 for r in rows)
 
 
-def test_forest_train_evaluate_rerun(spark, sf0001):
-    model_dir = new_work_dir(spark, "fte_model")
-    pred_dir = new_work_dir(spark, "fte_pred")
-    first = {r.metric: r.value for r in training.forest_train_evaluate(spark, sf0001, model_dir, pred_dir).collect()}
-    n_first = read_current(spark, pred_dir).count()
-    second = {r.metric: r.value for r in training.forest_train_evaluate(spark, sf0001, model_dir, pred_dir).collect()}
-    assert read_current(spark, pred_dir).count() == n_first
-    assert load_model([model_dir]).model is not None
-    assert set(first) == {"accuracy", "weighted_precision", "weighted_recall", "weighted_f1"}
-    assert first["weighted_recall"] == pytest.approx(first["accuracy"])
-    assert second["accuracy"] == pytest.approx(first["accuracy"], abs=0.05)
+def test_forest_train_evaluate_stores_model_and_predictions(spark, sf0001):
+    model_dir, pred_dir = new_work_dir(spark, "fte_model"), new_work_dir(spark, "fte_pred")
+    found = {r.metric: r.value for r in training.forest_train_evaluate(spark, sf0001, model_dir, pred_dir).collect()}
+    assert set(found) == {"accuracy", "weighted_precision", "weighted_recall", "weighted_f1"}
+    assert found["weighted_recall"] == pytest.approx(found["accuracy"])
+    stored = spark.read.parquet(pred_dir)
+    assert stored.where("label = prediction").count() / stored.count() == pytest.approx(found["accuracy"])
+    assert load_model([model_dir]).path == model_dir
 
 
 def test_stream_equals_batch_and_restart_adds_nothing(spark, sf0001):

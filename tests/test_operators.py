@@ -223,9 +223,13 @@ def test_conflicting_vectors_and_duplicates_on_literal_rows(spark):
     )
     rows = prof.conflicting_vectors(df, ["a", "b"]).collect()
     assert [(r.set_features, r.n_rows, r.classes) for r in rows] == [(["a"], 3, ["x", "y"])]
-    dups = prof.duplicate_rows(df).collect()
-    assert [(r.case_id, r.n_copies) for r in dups] == [(4, 2)]
-    assert prof.deduplicate_rows(df).count() == 6
+    rows = prof.counted_rows(df).collect()
+    assert len(rows) == 6 and [r.case_id for r in rows if r.n_copies > 1] == [4]
+
+
+def test_rows_that_differ_in_where_the_null_is_are_no_copies(spark):
+    df = spark.createDataFrame([(1, None, 1), (1, 1, None)], "case_id long, a int, b int")
+    assert [r.n_copies for r in prof.counted_rows(df).collect()] == [1, 1]
 
 
 def test_data_directory_is_given():
