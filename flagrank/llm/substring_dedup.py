@@ -216,7 +216,8 @@ def remove_repeats(
     )
     lists = stored(minimisers(texts, window, minimiser), "minimisers")
     each = lists.select("key", F.explode("minimisers").alias("minimiser"))
-    shared = each.groupBy("minimiser").agg(F.count("*").alias("n")).filter("n > 1")
+    # Stored, so that both sides of the join are plain shuffles and a hot minimiser can be split.
+    shared = stored(each.groupBy("minimiser").agg(F.count("*").alias("n")).filter("n > 1"), "shared_minimisers")
     repeated = stored(
         each.join(shared, "minimiser")
         .groupBy("key")
