@@ -39,6 +39,8 @@ MAX_FREQUENT_BYTES = 64
 # Bounds of the sample that sets the mixing weights: texts, and distinct words.
 FIT_TEXTS = 5_000
 FIT_WORDS = 100_000
+# Table entries that are brought to the driver at a time.
+SLOTS_AT_ONCE = 1 << 20
 
 
 def _counted(text: bytes | None) -> tuple[int, int, Counter]:
@@ -93,14 +95,17 @@ def fit_mixer(words: DataFrame) -> ContextMixer:
             columns = [pa.array(part.astype(np.int32)), pa.array(seen[0, part]), pa.array(seen[1, part])]
             yield pa.RecordBatch.from_arrays(columns, ["slot", "zeros", "ones"])
 
-    slots = words.filter("learned > 0").mapInArrow(run, "slot int, zeros float, ones float")
+    # Words with the same beginning meet in one task, so few slots are counted in several.
+    slots = words.filter("learned > 0").repartitionByRange("word").mapInArrow(run, "slot int, zeros float, ones float")
     sums = stored(
         slots.groupBy("slot").agg(F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones")),
         "context_tables",
-    ).toArrow()  # at most SLOTS rows
+    )
     seen = np.zeros((2, SLOTS), np.float32)
-    slot = sums["slot"].to_numpy()
-    seen[0, slot], seen[1, slot] = sums["zeros"].to_numpy(), sums["ones"].to_numpy()
+    for start in range(0, SLOTS, SLOTS_AT_ONCE):
+        part = sums.filter((F.col("slot") >= start) & (F.col("slot") < start + SLOTS_AT_ONCE)).toArrow()
+        slot = part["slot"].to_numpy()
+        seen[0, slot], seen[1, slot] = part["zeros"].to_numpy(), part["ones"].to_numpy()
     mixer = ContextMixer(seen)
     sample = words.filter("fitted > 0").orderBy(F.xxhash64("word", "kind"), "word").limit(FIT_WORDS).toArrow()
     if sample.num_rows:
