@@ -55,9 +55,7 @@ def test_forest_probabilities_and_accuracy(spark, sf001, forest):
 def test_reloaded_forest_predicts_the_same(spark, sf001, forest):
     model, features = forest
     root = new_work_dir(spark, "reload_test")
-    first = save_model(model, root, replace=True)
-    second = save_model(model, root, replace=True)
-    assert first != second and second > first
+    assert save_model(model, root) == root
     again = load_model([root]).model
     rows = training._holdout_scoreable(spark, sf001, features)
     a = md.predict(model, rows).select("case_id", F.col("prediction").alias("a"))
