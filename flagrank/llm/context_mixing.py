@@ -1,8 +1,10 @@
 """A bitwise context-mixing model of word spellings.
 
 Words are predicted bit by bit. Several predictors look at different hashed
-contexts (the last one, two or three bytes, the word so far, and the word so far
-in texts of the same kind) and keep how often a 1 followed. A mixer combines
+contexts (the last two bytes, the last three or four in texts of the same kind,
+the word so far, and the word so far in texts of the same kind) and keep how
+often a 1 followed. Those of three and four bytes count each distinct word once,
+whatever its frequency, which is what spells new words best. A mixer combines
 them in the logistic domain, with weights gated by how often the two longest
 contexts were seen and learned online; a last table adapts the mixed probability
 to what was observed at that probability.
@@ -14,10 +16,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-# Slots of each predictor's table: one to three bytes of context, the word so
-# far, and the word so far in texts of one kind.
-TABLE_BITS = (16, 18, 20, 22, 21)
+# Slots of each predictor's table: two bytes of context, three and four bytes in
+# texts of one kind, the word so far, and the word so far in texts of one kind.
+TABLE_BITS = (18, 20, 20, 23, 22)
 PREDICTORS = len(TABLE_BITS)
+COUNTS_WORDS_ONCE = (1, 2)
 LEVELS = 8
 OFFSETS = np.cumsum([0, *(1 << b for b in TABLE_BITS)])
 SLOTS = int(OFFSETS[-1])
@@ -25,6 +28,8 @@ GATES = LEVELS * LEVELS
 STEPS = 49
 MIX = np.uint64(0xD6E8FEB86659FD93)
 CHUNK = 20_000
+# Slots whose tables are worked out at a time, to keep memory low.
+PART = 1 << 20
 NODE = (np.arange(512, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(20)
 
 
@@ -40,40 +45,42 @@ def bits(words: Sequence[bytes], kinds: np.ndarray) -> Iterator[tuple[np.ndarray
     flat = np.frombuffer(b"".join(words), np.uint8)
     starts = (np.cumsum(lengths) - lengths)[order]
     lengths = lengths[order]
-    last = np.zeros((3, len(words)), np.uint64)
+    last = np.zeros((4, len(words)), np.uint64)
     kind = (kinds[order].astype(np.uint64) + np.uint64(1)) * MIX
     so_far = np.zeros(len(words), np.uint64)
     for at in range(int(lengths[0]) if len(words) else 0):
         n = int(np.searchsorted(-lengths, -at, "left"))
         byte = flat[starts[:n] + at].astype(np.uint64)
-        one, two, three = last[:, :n]
+        one, two, three, four = last[:, :n]
         pair = one | two << np.uint64(8)
         triple = pair | three << np.uint64(16)
-        whole = so_far[:n]
-        contexts = [one << np.uint64(8)] + [x * MIX >> np.uint64(24) for x in (pair, triple, whole, whole ^ kind[:n])]
+        quad = triple | four << np.uint64(24)
+        whole, own = so_far[:n], kind[:n]
+        contexts = [x * MIX >> np.uint64(24) for x in (pair, triple ^ own, quad ^ own, whole, whole ^ own)]
         node = np.ones(n, np.uint64)
         for k in range(7, -1, -1):
             spread = NODE[node]
             slots = np.empty((PREDICTORS, n), np.int64)
-            slots[0] = contexts[0] + node
-            for j in range(1, PREDICTORS):
+            for j in range(PREDICTORS):
                 slots[j] = (contexts[j] + spread & np.uint64((1 << TABLE_BITS[j]) - 1)) + np.uint64(OFFSETS[j])
             bit = byte >> np.uint64(k) & np.uint64(1)
             yield order[:n], slots, bit.astype(np.int64)
             node = node << np.uint64(1) | bit
-        last[1:, :n] = last[:2, :n].copy()
+        last[1:, :n] = last[:3, :n].copy()
         last[0, :n] = byte
         so_far[:n] = (whole + byte + np.uint64(1)) * np.uint64(0x9FB21C651E98DF25)
         so_far[:n] ^= so_far[:n] >> np.uint64(29)
 
 
 def count_bits(words: Sequence[bytes], kinds: np.ndarray, counts: np.ndarray, seen: np.ndarray) -> None:
-    """Add to ``seen`` (2 by ``SLOTS``) how often 0 and 1 followed each context."""
+    """Add to ``seen`` (2 by ``SLOTS``) how often 0 and 1 followed each context.
+    Every word and kind must come once, with its count."""
     for at in range(0, len(words), CHUNK):
         weight = counts[at : at + CHUNK]
         for who, slots, bit in bits(words[at : at + CHUNK], kinds[at : at + CHUNK]):
             for j in range(PREDICTORS):
-                np.add.at(seen.ravel(), slots[j] + bit * SLOTS, weight[who])
+                times = np.float32(1) if j in COUNTS_WORDS_ONCE else weight[who]
+                np.add.at(seen.ravel(), slots[j] + bit * SLOTS, times)
 
 
 class ContextMixer:
@@ -81,10 +88,15 @@ class ContextMixer:
 
     def __init__(self, seen: np.ndarray) -> None:
         zeros, ones = seen
-        total = zeros + ones
-        self.table = (np.log(ones + 0.02) - np.log(zeros + 0.02)).astype(np.float32)
-        level = np.log2(total[OFFSETS[3] :] + 1) / 1.5
-        self.level = np.minimum(np.ceil(level), LEVELS - 1).astype(np.uint8)
+        self.table = np.empty(SLOTS, np.float32)
+        self.level = np.empty(SLOTS - OFFSETS[3], np.uint8)
+        for at in range(0, SLOTS, PART):
+            part = slice(at, at + PART)
+            self.table[part] = np.log(ones[part] + 0.02) - np.log(zeros[part] + 0.02)
+        for at in range(0, len(self.level), PART):
+            part = slice(OFFSETS[3] + at, OFFSETS[3] + at + PART)
+            level = np.log2(zeros[part] + ones[part] + 1) / 1.5
+            self.level[at : at + PART] = np.minimum(np.ceil(level), LEVELS - 1)
         self.weights = np.full((GATES, PREDICTORS), 0.2, np.float32)
         self.adapted = np.tile(squash(np.linspace(-12, 12, STEPS)), (GATES, 1))
 
