@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagrank.functions.columns import col
 from flagrank.functions.text import card_detail, format_fixed, format_percent, headline, normal_key
 from flagrank.operators import evaluation as ev
 from flagrank.operators import ranking as rk
-from flagrank.sources.tables import read_catalogue, read_model_runs, read_scores
+from flagrank.operators.vocabulary import indicator_columns
+from flagrank.sources.tables import read_catalogue, read_holdout_cases, read_model_runs, read_scores, read_training_cases
 
 RUN = ("run_id",)
 
@@ -349,3 +351,50 @@ def top_five_hit_rate(spark: SparkSession, tables_dir: str, k: int = 5) -> DataF
         "run_id", "label", rk.label_at(F.col("labels"), F.col("label")).alias("class_name"),
         "n_cases", "n_first", "n_shown", "shown_share",
     )
+
+
+def probability_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and tenth of the first answer's probability, the mean probability
+    stated and the share of cases that were right."""
+    first = read_scores(spark, tables_dir).filter("label is not null").select(
+        "run_id", F.array_max("probs").alias("p"), (F.col("prediction") == F.col("label")).cast("double").alias("correct")
+    )
+    band = F.least(F.floor(10 * F.col("p")), F.lit(9)).cast("int").alias("band")
+    return first.groupBy("run_id", band).agg(
+        F.count("*").alias("n_cases"), F.avg("p").alias("mean_probability"), F.avg("correct").alias("share_correct")
+    )
+
+
+PROBABILITY_CALIBRATION_SQL = """
+SELECT run_id, least(floor(10 * list_max(probs)), 9)::INT AS band, count(*)::BIGINT AS n_cases,
+       avg(list_max(probs)) AS mean_probability, avg((prediction = label)::INT) AS share_correct
+FROM case_scores WHERE label IS NOT NULL GROUP BY ALL
+"""
+
+
+def holdout_leakage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, accuracy on held-out cases whose indicators equal those of some
+    training case, and on the others.
+
+    Two nulls are equal. Repeated training rows are one before the join, so a
+    very common set of indicators is matched once.
+    """
+    training = read_training_cases(spark, tables_dir)
+    vocabulary = indicator_columns(training)
+    flags = F.concat_ws(",", *[F.coalesce(col(c).cast("string"), F.lit("")) for c in vocabulary]).alias("flags")
+    known = training.select(flags).distinct().withColumn("known", F.lit(True))
+    cases = (
+        read_holdout_cases(spark, tables_dir, vocabulary)
+        .select("case_id", flags)
+        .join(known, "flags", "left")
+        .groupBy("case_id")
+        .agg(F.count_if("known").alias("matches"))
+    )
+    correct = F.count_if(F.col("prediction") == F.col("label"))
+    return (
+        read_scores(spark, tables_dir)
+        .filter("label is not null")
+        .join(cases, "case_id")
+        .groupBy("run_id", (F.col("matches") > 0).alias("seen"))
+        .agg(F.count("*").alias("n_cases"), correct.alias("n_correct"), (correct / F.count("*")).alias("accuracy"))
+    )

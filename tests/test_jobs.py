@@ -133,6 +133,35 @@ def test_clinic_quality_on_literal_rows(spark):
     assert got == {"K": (3, 1, 1, 1), "L": (1, 0, 1, 0)}
 
 
+def test_leakage_report_matches_nulls_and_column_names(spark):
+    root = new_work_dir(spark, "leakage")
+    kinds = "case_id long, a int, b int, prognosis string, recorded_at timestamp"
+    training = [(1, 1, 0, "x", None), (2, 1, 0, "y", None), (3, None, 1, "x", None)]
+    spark.createDataFrame(training, kinds).write.parquet(f"{root}/symptom_cases.parquet")
+    holdout = [(7, 1, 0, "x", None), (8, None, 1, "x", None), (9, 0, 1, "x", None)]
+    table = spark.createDataFrame(holdout, kinds).select("b", "prognosis", "a", "case_id", "recorded_at")
+    table.write.parquet(f"{root}/holdout_cases.parquet")
+    scores = [(1, 7, 0.0, 0.0, [1.0]), (1, 8, 0.0, 1.0, [1.0]), (1, 9, 0.0, 0.0, [1.0]), (1, 6, 0.0, 0.0, [1.0])]
+    spark.createDataFrame(scores, SCORE_SCHEMA).write.parquet(f"{root}/case_scores.parquet")
+    rows = {tuple(r) for r in scores_jobs.holdout_leakage_report(spark, root).collect()}
+    assert rows == {(1, True, 2, 1, 0.5), (1, False, 1, 1, 1.0)}
+
+
+def test_indicator_drift_on_literal_rows(spark):
+    root, at = new_work_dir(spark, "drift"), lambda m: datetime(2025, m, 12)
+    table = [(1, 1, 0, 0, None, "x", None), (1, 1, 0, 0, None, "x", None), (2, 0, None, 1, None, "x", None)]
+    spark.createDataFrame(
+        table, "case_id long, a int, b int, c int, d int, prognosis string, recorded_at timestamp"
+    ).write.parquet(f"{root}/symptom_cases.parquet")
+    rows = [
+        (1, "K", at(1), at(1), ["a", "b", "c", "a"]), (1, "K", at(1), at(2), ["a", "b", "c", "a"]),
+        (2, "K", at(1), at(1), ["b", "c", "d", "?"]), (3, "K", at(1), at(1), ["a", "b"]), (4, "K", at(3), at(3), None),
+    ]
+    spark.createDataFrame(rows, REQUEST_SCHEMA).write.parquet(f"{root}/symptom_requests.parquet")
+    got = {r.feature: tuple(r)[2:] for r in serving.request_indicator_drift(spark, root).collect()}
+    assert got == {"a": (2, 1, 0.5, 0.5), "b": (2, 2, 1.0, 0.0), "c": (2, 2, 1.0, 0.5), "d": (2, 1, 0.5, None)}
+
+
 def test_stream_answers_late_requests_once(spark):
     """A file with older requests and a retransmission arrives after a restart."""
     root, at = new_work_dir(spark, "late_stream"), lambda h: datetime(2025, 1, 2, h)
