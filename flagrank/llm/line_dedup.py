@@ -5,10 +5,10 @@ the rare ones first, so two lines of high Jaccard similarity share a token
 among their first few, and only such lines are compared. Length and position
 rule out most of these before their whole token sets are.
 
-Lines are settled in rounds. A line that comes first wherever its leading
-tokens occur stays; later lines that match it go, and it leaves the lists. So a
-round never makes more pairs than there are leading tokens, however many copies
-a line has.
+Every token has a list of the lines it leads. Lists are compared with a few of
+their lines at a time, the earliest first. Lines that match leave, and the next
+round takes eight times as many, so a thousand copies of a line cost a thousand
+comparisons and not a million.
 """
 
 from __future__ import annotations
@@ -17,8 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagrank.functions.columns import col
@@ -28,112 +27,201 @@ from flagrank.sources.tables import table_path
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Tokens are counted by hash in this many slots; only their order depends on it.
-RARITY_SLOTS = 1 << 18
+RARITY_SLOTS = 1 << 20
+# Bytes of text whose lines are hashed together; a longer line is taken whole.
+PIECE_BYTES = 1 << 20
+LINES_GROW = 8
 
+MULTIPLIER = 0x9E3779B97F4A7C15
+BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
+IS_SPACE = np.isin(np.arange(256), (9, 10, 11, 12, 13, 32))
 
-def line_tokens(line: bytes, words_each: int) -> list[int]:
-    """Distinct shingle hashes of a line; a shorter line is one shingle."""
-    words = line.split()
-    if not words:
-        return []
-    digest = xxhash.xxh32_intdigest
-    return list({digest(b" ".join(words[k : k + words_each])) for k in range(max(1, len(words) - words_each + 1))})
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ x >> np.uint64(32)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """``base`` to the powers 0 to n, modulo 2 to the 64th."""
+    factors = np.full(n + 1, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
+
+
+def pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, bytes]]:
+    """Whole lines of about ``PIECE_BYTES``, with the text and the number within
+    it of each line."""
+    parts, ats, numbers, size = [], [], [], 0
+    for at, text in enumerate(texts):
+        text, start, number = text.as_py() or b"", 0, 0
+        while start <= len(text):
+            end = len(text)
+            if end - start > PIECE_BYTES:
+                end = text.rfind(b"\n", start, start + PIECE_BYTES)
+                end = text.find(b"\n", start) if end < 0 else end
+                end = len(text) if end < 0 else end
+            parts.append(text[start:end])
+            lines = parts[-1].count(b"\n") + 1
+            ats.append(np.full(lines, at))
+            numbers.append(np.arange(number, number + lines))
+            start, number, size = end + 1, number + lines, size + end - start
+            if size >= PIECE_BYTES:
+                yield np.concatenate(ats), np.concatenate(numbers), b"\n".join(parts)
+                parts, ats, numbers, size = [], [], [], 0
+    if parts:
+        yield np.concatenate(ats), np.concatenate(numbers), b"\n".join(parts)
+
+
+def shingles(piece: bytes, words_each: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and line of every shingle; a line of fewer words is one shingle."""
+    flat = np.frombuffer(piece, np.uint8)
+    edges = np.flatnonzero(np.diff(IS_SPACE[flat], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    # A word's hash is a difference of running sums, moved back to where the text starts.
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_VALUES[flat] * _powers(MULTIPLIER, len(flat))[:-1])])
+    words = _mixed((sums[ends] - sums[starts]) * _powers(pow(MULTIPLIER, -1, 1 << 64), len(flat))[starts])
+    line = np.searchsorted(np.flatnonzero(flat == 10), starts)
+    hashes, whole = np.zeros(len(words), np.uint64), np.ones(len(words), bool)
+    for k, factor in enumerate(_powers(MULTIPLIER, words_each)[1:]):
+        n = max(len(words) - k, 0)
+        same = line[k:] == line[:n]
+        hashes[:n] += np.where(same, words[k:], np.uint64(0)) * factor
+        whole[:n] &= same
+        whole[n:] = False
+    whole |= np.diff(line, prepend=-1) > 0
+    return _mixed(hashes[whole]), line[whole]
 
 
 def token_rarity(texts: DataFrame, words_each: int) -> np.ndarray:
-    """How many lines have a token of each slot, over all texts."""
+    """How many shingles fall in each slot, over all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(RARITY_SLOTS, np.int64)
         for batch in batches:
-            for text in batch.column("text"):
-                tokens = [t for line in (text.as_py() or b"").split(b"\n") for t in line_tokens(line, words_each)]
-                np.add.at(counts, np.array(tokens, np.int64) % RARITY_SLOTS, 1)
+            for _, _, piece in pieces(batch.column("text")):
+                tokens, _ = shingles(piece, words_each)
+                counts += np.bincount((tokens % np.uint64(RARITY_SLOTS)).astype(np.int64), minlength=RARITY_SLOTS)
         used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "lines"])
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
 
-    sums = texts.select("text").mapInArrow(run, "slot long, lines long").groupBy("slot").agg(F.sum("lines").alias("lines"))
-    found = sums.toArrow()  # at most RARITY_SLOTS rows
-    rarity = np.zeros(RARITY_SLOTS, np.int64)
-    rarity[found["slot"].to_numpy()] = found["lines"].to_numpy()
+    found = texts.select("text").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    rarity = np.zeros(RARITY_SLOTS, np.int64)  # as is ``found``, of at most RARITY_SLOTS rows
+    rarity[found["slot"].to_numpy()] = found["n"].to_numpy()
     return rarity
 
 
-def tokenised_lines(texts: DataFrame, words_each: int) -> DataFrame:
-    """``(doc_id, row, line, set_key, tokens)`` for every line with a word, rarest tokens first."""
-    sent = texts.sparkSession.sparkContext.broadcast(token_rarity(texts, words_each).tolist())
+def tokenised_lines(texts: DataFrame, words_each: int, similarity: float) -> DataFrame:
+    """``(doc_id, row, line, set_key, leading, tokens)`` for every line with a word.
+
+    ``leading`` has the tokens, rarest first, of which a similar line must share
+    one; ``tokens`` has all of them, in 32 bits each.
+    """
+    sent = texts.sparkSession.sparkContext.broadcast(token_rarity(texts, words_each))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rarity = sent.value
         for batch in batches:
-            out = []
-            for at, (row, text) in enumerate(zip(batch.column("row").to_pylist(), batch.column("text"))):
-                for number, line in enumerate((text.as_py() or b"").split(b"\n")):
-                    if tokens := line_tokens(line, words_each):
-                        tokens.sort(key=lambda t: (rarity[t % RARITY_SLOTS], t))
-                        packed = np.array(tokens, np.uint32)
-                        key = xxhash.xxh64_intdigest(packed.tobytes()) - (1 << 63)
-                        out.append((at, row, number, key, packed.view(np.int32)))
-                if len(out) > 20_000:
-                    yield _batch(out, batch.column("doc_id"))
-                    out = []
-            yield _batch(out, batch.column("doc_id"))
-
-    names = ["doc_id", "row", "line", "set_key", "tokens"]
-    kinds = [pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int32())]
-
-    def _batch(out: list[tuple], ids: pa.Array) -> pa.RecordBatch:
-        columns = zip(*out) if out else [()] * len(names)
-        at, *others = (pa.array(c, k) for c, k in zip(columns, kinds))
-        return pa.RecordBatch.from_arrays([ids.take(at), *others], names)
+            for ats, numbers, piece in pieces(batch.column("text")):
+                tokens, line = shingles(piece, words_each)
+                order = np.lexsort((tokens, rarity[(tokens % np.uint64(RARITY_SLOTS)).astype(np.int64)], line))
+                tokens, line = tokens[order], line[order]
+                new = (np.diff(tokens, prepend=np.uint64(0)) != 0) | (np.diff(line, prepend=-1) != 0)
+                tokens, line = tokens[new], line[new]
+                starts = np.flatnonzero(np.diff(line, prepend=-1))
+                if not len(starts):
+                    continue
+                sizes = np.diff(starts, append=len(line))
+                first = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
+                leads = np.arange(len(line)) - np.repeat(starts, sizes) < np.repeat(first, sizes)
+                columns = [
+                    batch.column("doc_id").take(pa.array(ats[line[starts]])),
+                    batch.column("row").take(pa.array(ats[line[starts]])),
+                    pa.array(numbers[line[starts]].astype(np.int32)),
+                    pa.array(np.add.reduceat(_mixed(tokens), starts).view(np.int64)),
+                    _lists(first, tokens[leads].view(np.int64)),
+                    _lists(sizes, tokens.astype(np.uint32).view(np.int32)),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "line", "set_key", "leading", "tokens"])
+
+    def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]).astype(np.int32)), pa.array(values))
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.select("doc_id", "row", "text").mapInArrow(run, f"doc_id {kind}, row long, line int, set_key long, tokens array<int>")
+    return texts.select("doc_id", "row", "text").mapInArrow(
+        run, f"doc_id {kind}, row long, line int, set_key long, leading array<long>, tokens array<int>"
+    )
+
+
+def shared_leading_tokens(lines: DataFrame, similarity: float) -> DataFrame:
+    """``(token, set_key, size, at)`` for the leading tokens over which two
+    different lines can match.
+
+    Of two similar lines, the shorter has a shared token so early that as many
+    tokens follow as two lines of its size must share. Without such a line, a
+    token leads to no match, however many lines it is in.
+    """
+    entries = lines.select("set_key", F.size("tokens").alias("size"), F.posexplode("leading").alias("at", "token"))
+    early = F.col("size") - F.col("at") >= _least_common(F.col("size"), F.col("size"), similarity)
+    shared = (
+        entries.groupBy("token")
+        .agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"), F.max(early).alias("early"))
+        .filter("low <> high and early")
+        .select("token")
+    )
+    return entries.join(stored(shared, "shared_tokens"), "token").select("token", "set_key", "size", "at").distinct()
+
+
+def _least_common(size: Column, other: Column, similarity: float) -> Column:
+    """Tokens that sets of these sizes share at this similarity, at least."""
+    return F.lit(similarity / (1 + similarity)) * (size + other) - 1e-9
 
 
-def lines_to_drop(sets: DataFrame, similarity: float) -> DataFrame | None:
-    """``set_key`` of every line of ``sets(set_key, first, tokens)`` that matches
-    one before it that stays."""
-    size = F.size("tokens")
-    leading = size - F.ceil(F.lit(similarity) * size - 1e-9) + 1
-    lists = sets.select(
-        "set_key", "first", size.alias("size"), F.posexplode(F.slice("tokens", F.lit(1), leading.cast("int"))).alias("at", "token")
+def lines_with_earlier_match(sets: DataFrame, lists: DataFrame, tokens: DataFrame, similarity: float) -> DataFrame:
+    """``set_key`` of every line of ``sets(set_key, first)`` that is similar to an earlier one."""
+    later = earlier = stored(lists.join(sets, "set_key"), "line_lists")
+    tokens = stored(
+        tokens.join(later.select("set_key").distinct(), "set_key", "left_semi").groupBy("set_key").agg(F.any_value("tokens").alias("tokens")),
+        "line_tokens",
     )
-    shared = lists.groupBy("token").agg(F.count("*").alias("n")).filter("n > 1").select("token")
-    lists = stored(lists.join(shared, "token"), "line_lists")
-    dropped = None
-    while not lists.isEmpty():
-        heads = lists.groupBy("token").agg(F.min(F.struct("first", "set_key", "size", "at")).alias("head"))
-        led = stored(lists.join(heads, "token"), "line_heads")
-        settled = stored(
-            led.groupBy("set_key").agg(F.min(F.col("head.set_key") == F.col("set_key")).alias("leads")).filter("leads").select("set_key"),
-            "settled_lines",
+    found, at_once = sets.select("set_key").limit(0), 1
+    while not earlier.isEmpty():
+        heads = stored(
+            earlier.groupBy("token", F.pmod("set_key", F.lit(at_once)).alias("part"))
+            .agg(F.min(F.struct("first", "set_key", "size", "at")).alias("head"))
+            .select("token", "head"),
+            "line_heads",
         )
-        # What two sets must share, and what they can still share from here on.
-        needed = F.lit(similarity / (1 + similarity)) * (F.col("size") + F.col("head.size")) - 1e-9
-        possible = 1 + F.least(F.col("size") - F.col("at") - 1, F.col("head.size") - F.col("head.at") - 1) + F.least("at", "head.at")
+        needed = _least_common(F.col("size"), F.col("head.size"), similarity)
         pairs = (
-            led.filter(F.col("head.set_key") != F.col("set_key"))
+            later.join(heads, "token")
+            .filter(F.col("head.first") < F.col("first"))
             .filter(F.least("size", "head.size") >= F.lit(similarity) * F.greatest("size", "head.size") - 1e-9)
-            .filter(possible >= needed)
+            .filter(F.least(F.col("size") - F.col("at"), F.col("head.size") - F.col("head.at")) >= needed)
             .select("set_key", F.col("head.set_key").alias("head_key"))
             .distinct()
-            .join(settled.withColumnRenamed("set_key", "head_key"), "head_key", "left_semi")
         )
         common = F.size(F.array_intersect("tokens", "head_tokens"))
         matched = stored(
-            pairs.join(sets.select("set_key", "tokens"), "set_key")
-            .join(sets.select(F.col("set_key").alias("head_key"), F.col("tokens").alias("head_tokens")), "head_key")
-            .filter(common >= F.lit(similarity) * (F.size("tokens") + F.size("head_tokens") - common) - 1e-9)
+            pairs.join(tokens, "set_key")
+            .join(tokens.toDF("head_key", "head_tokens"), "head_key")
+            .filter(common >= _least_common(F.size("tokens"), F.size("head_tokens"), similarity))
             .select("set_key")
             .distinct(),
             "matched_lines",
         )
-        dropped = matched if dropped is None else dropped.union(matched)
-        rest = lists.join(settled.union(matched), "set_key", "left_anti")
-        shared = rest.groupBy("token").agg(F.count("*").alias("n")).filter("n > 1").select("token")
-        lists = stored(rest.join(shared, "token").select(lists.columns), "line_lists")
-    return dropped
+        found = found.union(matched)
+        # Lines without a match go on to the earlier lines that were not heads yet.
+        later = later.join(matched, "set_key", "left_anti")
+        last = later.groupBy("token").agg(F.max("first").alias("last"))
+        done = heads.select("token", F.col("head.set_key").alias("set_key"))
+        earlier = stored(
+            earlier.join(done, ["token", "set_key"], "left_anti").join(last, "token").filter("first < last").drop("last"),
+            "earlier_lines",
+        )
+        later = stored(later.join(earlier.select("token").distinct(), "token", "left_semi"), "later_lines")
+        at_once *= LINES_GROW
+    return found
 
 
 def remove_repeated_lines(
@@ -146,32 +234,26 @@ def remove_repeated_lines(
     """Every document without lines that match an earlier one.
 
     Lines are ordered by document id, then place. A line goes if its shingles'
-    Jaccard similarity to a line before it that stays is at least
-    ``similarity``; equal lines match. Returns ``doc_id, n_lines, n_removed,
-    text`` with the other lines unchanged, those without words included.
-    Null and empty texts have no lines with words and an empty text, repeated
-    rows count as one document and are all returned, an empty table gives no
-    rows, and other columns are ignored.
+    Jaccard similarity to any line before it is at least ``similarity``; equal
+    lines match. Returns ``doc_id, n_lines, n_removed, text`` with the other
+    lines unchanged, those without words included. Null and empty texts have no
+    lines with words and an empty text, repeated rows count as one document and
+    are all returned, an empty table gives no rows, and other columns are
+    ignored.
     """
     texts = docs.select(
         col(id_col).alias("doc_id"),
         col(text_col).cast("binary").alias("text"),
         F.xxhash64(col(id_col), col(text_col)).alias("row"),
     )
-    lines = stored(tokenised_lines(texts, words_each), "tokenised_lines")
-    sets = stored(
-        lines.groupBy("set_key").agg(
-            F.min(F.struct("doc_id", "row", "line")).alias("first"), F.any_value("tokens").alias("tokens")
-        ),
-        "line_sets",
-    )
-    dropped = lines_to_drop(sets, similarity)
-    stays = sets.select("set_key", "first") if dropped is None else sets.select("set_key", "first").join(dropped, "set_key", "left_anti")
-    gone = (
-        lines.select("row", "line", "set_key")
-        .join(stays.select(F.col("first.row").alias("row"), F.col("first.line").alias("line")), ["row", "line"], "left_anti")
-        .groupBy("row")
-        .agg(F.collect_set("line").alias("gone"))
+    lines = stored(tokenised_lines(texts, words_each, similarity), "tokenised_lines")
+    sets = stored(lines.groupBy("set_key").agg(F.min(F.struct("doc_id", "row", "line")).alias("first")), "line_sets")
+    lists = shared_leading_tokens(lines, similarity)
+    dropped = lines_with_earlier_match(sets, lists, lines.select("set_key", "tokens"), similarity)
+    stays = sets.join(dropped, "set_key", "left_anti").select("first.row", "first.line")
+    gone = stored(
+        lines.select("row", "line").join(stays, ["row", "line"], "left_anti").groupBy("row").agg(F.collect_set("line").alias("gone")),
+        "removed_lines",
     )
     split = F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), "\n")
     kept = F.filter(F.col("lines"), lambda x, k: ~F.coalesce(F.array_contains("gone", k), F.lit(False)))

@@ -9,6 +9,7 @@ import random
 from collections import Counter
 from math import log10
 
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -157,6 +158,49 @@ def test_line_dedup_keeps_first_lines(spark):
     assert {i: r.n_removed for i, r in _by_id(line_dedup.remove_repeated_lines(_table(spark, near * 1)[["doc_id", "text"]].distinct())).items()} == {1: 0, 2: 1, 3: 0}
 
 
+def _line_shingles(line):
+    words = line.encode().split()
+    return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
+
+
+def test_line_dedup_against_all_pairs(spark):
+    """Variants of a few long and short lines, each with some words changed, so
+    that many lines share tokens and only some are similar."""
+    pick, rows = random.Random(9), []
+    for i in range(60):
+        lines = []
+        for _ in range(pick.randrange(6)):
+            words = _words(pick.randrange(20, 24), pick.choice([3, 12, 60, 150])).split()
+            for _ in range(pick.randrange(4)):
+                words[pick.randrange(len(words))] = _words(pick.randrange(1000), 1)
+            lines.append(pick.choice([" ", "\t "]).join(words))
+        rows.append((i, "\n".join(lines)))
+    got = _by_id(line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)))
+    before, removed = [], 0
+    for i, text in rows:
+        kept = []
+        for line in text.split("\n"):
+            tokens = _line_shingles(line)
+            if tokens and any(len(tokens & x) >= 0.8 * len(tokens | x) for x in before):
+                removed += 1
+            else:
+                kept.append(line)
+            before.append(tokens)
+        assert got[i].text == "\n".join(kept)
+    assert 20 < removed == sum(r.n_removed for r in got.values())
+
+
+def test_texts_are_cut_between_lines(monkeypatch):
+    monkeypatch.setattr(line_dedup, "PIECE_BYTES", 20)
+    texts = [b"", None, b"a b c\n\nd e f g h i j k l m n o p q\nx", b"\n", b"one two three\nfour five six\n"]
+    found = [
+        (int(at), int(number), line)
+        for ats, numbers, piece in line_dedup.pieces(pa.array(texts, pa.binary()))
+        for at, number, line in zip(ats, numbers, piece.split(b"\n"), strict=True)
+    ]
+    assert found == [(i, k, line) for i, text in enumerate(texts) for k, line in enumerate((text or b"").split(b"\n"))]
+
+
 def test_contamination(spark):
     items = [("7", PASSAGE[:100]), ("8", "ONE"), ("9", None), ("10", "")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
