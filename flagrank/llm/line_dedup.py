@@ -6,9 +6,9 @@ among their first few, and only such lines are compared. Length and position
 rule out most of these before their whole token sets are.
 
 Every token has a list of the lines it leads. Lists are compared with a few of
-their lines at a time, the earliest first. Lines that match leave, and the next
-round takes eight times as many, so a thousand copies of a line cost a thousand
-comparisons and not a million.
+their lines at a time, the earliest first. Lines that match leave, and each round
+takes more than the one before it, so comparisons grow with the copies of a line
+and not with their square.
 """
 
 from __future__ import annotations
@@ -27,10 +27,11 @@ from flagrank.sources.tables import table_path
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Tokens are counted by hash in this many slots; only their order depends on it.
-RARITY_SLOTS = 1 << 20
+RARITY_SLOTS = 1 << 18
 # Bytes of text whose lines are hashed together; a longer line is taken whole.
 PIECE_BYTES = 1 << 20
-LINES_GROW = 8
+# Lines of each list that the first round compares the others with, and their growth by round.
+FIRST_HEADS, HEADS_GROW = 4, 16
 
 MULTIPLIER = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
@@ -184,7 +185,7 @@ def lines_with_earlier_match(sets: DataFrame, lists: DataFrame, tokens: DataFram
         tokens.join(later.select("set_key").distinct(), "set_key", "left_semi").groupBy("set_key").agg(F.any_value("tokens").alias("tokens")),
         "line_tokens",
     )
-    found, at_once = sets.select("set_key").limit(0), 1
+    found, at_once = sets.select("set_key").limit(0), FIRST_HEADS
     while not earlier.isEmpty():
         heads = stored(
             earlier.groupBy("token", F.pmod("set_key", F.lit(at_once)).alias("part"))
@@ -220,7 +221,7 @@ def lines_with_earlier_match(sets: DataFrame, lists: DataFrame, tokens: DataFram
             "earlier_lines",
         )
         later = stored(later.join(earlier.select("token").distinct(), "token", "left_semi"), "later_lines")
-        at_once *= LINES_GROW
+        at_once *= HEADS_GROW
     return found
 
 
