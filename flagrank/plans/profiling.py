@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagrank.functions.columns import col, count_set
-from flagrank.functions.text import display_name
+from flagrank.functions.text import display_name, normal_key
 from flagrank.operators import profiling as prof
 from flagrank.operators import validation
 from flagrank.operators.vocabulary import (
@@ -306,6 +306,54 @@ def case_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return quarantined.select(col(ROLES.id_col), "reason", F.col("n_bad_flags").cast("int"))
 
 
+def training_table_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The table that models should train on: each case once, class spellings merged.
+
+    Spellings that differ only in white space or letter case are one class, named
+    like the most frequent of them. Below ``out_dir``, a new folder, are the
+    ``training`` table with all indicators, the checked ``cases`` (those set aside
+    under ``outcome=quarantined``, with reasons) and the ``spellings`` with the
+    class each was merged into.
+    """
+    root = out_dir or new_work_dir(spark, "training_table")
+    cases, features = _training(spark, tables_dir)
+    checked = validation.split_quarantine(
+        cases.dropDuplicates([ROLES.id_col]), features, f"{root}/cases", ROLES.target
+    )
+    clean = checked.where(F.col("outcome") == validation.CLEAN).withColumn("spelling", normal_key(col(ROLES.target)))
+    counts = clean.groupBy("spelling").agg(F.count("*").alias("n_cases"))
+    names = counts.groupBy(F.lower("spelling").alias("form")).agg(
+        F.min(F.struct(-F.col("n_cases"), F.col("spelling").alias("class_name")))["class_name"].alias("class_name")
+    )
+    spellings = counts.join(names, F.lower("spelling") == F.col("form")).select("spelling", "class_name", "n_cases")
+    spellings.write.mode("errorifexists").parquet(f"{root}/spellings")
+    merged = spark.read.schema(spellings.schema).parquet(f"{root}/spellings").select("spelling", "class_name")
+    training = clean.join(merged, "spelling").select(
+        col(ROLES.id_col), "class_name", col(ROLES.time_col), count_set(features).cast("int").alias("n_set"), *map(col, features)
+    )
+    training.write.mode("errorifexists").parquet(f"{root}/training")
+    return spark.read.schema(training.schema).parquet(f"{root}/training").select(training.columns[:4])
+
+
+TRAINING_TABLE_BUILD_SQL = """
+WITH cases AS (SELECT DISTINCT ON (case_id) * FROM symptom_cases),
+flags AS (
+  SELECT case_id, v FROM cases
+  UNPIVOT INCLUDE NULLS (v FOR feature IN (COLUMNS(* EXCLUDE (case_id, prognosis, recorded_at))))),
+usable AS (
+  SELECT case_id, count_if(v = 1)::INT AS n_set FROM flags
+  GROUP BY case_id HAVING count_if(v IS NULL OR v NOT IN (0, 1)) = 0),
+kept AS (
+  SELECT case_id, trim(regexp_replace(prognosis, '\\s+', ' ', 'g')) AS spelling, recorded_at, n_set
+  FROM cases JOIN usable USING (case_id)
+  WHERE trim(regexp_replace(prognosis, '\\s+', ' ', 'g')) <> ''),
+names AS (
+  SELECT lower(spelling) AS form, spelling AS class_name FROM kept GROUP BY spelling
+  QUALIFY row_number() OVER (PARTITION BY lower(spelling) ORDER BY count(*) DESC, spelling) = 1)
+SELECT case_id, class_name, recorded_at, n_set FROM kept JOIN names ON lower(spelling) = form
+"""
+
+
 def union_column_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns present in only one of the training and held-out tables."""
     train = spark.read.parquet(table_path(tables_dir, "symptom_cases"))

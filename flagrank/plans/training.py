@@ -18,14 +18,14 @@ from flagrank.functions.columns import col, string_array
 from flagrank.operators import evaluation as ev
 from flagrank.operators import models as md
 from flagrank.operators.labels import index_drift, index_labels, label_dictionary as _label_dictionary
-from flagrank.operators.ranking import decode_labels
+from flagrank.operators.ranking import decode_labels, label_at, with_run_labels
 from flagrank.operators.splitting import TRAIN, hash_bucket, keyed_side, random_side
 from flagrank.operators.validation import clean_rows, scoreable_rows
 from flagrank.operators.vocabulary import CaseRoles, indicator_columns, union_by_name
-from flagrank.session import new_work_dir
+from flagrank.session import new_work_dir, stored as stored_table
 from flagrank.sources.files import write_predictions
 from flagrank.sources.models import load_model, save_model
-from flagrank.sources.tables import read_holdout_cases, read_model_runs, read_training_cases
+from flagrank.sources.tables import read_case_csv, read_holdout_cases, read_model_runs, read_scores, read_training_cases
 
 ROLES = CaseRoles()
 ESTIMATORS = ("random_forest", "decision_tree", "logistic_regression")
@@ -381,6 +381,23 @@ def stratified_keyed_split(spark: SparkSession, tables_dir: str, out_dir: str |
     )
 
 
+def _pooled_forest(cases: DataFrame, holdout: DataFrame, model_dir: str, predictions_dir: str) -> DataFrame:
+    """Fit the forest on the training side of both tables' clean rows; store it
+    and its predictions of the other side, which are returned."""
+    features = indicator_columns(cases, ROLES)
+    pooled = clean_rows(union_by_name(cases, holdout), features, ROLES.target)
+    side = keyed_side(col(ROLES.id_col))
+    model = md.fit_pipeline(pooled.where(side == TRAIN), features, _estimator("random_forest"))
+    save_model(model, model_dir)
+
+    labels = md.model_labels(model)
+    scored = md.skipping_unseen(model).transform(pooled.where(side != TRAIN))
+    named = decode_labels(decode_labels(scored, labels, "label", "true_class"), labels, "prediction", "predicted_class")
+    predictions = named.select(col(ROLES.id_col), "label", "prediction", "true_class", "predicted_class")
+    out = write_predictions(predictions, predictions_dir, PREDICTION_COLUMNS)
+    return cases.sparkSession.read.schema(predictions.schema).parquet(out)
+
+
 def forest_train_evaluate(
     spark: SparkSession,
     tables_dir: str,
@@ -395,15 +412,78 @@ def forest_train_evaluate(
     """
     cases, features = _training(spark, tables_dir)
     holdout = read_holdout_cases(spark, tables_dir, features)
-    pooled = clean_rows(union_by_name(cases, holdout), features, ROLES.target)
-    side = keyed_side(col(ROLES.id_col))
-    model = md.fit_pipeline(pooled.where(side == TRAIN), features, _estimator("random_forest"))
-    save_model(model, model_dir or new_work_dir(spark, "forest_model"))
+    stored = _pooled_forest(
+        cases,
+        holdout,
+        model_dir or new_work_dir(spark, "forest_model"),
+        predictions_dir or new_work_dir(spark, "forest_predictions"),
+    )
+    return ev.metrics_report(stored, group_cols=()).select("metric", "value")
+
+
+def forest_from_csv(spark: SparkSession, training_csv: str, test_csv: str, out_dir: str | None = None) -> DataFrame:
+    """Train and evaluate the forest from headered CSV exports of both case tables.
 
+    The exports are pooled by column name and split by key, as the stored tables
+    are. Returns the true and the predicted class of every test case whose class
+    is in the training side. The fitted model, these predictions and their
+    metrics go to ``model``, ``predictions`` and ``metrics`` below ``out_dir``,
+    a new folder.
+    """
+    root = out_dir or new_work_dir(spark, "forest_from_csv")
+    stored = _pooled_forest(
+        read_case_csv(spark, training_csv), read_case_csv(spark, test_csv), f"{root}/model", f"{root}/predictions"
+    )
+    ev.metrics_report(stored, group_cols=()).write.mode("errorifexists").parquet(f"{root}/metrics")
+    return stored.select(col(ROLES.id_col), "true_class", "predicted_class")
+
+
+def compare_on_holdout(new: DataFrame, scores: DataFrame, runs: DataFrame) -> DataFrame:
+    """Accuracy and weighted F1 of new predictions and of every stored run, over
+    the held-out cases that all of them have scored.
+
+    ``new`` has ``case_id, true_class, predicted_class``. Classes are compared by
+    name, since each run numbers them in its own way.
+    """
+    old = with_run_labels(scores, runs).select(
+        "case_id", F.col("run_id").cast("string").alias("model"), label_at(F.col("labels"), F.col("prediction")).alias("prediction")
+    )
+    n_runs = old.select("model").distinct().count()
+    by_all = old.groupBy("case_id").agg(F.count_distinct("model").alias("n")).where(F.col("n") == n_runs)
+    cases = new if n_runs == 0 else new.join(by_all, "case_id", "left_semi")
+    label = F.col("true_class").alias("label")
+    rows = cases.select(F.lit("new").alias("model"), label, F.col("predicted_class").alias("prediction")).unionByName(
+        cases.join(old, "case_id").select("model", label, "prediction")
+    )
+    wide = ev.metrics_wide(ev.class_stats(ev.pair_counts(rows, ("model",)), ("model",)), ("model",))
+    names = runs.select(F.col("run_id").cast("string").alias("model"), "estimator")
+    return wide.join(names, "model", "left").select(
+        "model",
+        F.coalesce("estimator", F.lit("random_forest")).alias("estimator"),
+        F.col("n").cast("bigint").alias("n_scored"),
+        "accuracy",
+        "weighted_f1",
+    )
+
+
+def retrain_and_publish(spark: SparkSession, tables_dir: str, serving_dir: str | None = None) -> DataFrame:
+    """Retrain the forest and publish it only if no stored run beats it.
+
+    All models are compared on the same held-out cases. The new model is saved at
+    ``serving_dir``, a new folder, if no stored run has a higher weighted F1;
+    otherwise nothing is written there.
+    """
+    model, features = fit_on_training(spark, tables_dir)
     labels = md.model_labels(model)
-    scored = md.skipping_unseen(model).transform(pooled.where(side != TRAIN))
+    scored = md.skipping_unseen(model).transform(_holdout_labelled(spark, tables_dir, features))
     named = decode_labels(decode_labels(scored, labels, "label", "true_class"), labels, "prediction", "predicted_class")
-    predictions = named.select(col(ROLES.id_col), "label", "prediction", "true_class", "predicted_class")
-    out = write_predictions(predictions, predictions_dir or new_work_dir(spark, "forest_predictions"), PREDICTION_COLUMNS)
-    stored = spark.read.schema(predictions.schema).parquet(out)
-    return ev.metrics_report(stored, group_cols=()).select("metric", "value")
+    new = stored_table(named.select(col(ROLES.id_col), "true_class", "predicted_class"), "new_predictions")
+    found = stored_table(compare_on_holdout(new, read_scores(spark, tables_dir), read_model_runs(spark, tables_dir)), "model_comparison")
+    best = found.agg(
+        F.max(F.when(F.col("model") == "new", F.col("weighted_f1"))).alias("new"),
+        F.max(F.when(F.col("model") != "new", F.col("weighted_f1"))).alias("old"),
+    ).first()
+    publish = best.new is not None and (best.old is None or best.new >= best.old)
+    if publish:
+        save_model(model, serving_dir or new_work_dir(spark, "serving_model"))
+    return found.withColumn("published", (F.col("model") == "new") & F.lit(publish))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from flagrank.operators.vocabulary import CaseRoles, indicator_columns
+from flagrank.sources.files import csv_scan
 
 REQUEST_SCHEMA = T.StructType(
     [
@@ -106,6 +107,14 @@ def read_cases(
     return spark.read.schema(case_schema(vocabulary, roles)).parquet(path)
 
 
+def read_case_csv(spark: SparkSession, path: str, roles: CaseRoles = CaseRoles()) -> DataFrame:
+    """Read a headered CSV export of a case table. Its header tells the columns
+    and their order, their roles tell the types, so no row is read to infer them."""
+    header = spark.read.option("header", "true").csv(path).columns
+    types = {f.name: f.dataType for f in case_schema([], roles)}
+    return csv_scan(spark, path, T.StructType([T.StructField(c, types.get(c, T.IntegerType())) for c in header]), multi_line=True)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:
     """Read one named table of a folder with a declared schema."""
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from flagrank.plans import profiling, scores as scores_jobs, serving, storage, training
 from flagrank.session import new_work_dir
 from flagrank.sources.files import csv_scan
+from flagrank.sources.models import NoLoadableModel, load_model
 from flagrank.sources.tables import REQUEST_SCHEMA, SCORE_SCHEMA, read_holdout_cases, read_requests, read_scores, read_training_cases
 from flagrank.streaming.requests import StreamPaths, read_request_stream, start_quarantine_stream
 
@@ -183,3 +184,46 @@ def test_jobs_take_empty_tables(spark, sf0001):
     assert serving.request_evidence_gate(spark, root).count() == 0
     assert profiling.case_quarantine(spark, root).count() == 0
     assert profiling.duplicate_case_rows(spark, root).count() == 0
+
+
+def test_training_table_merges_spellings_and_sets_cases_aside(spark):
+    # Made-up cases: copies, spellings of one class, and unusable rows.
+    rows = [(1, 1, "Flu"), (1, 1, "Flu"), (2, 0, " flu\t"), (3, 1, "flu"), (4, 1, "Bad  cold"), (5, 1, "bad cold"),
+            (6, None, "Flu"), (7, 2, "Flu"), (8, 1, " \n"), (9, 0, None)]
+    tables, out = new_work_dir(spark, "spelling_cases"), new_work_dir(spark, "spelling_out")
+    df = spark.createDataFrame(rows, "case_id long, cough int, prognosis string").withColumn("recorded_at", F.lit(None).cast("timestamp"))
+    df.write.parquet(f"{tables}/symptom_cases.parquet")
+    found = profiling.training_table_build(spark, tables, out)
+    assert {(r.case_id, r.class_name, r.n_set) for r in found.collect()} == {
+        (1, "flu", 1), (2, "flu", 0), (3, "flu", 1), (4, "Bad cold", 1), (5, "Bad cold", 1)
+    }
+    aside = spark.read.parquet(f"{out}/cases/outcome=quarantined").collect()
+    assert {r.case_id: r.reason for r in aside} == {6: "null_flag", 7: "non_binary_flag", 8: "null_class", 9: "null_class"}
+    assert {(r.spelling, r.class_name, r.n_cases) for r in spark.read.parquet(f"{out}/spellings").collect()} == {
+        ("Flu", "flu", 1), ("flu", "flu", 2), ("Bad cold", "Bad cold", 1), ("bad cold", "Bad cold", 1)
+    }
+
+
+def test_models_are_compared_on_cases_that_all_have_scored(spark):
+    # Made-up predictions; the runs number their classes differently.
+    new = spark.createDataFrame([(1, "a", "a"), (2, "b", "a"), (3, "b", "b")], "case_id long, true_class string, predicted_class string")
+    scores = spark.createDataFrame([(1, 1, 0.0), (1, 2, 1.0), (1, 3, 1.0), (2, 1, 1.0), (2, 2, 1.0)], "run_id long, case_id long, prediction double")
+    runs = spark.createDataFrame([(1, "decision_tree", ["a", "b"]), (2, "random_forest", ["b", "a"])], "run_id long, estimator string, labels array<string>")
+    found = {r.model: r for r in training.compare_on_holdout(new, scores, runs).collect()}
+    assert {m: (r.estimator, r.n_scored, r.accuracy) for m, r in found.items()} == {
+        "new": ("random_forest", 2, 0.5), "1": ("decision_tree", 2, 1.0), "2": ("random_forest", 2, 0.5)
+    }
+    assert found["new"].weighted_f1 == pytest.approx(1 / 3) and found["1"].weighted_f1 == 1.0
+
+
+def test_retraining_publishes_unless_a_run_is_better(spark, sf0001):
+    path = new_work_dir(spark, "published")
+    rows = {r.model: r for r in training.retrain_and_publish(spark, sf0001, path).collect()}
+    best = max(r.weighted_f1 for m, r in rows.items() if m != "new")
+    assert len({r.n_scored for r in rows.values()}) == 1 and not any(r.published for m, r in rows.items() if m != "new")
+    assert rows["new"].published == (rows["new"].weighted_f1 >= best)
+    if rows["new"].published:
+        assert load_model([path]).path == path
+    else:
+        with pytest.raises(NoLoadableModel):
+            load_model([path])

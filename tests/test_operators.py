@@ -190,7 +190,8 @@ def test_csv_round_trip_keeps_odd_headers_and_spaces(spark):
     # Made-up rows: an irregular header and labels with stray spaces.
     df = spark.createDataFrame(
         [(1, 1, " lead", None), (2, 0, "trail ", None), (3, None, "two  spaces", None), (4, 1, None, None),
-         (5, 0, "", None), (6, 1, 'line\nbreak, "quoted"', None)],
+         (5, 0, "", None), (6, 1, 'line\nbreak, "quoted"', None), (7, 1, "\\N", None), (8, 1, "\\\\N", None),
+         (9, 1, "\\", None), (10, 1, 'a,b\\', None), (11, 1, '\\"x\\",', None), (12, 0, "\\n", None)],
         "case_id bigint, `a (b)` int, prognosis string, recorded_at timestamp",
     ).withColumn("recorded_at", F.when(F.col("case_id") == 1, F.to_timestamp(F.lit("2025-03-04 05:06:07.123456"))))
     path = new_work_dir(spark, "csv_test")
