@@ -19,32 +19,46 @@ from flagrank.llm.toxicity import TOXIC_SCORE, fit_toxicity
 from flagrank.session import new_work_dir
 from flagrank.sources.tables import table_path
 
+KEY = "__key"
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is not in ``ids(drop_id)``; null ids match too."""
-    return docs.join(ids, docs["doc_id"].eqNullSafe(F.col("drop_id")), "left_anti")
+
+def with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of id and text. Ids may be missing or shared by
+    different texts, so they do not tell documents apart. Keys sort by id, missing
+    ids last."""
+    digest = F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256)
+    return docs.withColumn(
+        KEY, F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), digest.alias("digest"))
+    )
+
+
+def without(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``keyed`` whose key is not in ``keys(drop_key)``."""
+    return keyed.join(keys, keyed[KEY] == F.col("drop_key"), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    scores = fit_toxicity(docs, labels).score(docs)
-    return without(docs, scores.filter(F.col("score") >= TOXIC_SCORE).select(F.col("doc_id").alias("drop_id")))
+    keyed = with_key(docs)
+    toxic = fit_toxicity(docs, labels).score(keyed, id_col=KEY).filter(F.col("score") >= TOXIC_SCORE)
+    return without(keyed, toxic.select(F.col("doc_id").alias("drop_key"))).drop(KEY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each SimHash component. Of repeated
-    rows with that id, one stays."""
-    classes = near_duplicates(docs)
-    later = classes.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("drop_id"))
-    return without(docs, later).dropDuplicates(["doc_id"])
+    """The document with the smallest key of each SimHash component. Of repeated
+    rows with that key, one stays."""
+    keyed = with_key(docs)
+    later = near_duplicates(keyed, id_col=KEY).filter("doc_id <> component_id")
+    return without(keyed, later.select(F.col("doc_id").alias("drop_key"))).dropDuplicates([KEY]).drop(KEY)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without any text of the benchmark."""
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    hit = contamination(docs, benchmark).filter("n_hit > 0")
-    return without(docs, hit.select(F.col("doc_id").alias("drop_id")))
+    keyed = with_key(docs)
+    hit = contamination(keyed, benchmark, id_col=KEY).filter("n_hit > 0")
+    return without(keyed, hit.select(F.col("doc_id").alias("drop_key"))).drop(KEY)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -277,3 +277,23 @@ def test_pipeline_stages_keep_the_columns(spark, odd):
     path = new_work_dir(spark, "kept")
     corpus_pipeline.drop_contaminated(spark, docs, odd).write.parquet(path)
     assert spark.read.parquet(path).columns == docs.columns
+
+
+def test_pipeline_removes_documents_not_ids(spark):
+    """Missing ids and ids shared by different texts lose only what is rejected."""
+    root = new_work_dir(spark, "shared_ids")
+    spark.createDataFrame([("1", PASSAGE)], "item_id string, text string").write.parquet(f"{root}/benchmark.parquet")
+    toxic = lambda i: _words(i, 60) + (" you grumbol and your snarfid friend" if i % 4 == 0 else " good day")
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int").write.parquet(
+        f"{root}/labels.parquet"
+    )
+    clean = [(i, _words(900 + k, 80)) for k, i in enumerate([None, None, None, 7000, 7000])]
+    docs = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    kept = lambda stage, rows: Counter(map(tuple, stage(spark, docs(rows), root).collect()))
+    hit = [(None, PASSAGE), (7000, PASSAGE)]
+    assert kept(corpus_pipeline.drop_contaminated, clean + hit) == Counter(clean)
+    copies = [clean[0], (7000, clean[1][1]), (8000, clean[3][1])]
+    assert kept(corpus_pipeline.drop_near_duplicates, clean + copies) == Counter([clean[0], *clean[2:], copies[1]])
+    labelled = [(i, toxic(i)) for i in range(300)]
+    left = kept(corpus_pipeline.drop_toxic, labelled + clean + [(None, toxic(400)), (7000, toxic(404))])
+    assert left == Counter([x for x in labelled if x[0] % 4] + clean)
