@@ -49,31 +49,46 @@ MARKUP = re.compile(
 )
 MARKS = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Readers' remarks are prose as well, so their points do not tell them from the article.
+REMARKS = frozenset("comment comments disqus replies respond shoutbox".split())
+# Headings and paragraphs are named after what they say, not after their place.
+NAMED_BY_TEXT = frozenset("p pre blockquote h1 h2 h3 h4 h5 h6".split())
+HINTED, MARKED = 1, 2
+# A marked part with fewer points is not article text.
+ARTICLE_POINTS = 2
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "skipped", "score", "chars", "linked", "scored")
+    __slots__ = ("tag", "parent", "parts", "skipped", "score", "chars", "linked", "scored", "mark")
 
     def __init__(self, tag: str, parent: Element | None, skipped: bool) -> None:
         self.tag, self.parent, self.skipped = tag, parent, skipped
         self.parts: list[str | Element] = []
-        self.score, self.chars, self.linked, self.scored = 0.0, 0, 0, False
+        self.score, self.chars, self.linked, self.scored, self.mark = 0.0, 0, 0, False, 0
 
 
-def _marked_around(attributes: str) -> bool:
-    for name, value in MARKS.findall(attributes):
-        name = name.lower()
-        if name == "hidden" or name == "aria-hidden" and "true" in value.lower():
-            return True
-        if any(part.lower() in AROUND for part in NAME_PART.findall(value)):
-            return True
-    return False
+def _hidden(marks: list[tuple[str, str]]) -> bool:
+    return any(name.lower() == "hidden" or name.lower() == "aria-hidden" and "true" in value.lower() for name, value in marks)
+
+
+def _mark(marks: list[tuple[str, str]]) -> int:
+    """``MARKED`` if a name says that the element lies around the article,
+    ``HINTED`` if such a word is only part of a name, as in ``has-sidebar``."""
+    mark = 0
+    for _, value in marks:
+        for name in value.strip("\"'").split():
+            parts = {x.lower() for x in NAME_PART.findall(name)}
+            if parts & REMARKS or parts and parts <= AROUND:
+                return MARKED
+            if parts & AROUND:
+                mark = HINTED
+    return mark
 
 
 def parse(html: str) -> Element:
     """The element tree, forgiving missing and stray end tags."""
     root = node = Element("body", None, False)
-    at, end = 0, len(html)
+    at, end, marked = 0, len(html), False
     while at < end:
         found = MARKUP.search(html, at)
         if text := html[at : found.start() if found else end]:
@@ -101,13 +116,19 @@ def parse(html: str) -> Element:
                 up = up.parent
             if up.parent and up.tag in ended:
                 node = up.parent
-        child = Element(tag, node, tag in SKIPPED or bool(attributes) and _marked_around(attributes))
+        marks = MARKS.findall(attributes) if attributes else []
+        child = Element(tag, node, tag in SKIPPED or _hidden(marks))
+        if marks and tag not in NAMED_BY_TEXT and tag not in ("article", "main"):
+            child.mark = _mark(marks)
+            marked = marked or child.mark > 0
         node.parts.append(child)
         if tag in RAW:
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
             at = close.end() if close else end
         elif tag not in VOID and not attributes.endswith("/"):
             node = child
+    if marked:
+        _skip_marked(root)
     return root
 
 
@@ -120,6 +141,29 @@ def _walk(root: Element) -> Iterator[Element]:
         stack.extend(x for x in reversed(node.parts) if isinstance(x, Element) and not x.skipped)
 
 
+def _skip_marked(root: Element) -> None:
+    """Skip marked elements, unless they have the points of an article and hold
+    one, or are only hinted at. Points are paragraphs, commas and length, less
+    the share of links."""
+    sums: dict[int, tuple[float, int, int, bool]] = {}
+    for node in reversed(list(_walk(root))):
+        own = "".join(x for x in node.parts if isinstance(x, str))
+        points, chars, linked, article = sums.pop(id(node), (0.0, 0, 0, False))
+        chars += len(own.strip())
+        points += own.count(",") + own.count("،") + own.count("、") + len(own.strip()) / 100
+        points += node.tag in PARAGRAPHS and chars > 0
+        if node.tag == "a":
+            linked = chars
+        if node.mark and (
+            points * (1 - linked / max(chars, 1)) < ARTICLE_POINTS or node.mark == MARKED and not article
+        ):
+            node.skipped = True
+        elif node.parent:
+            up = sums.get(id(node.parent), (0.0, 0, 0, False))
+            article = article or node.tag in ("article", "main")
+            sums[id(node.parent)] = (up[0] + points, up[1] + chars, up[2] + linked, up[3] or article)
+
+
 def _score(root: Element) -> list[Element]:
     order = list(_walk(root))
     commas: dict[int, int] = {}

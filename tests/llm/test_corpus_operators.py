@@ -246,6 +246,21 @@ def test_main_text_leaves_the_frame_out():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "<", "a < b")] == ["", "", "", "<", "a < b"]
 
 
+def test_main_text_keeps_article_parts_with_telling_names():
+    """Names of sections and wrappers hold words such as search or sidebar."""
+    page = (
+        "<div class='has-sidebar'><article><h2 id='related-work'>Related work</h2><p>Others did this, too.</p>"
+        "<section id='search-methods'><h3>Search</h3><p>We searched three tables, one by one, and kept all.</p></section>"
+        "<div class='related-posts'><a href=1>One, two</a> <a href=2>Three</a></div></article>"
+        "<div class='sidebar'><p>Buy this, that, and more, now.</p></div></div>"
+        "<div id='comments' class='comments-area'><p>Reader, says, a, lot, of, things, here.</p></div>"
+    )
+    text = "Related work Others did this, too. Search We searched three tables, one by one, and kept all."
+    assert html_text.main_text(page) == text
+    assert html_text.main_text(page.replace("article>", "div>")) == text
+    assert html_text.main_text(f"<div class='widget'>{page}</div>") == text
+
+
 def test_toxicity_on_held_out_texts(spark):
     text = lambda i: _words(i, 60) + (" you grumbol and your snarfid friend" if i % 4 == 0 else " good day")
     rows = [(i, text(i)) for i in range(400)] + [(400, None), (401, "")]
