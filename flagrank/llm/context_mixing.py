@@ -1,9 +1,8 @@
-"""A bitwise context-mixing model of word spellings.
+"""A bitwise context-mixing model of how new words are spelled.
 
 Words are predicted bit by bit. Several predictors look at different hashed
-contexts (the last two bytes, the last three or four in texts of the same kind,
-the word so far, and the word so far in texts of the same kind) and keep how
-often a 1 followed. Those of three and four bytes count each distinct word once,
+contexts (the last two bytes, and the last three or four in texts of the same
+kind) and keep how often a 1 followed. They count each distinct word once,
 whatever its frequency, which is what spells new words best. A mixer combines
 them in the logistic domain, with weights gated by how often the two longest
 contexts were seen and learned online; a last table adapts the mixed probability
@@ -16,11 +15,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-# Slots of each predictor's table: two bytes of context, three and four bytes in
-# texts of one kind, the word so far, and the word so far in texts of one kind.
-TABLE_BITS = (18, 20, 20, 23, 22)
+# Slots of each predictor's table: two bytes of context, and three and four bytes
+# in texts of one kind. There are only so many, however many words there are.
+TABLE_BITS = (18, 22, 23)
 PREDICTORS = len(TABLE_BITS)
-COUNTS_WORDS_ONCE = (1, 2)
 LEVELS = 8
 OFFSETS = np.cumsum([0, *(1 << b for b in TABLE_BITS)])
 SLOTS = int(OFFSETS[-1])
@@ -47,7 +45,6 @@ def bits(words: Sequence[bytes], kinds: np.ndarray) -> Iterator[tuple[np.ndarray
     lengths = lengths[order]
     last = np.zeros((4, len(words)), np.uint64)
     kind = (kinds[order].astype(np.uint64) + np.uint64(1)) * MIX
-    so_far = np.zeros(len(words), np.uint64)
     for at in range(int(lengths[0]) if len(words) else 0):
         n = int(np.searchsorted(-lengths, -at, "left"))
         byte = flat[starts[:n] + at].astype(np.uint64)
@@ -55,8 +52,8 @@ def bits(words: Sequence[bytes], kinds: np.ndarray) -> Iterator[tuple[np.ndarray
         pair = one | two << np.uint64(8)
         triple = pair | three << np.uint64(16)
         quad = triple | four << np.uint64(24)
-        whole, own = so_far[:n], kind[:n]
-        contexts = [x * MIX >> np.uint64(24) for x in (pair, triple ^ own, quad ^ own, whole, whole ^ own)]
+        own = kind[:n]
+        contexts = [x * MIX >> np.uint64(24) for x in (pair, triple ^ own, quad ^ own)]
         node = np.ones(n, np.uint64)
         for k in range(7, -1, -1):
             spread = NODE[node]
@@ -68,19 +65,15 @@ def bits(words: Sequence[bytes], kinds: np.ndarray) -> Iterator[tuple[np.ndarray
             node = node << np.uint64(1) | bit
         last[1:, :n] = last[:3, :n].copy()
         last[0, :n] = byte
-        so_far[:n] = (whole + byte + np.uint64(1)) * np.uint64(0x9FB21C651E98DF25)
-        so_far[:n] ^= so_far[:n] >> np.uint64(29)
 
 
-def count_bits(words: Sequence[bytes], kinds: np.ndarray, counts: np.ndarray, seen: np.ndarray) -> None:
+def count_bits(words: Sequence[bytes], kinds: np.ndarray, seen: np.ndarray) -> None:
     """Add to ``seen`` (2 by ``SLOTS``) how often 0 and 1 followed each context.
-    Every word and kind must come once, with its count."""
+    Every word and kind must come once."""
     for at in range(0, len(words), CHUNK):
-        weight = counts[at : at + CHUNK]
-        for who, slots, bit in bits(words[at : at + CHUNK], kinds[at : at + CHUNK]):
+        for _, slots, bit in bits(words[at : at + CHUNK], kinds[at : at + CHUNK]):
             for j in range(PREDICTORS):
-                times = np.float32(1) if j in COUNTS_WORDS_ONCE else weight[who]
-                np.add.at(seen.ravel(), slots[j] + bit * SLOTS, times)
+                np.add.at(seen.ravel(), slots[j] + bit * SLOTS, np.float32(1))
 
 
 class ContextMixer:
@@ -89,12 +82,12 @@ class ContextMixer:
     def __init__(self, seen: np.ndarray) -> None:
         zeros, ones = seen
         self.table = np.empty(SLOTS, np.float32)
-        self.level = np.empty(SLOTS - OFFSETS[3], np.uint8)
+        self.level = np.empty(SLOTS - OFFSETS[1], np.uint8)
         for at in range(0, SLOTS, PART):
             part = slice(at, at + PART)
             self.table[part] = np.log(ones[part] + 0.02) - np.log(zeros[part] + 0.02)
         for at in range(0, len(self.level), PART):
-            part = slice(OFFSETS[3] + at, OFFSETS[3] + at + PART)
+            part = slice(OFFSETS[1] + at, OFFSETS[1] + at + PART)
             level = np.log2(zeros[part] + ones[part] + 1) / 1.5
             self.level[at : at + PART] = np.minimum(np.ceil(level), LEVELS - 1)
         self.weights = np.full((GATES, PREDICTORS), 0.2, np.float32)
@@ -102,8 +95,8 @@ class ContextMixer:
 
     def _mixed(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         inputs = self.table[slots]
-        whole, in_kind = self.level[slots[3:] - OFFSETS[3]].astype(np.int64)
-        gate = whole * LEVELS + in_kind
+        three, four = self.level[slots[1:] - OFFSETS[1]].astype(np.int64)
+        gate = three * LEVELS + four
         return inputs, gate, np.einsum("jn,nj->n", inputs, self.weights[gate])
 
     def _refined(self, mixed: np.ndarray, gate: np.ndarray) -> np.ndarray:

@@ -1,9 +1,12 @@
-"""Scores whole texts with a context-mixing language model of the corpus.
+"""Scores whole texts with a language model of the corpus.
 
-Every training document counts: words are summed by kind of text, and the
-predictors' tables are filled from those sums. Each distinct word is scored
-once. Frequent words, of which there can only be so many, are looked up where a
-text is read; only the rest travel to their counts.
+A word is predicted from the word before it. What was counted after that word is
+mixed with how often the word occurs in texts of the same kind, that with how
+often it occurs at all, and that with a context-mixing model of spellings, so new
+words have a probability too. All counts are exact and grow with the corpus.
+Each distinct pair of words is scored once. Frequent pairs, of which there can
+only be so many, are looked up where a text is read; only the rest travel to
+their counts.
 """
 
 from __future__ import annotations
@@ -33,8 +36,10 @@ KINDS = tuple(
     )
 )
 END = b"\n"
-# A word with at least this share of all words is frequent; so at most that many are.
+# A pair with at least this share of all pairs is frequent; so at most that many are.
 FREQUENT = 200_000
+# Taken from every count and given to what the shorter context predicts.
+DISCOUNT = 0.75
 MAX_FREQUENT_BYTES = 64
 # Bounds of the sample that sets the mixing weights: texts, and distinct words.
 FIT_TEXTS = 5_000
@@ -44,17 +49,17 @@ SLOTS_AT_ONCE = 1 << 20
 
 
 def _counted(text: bytes | None) -> tuple[int, int, Counter]:
-    """Kind of a text, its number of tokens, and how often it has each."""
+    """Kind of a text, its number of tokens, and how often it has each pair of
+    neighbours. Its start counts as the end of another text."""
     tokens = (text or b"").lower().split()
     counts = Counter(tokens)
     kind = max(range(len(KINDS)), key=lambda k: sum(counts[w] for w in KINDS[k]))
-    counts[END] += 1
-    return kind, len(tokens) + 1, counts
+    return kind, len(tokens) + 1, Counter(zip([END, *tokens], [*tokens, END]))
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``(word, kind, learned, fitted)`` over all ``texts(text, role)``: how often
-    tokens occur in texts whose role is 1 (learning) and 2 (setting weights)."""
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """``(before, word, kind, learned, fitted)`` over all ``texts(text, role)``: how
+    often pairs occur in texts whose role is 1 (learning) and 2 (setting weights)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,16 +68,15 @@ def word_counts(texts: DataFrame) -> DataFrame:
                 kind, _, counts = _counted(text.as_py())
                 totals[role][kind].update(counts)
             for kind in range(len(KINDS)):
-                words = list(set().union(*(t[kind] for t in totals)))
-                sums = [pa.array([totals[role][kind][w] for w in words], pa.int64()) for role in (1, 2)]
-                kinds = pa.array(np.full(len(words), kind, np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(words, pa.binary()), kinds, *sums], ["word", "kind", "learned", "fitted"]
-                )
+                pairs = list(set().union(*(t[kind] for t in totals)))
+                sides = [pa.array([x[side] for x in pairs], pa.binary()) for side in (0, 1)]
+                sums = [pa.array([totals[role][kind][x] for x in pairs], pa.int64()) for role in (1, 2)]
+                kinds = pa.array(np.full(len(pairs), kind, np.int32))
+                yield pa.RecordBatch.from_arrays([*sides, kinds, *sums], ["before", "word", "kind", "learned", "fitted"])
 
     return (
-        texts.mapInArrow(run, "word binary, kind int, learned long, fitted long")
-        .groupBy("word", "kind")
+        texts.mapInArrow(run, "before binary, word binary, kind int, learned long, fitted long")
+        .groupBy("before", "word", "kind")
         .agg(F.sum("learned").alias("learned"), F.sum("fitted").alias("fitted"))
     )
 
@@ -83,13 +87,13 @@ def _spelled(words: list[bytes]) -> list[bytes]:
 
 
 def fit_mixer(words: DataFrame) -> ContextMixer:
-    """Fill the tables from every learned word, then set the mixing weights."""
+    """Fill the tables from every learned word, then set the mixing weights on
+    words that are new to them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, SLOTS), np.float32)
         for batch in batches:
-            kinds, counts = (batch.column(c).to_numpy() for c in ("kind", "learned"))
-            count_bits(_spelled(batch.column("word").to_pylist()), kinds, counts.astype(np.float32), seen)
+            count_bits(_spelled(batch.column("word").to_pylist()), batch.column("kind").to_numpy(), seen)
         used = np.flatnonzero(seen.any(axis=0))
         for part in np.array_split(used, len(used) // 500_000 + 1):
             columns = [pa.array(part.astype(np.int32)), pa.array(seen[0, part]), pa.array(seen[1, part])]
@@ -107,7 +111,7 @@ def fit_mixer(words: DataFrame) -> ContextMixer:
         slot = part["slot"].to_numpy()
         seen[0, slot], seen[1, slot] = part["zeros"].to_numpy(), part["ones"].to_numpy()
     mixer = ContextMixer(seen)
-    sample = words.filter("fitted > 0").orderBy(F.xxhash64("word", "kind"), "word").limit(FIT_WORDS).toArrow()
+    sample = words.filter("fitted > 0 and learned = 0").orderBy(F.xxhash64("word", "kind"), "word").limit(FIT_WORDS).toArrow()
     if sample.num_rows:
         mixer.fit(
             _spelled(sample["word"].to_pylist()), sample["kind"].to_numpy(), sample["fitted"].to_numpy().astype(float)
@@ -115,16 +119,64 @@ def fit_mixer(words: DataFrame) -> ContextMixer:
     return mixer
 
 
-def with_scores(words: DataFrame, mixer: ContextMixer) -> DataFrame:
-    """``words`` with the model's log10 probability of each."""
+def with_spelling(words: DataFrame, mixer: ContextMixer) -> DataFrame:
+    """``words`` with the log10 probability of each one's spelling."""
     sent = words.sparkSession.sparkContext.broadcast(mixer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = sent.value.log10(_spelled(batch.column("word").to_pylist()), batch.column("kind").to_numpy())
-            yield batch.append_column("score", pa.array(scores))
+            yield batch.append_column("spelling", pa.array(scores))
 
-    return words.mapInArrow(run, "word binary, kind int, count long, score double")
+    return words.mapInArrow(run, "word binary, kind int, in_kind long, count long, spelling double")
+
+
+def mixed(count: Column, total: Column, distinct: Column, shorter: Column) -> Column:
+    """Log10 probability of what followed a context ``count`` of ``total`` times,
+    beside ``distinct`` different words in all, given that of a shorter context.
+    An unseen context leaves the shorter one's."""
+    given = F.lit(DISCOUNT) * distinct
+    return (
+        F.when((total > 0) & (count > 0), F.log10((count - DISCOUNT + given * F.pow(F.lit(10.0), shorter)) / total))
+        .when(total > 0, F.log10(given / total) + shorter)
+        .otherwise(shorter)
+    )
+
+
+def pair_scores(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """``(before, word, kind, times, count, score)``: how often each pair and its word
+    were learned, and the log10 probability of the word after the one before."""
+    seen = F.col("learned") + F.col("fitted")
+    totals = words.groupBy("word").agg(F.sum(seen).alias("count"))
+    counted = stored(
+        words.select("word", "kind", seen.alias("in_kind")).join(totals, "word").select("word", "kind", "in_kind", "count"),
+        "word_totals",
+    )
+    of_kind = counted.groupBy("kind").agg(
+        F.sum("in_kind").alias("kind_total"), F.count(F.when(F.col("in_kind") > 0, 1)).alias("kind_distinct")
+    )
+    n, known = totals.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.when(F.col("count") > 0, 1))).first()
+    anywhere = mixed(F.col("count"), F.lit(n), F.lit(known), F.col("spelling"))
+    alone = mixed(F.col("in_kind"), F.col("kind_total"), F.col("kind_distinct"), F.col("anywhere"))
+    scored = stored(
+        with_spelling(counted, fit_mixer(words))
+        .withColumn("anywhere", anywhere)
+        .join(F.broadcast(of_kind), "kind")
+        .select("word", "kind", "count", alone.alias("alone")),
+        "word_scores",
+    )
+    contexts = (
+        pairs.filter(seen > 0).groupBy("before", "kind").agg(F.sum(seen).alias("total"), F.count("*").alias("distinct"))
+    )
+    return (
+        pairs.select("before", "word", "kind", seen.alias("times"))
+        .join(scored, ["word", "kind"])
+        .join(contexts, ["before", "kind"], "left")
+        .select(
+            "before", "word", "kind", "times", "count",
+            mixed(F.col("times"), F.col("total"), F.col("distinct"), F.col("alone")).alias("score"),
+        )
+    )
 
 
 def score_texts(
@@ -149,55 +201,58 @@ def score_texts(
         F.when(~learns, 0).when(fits, 2).otherwise(1).alias("role"),
         F.monotonically_increasing_id().alias("row"),
     )
-    words = stored(word_counts(texts.select("text", "role")), "word_counts")
+    pairs = stored(pair_counts(texts.select("text", "role")), "pair_counts")
+    words = stored(
+        pairs.groupBy("word", "kind").agg(F.sum("learned").alias("learned"), F.sum("fitted").alias("fitted")), "word_counts"
+    )
+    scored = stored(pair_scores(pairs, words), "pair_scores")
     totals = words.groupBy("word").agg(F.sum(F.col("learned") + F.col("fitted")).alias("count"))
-    totals = stored(totals, "word_totals")
     n, known = totals.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.when(F.col("count") > 0, 1))).first()
-    counted = words.select("word", "kind").join(totals, "word").select("word", "kind", "count")
-    scored = stored(with_scores(counted, fit_mixer(words)), "word_scores")
-    frequent = scored.filter((F.col("count") * FREQUENT >= n) & (F.octet_length("word") <= MAX_FREQUENT_BYTES))
-    near = {(r.word, r.kind): (r["count"], r.score) for r in frequent.toLocalIterator()}
+    frequent = scored.filter(
+        (F.col("times") * FREQUENT >= n) & (F.octet_length("word") + F.octet_length("before") <= MAX_FREQUENT_BYTES)
+    )
+    near = {(bytes(r.before), bytes(r.word), r.kind): (r["count"], r.score) for r in frequent.toLocalIterator()}
     floor = log10(n + 0.5 * (known + 1))
-    sent = docs.sparkSession.sparkContext.broadcast({(bytes(w), k): x for (w, k), x in near.items()})
+    sent = docs.sparkSession.sparkContext.broadcast(near)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for a text, with its frequent words summed up, and one for each other word."""
+        """One row for a text, with its frequent pairs summed up, and one for each other pair."""
         near = sent.value
         for batch in batches:
             out = []
             for at, (row, text) in enumerate(zip(batch.column("row").to_pylist(), batch.column("text"))):
                 kind, tokens, counts = _counted(text.as_py())
                 found = base = score = 0
-                for word, times in counts.items():
-                    if hit := near.get((word, kind)):
+                for (before, word), times in counts.items():
+                    if hit := near.get((before, word, kind)):
                         found += times * (hit[0] > 0)
                         base += times * log10(hit[0] + 0.5)
                         score += times * hit[1]
                     else:
-                        out.append((at, row, word, kind, times, None, None, None))
-                out.append((at, row, None, None, tokens, found, float(base), float(score)))
+                        out.append((at, row, before, word, kind, times, None, None, None))
+                out.append((at, row, None, None, None, tokens, found, float(base), float(score)))
                 if len(out) > 100_000:
                     yield _batch(out, batch.column("doc_id"))
                     out = []
             yield _batch(out, batch.column("doc_id"))
 
-    names = ["doc_id", "row", "word", "kind", "times", "found", "base", "score"]
-    kinds = [pa.int32(), pa.int64(), pa.binary(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+    names = ["doc_id", "row", "before", "word", "kind", "times", "found", "base", "score"]
+    kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
 
     def _batch(out: list[tuple], ids: pa.Array) -> pa.RecordBatch:
         columns = zip(*out) if out else [()] * len(names)
         at, *others = (pa.array(c, k) for c, k in zip(columns, kinds))
         return pa.RecordBatch.from_arrays([ids.take(at), *others], names)
 
-    schema = "row long, word binary, kind int, times long, found long, base double, score double"
+    schema = "row long, before binary, word binary, kind int, times long, found long, base double, score double"
     id_kind = texts.schema["doc_id"].dataType.simpleString()
     parts = stored(
         texts.select("doc_id", "row", "text").mapInArrow(run, f"doc_id {id_kind}, {schema}"), "text_scores"
     )
     rare = (
         parts.filter("word is not null")
-        .select("row", "word", "kind", "times")
-        .join(scored, ["word", "kind"])
+        .select("row", "before", "word", "kind", "times")
+        .join(scored.drop("times"), ["before", "word", "kind"])
         .groupBy("row")
         .agg(
             F.sum(F.when(F.col("count") > 0, F.col("times"))).alias("rare_found"),

@@ -133,6 +133,29 @@ def test_language_model_base_and_gain(spark):
         assert got[i].score < 0
 
 
+def test_language_model_heeds_the_order_of_words(spark):
+    rows = [(i, _words(i % 40, 120)) for i in range(200)]
+    moved = [(1000 + i, " ".join(sorted(t.split()))) for i, t in rows[:40]]
+    got = _by_id(language_model.score_texts(_table(spark, rows + moved), learns=F.col("doc_id") < 1000))
+    for i in range(40):
+        assert got[i].base_score == pytest.approx(got[1000 + i].base_score)
+        assert got[i].score > got[1000 + i].score + 10
+
+
+def test_language_model_probabilities_stay_within_one(spark):
+    """After any word, all known words together leave something for new ones."""
+    texts = spark.createDataFrame([(_words(i, 50).encode(), 1 + (i % 9 == 0)) for i in range(60)], "text binary, role int")
+    pairs = language_model.pair_counts(texts).cache()
+    words = pairs.groupBy("word", "kind").agg(F.sum("learned").alias("learned"), F.sum("fitted").alias("fitted"))
+    every = words.select("word", "kind").crossJoin(pairs.select("before").distinct().limit(5))
+    asked = every.join(pairs, ["before", "word", "kind"], "left").fillna(0).unionByName(
+        pairs.join(every.select("before").distinct(), "before", "left_anti")
+    )
+    sums = language_model.pair_scores(asked, words).join(every.select("before").distinct(), "before")
+    for row in sums.groupBy("before").agg(F.sum(F.pow(F.lit(10.0), "score")).alias("p")).collect():
+        assert 0.5 < row.p <= 1 + 1e-6
+
+
 def test_simhash_components(spark):
     rows = [*enumerate(TEXTS), (20, PASSAGE.upper()), (21, "")]
     got = _by_id(simhash.near_duplicates(_table(spark, rows)))
