@@ -48,26 +48,24 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def repeated_words(words: Column, width: int = 3) -> Column:
     """Words that lie in a window of ``width`` words occurring more than once.
 
-    Every window becomes one long: its hash in the high bits, its position in
-    the low bits, of which there are as many as the text needs. After one sort
-    equal windows are neighbours, and the union of their spans is summed.
+    Every window becomes its hash and its position. After one sort equal windows
+    are neighbours, and the union of their spans is summed.
     """
 
-    def covered(w: Column, span: Column) -> Column:
-        equal = lambda x, y: x.bitwiseXOR(y).bitwiseAND(-span) == 0
+    def covered(w: Column) -> Column:
         windows = F.transform(
             F.slice(w, 1, F.greatest(F.size(w) - (width - 1), F.lit(0))),
-            lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, width)]).bitwiseAND(-span).bitwiseOR(
-                i.cast("long")
+            lambda x, i: F.struct(
+                F.xxhash64(x, *[F.get(w, i + k) for k in range(1, width)]).alias("hash"), i.cast("long").alias("at")
             ),
         )
         starts = lambda s: F.sort_array(
             F.transform(
                 F.filter(
                     s,
-                    lambda x, i: equal(x, F.get(s, i - 1)) | equal(x, F.get(s, i + 1)),
+                    lambda x, i: (x["hash"] == F.get(s, i - 1)["hash"]) | (x["hash"] == F.get(s, i + 1)["hash"]),
                 ),
-                lambda x: x.bitwiseAND(span - 1),
+                lambda x: x["at"],
             )
         )
         gained = lambda p: F.transform(
@@ -78,8 +76,7 @@ def repeated_words(words: Column, width: int = 3) -> Column:
             lambda s: let(starts(s), lambda p: F.aggregate(gained(p), F.lit(0).cast("long"), lambda a, x: a + x)),
         )
 
-    span = lambda w: F.pow(F.lit(2.0), F.ceil(F.log2(F.size(w) + F.lit(2.0)))).cast("long")
-    return let(words, lambda w: let(span(w), lambda s: covered(w, s)))
+    return let(words, covered)
 
 
 def measures(text: Column) -> Column:

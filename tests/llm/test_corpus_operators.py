@@ -92,6 +92,13 @@ def test_quality_counts(spark):
     assert not got[8].kept and got[0].base_failed
 
 
+def test_quality_tells_similar_hashes_apart_in_long_texts(spark):
+    """The hashes of "p q w1949670" and "p q w11656434" share their upper 44 bits."""
+    text = "p q w1949670 r p q w11656434 s " + "the " * 1_000_000
+    row = quality_rules.quality_verdicts(_table(spark, [(i, text if i == 0 else "") for i in range(4)])).filter("doc_id = 0").first()
+    assert (row.n_words, row.n_repeat_words) == (1_000_008, 1_000_000)
+
+
 def test_sharding_keeps_copies_together_and_slots_gapless(spark):
     rows = [(i, "same" if i < 9 else _words(i, i % 40)) for i in range(400)] + [(400, None)]
     got = sharding.shard_documents(_table(spark, rows), shards=5).collect()
