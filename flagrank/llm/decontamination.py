@@ -22,6 +22,7 @@ from flagrank.sources.tables import table_path
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 8 << 20
+MATCH = {"item": pa.string(), "item_start": pa.int64(), "start": pa.int64(), "length": pa.int64()}
 
 # Letters and digits stay, A-Z become a-z, other ASCII characters separate words.
 _FOLD = bytes(
@@ -46,9 +47,11 @@ class BenchmarkBlock:
             length = min(window, len(ids))
             self.shortest = min(self.shortest, length)
             for at in range(len(ids) - length + 1):
-                prefixes.setdefault(tuple(ids[at : at + length]), set()).add(number)
+                prefixes.setdefault(tuple(ids[at : at + length]), []).append((number, at))
         self.lengths = np.array([len(p) for p in prefixes])
-        self.owners = [sorted(x) for x in prefixes.values()]
+        # Item numbers and positions of each prefix, one prefix after the other.
+        self.places = np.array([x for places in prefixes.values() for x in places], np.int64).reshape(-1, 2)
+        self.bounds = np.cumsum([0, *map(len, prefixes.values())])
         low = np.zeros((len(prefixes), window), ">u4")
         for row, prefix in zip(low, prefixes):
             row[: len(prefix)] = prefix
@@ -74,6 +77,27 @@ class BenchmarkBlock:
         for k in np.flatnonzero(right > left):
             yield int(k), suffixes[left[k] : right[k]]
 
+    def longest(self, found: list[tuple[int, np.ndarray]]) -> np.ndarray:
+        """Rows ``(start, item, item start, length)`` of the longest matches that
+        the prefixes ``found`` make up: those that go on in text and item alike."""
+        hits = [np.empty((0, 4), np.int64)]
+        for k, starts in found:
+            own = self.places[self.bounds[k] : self.bounds[k + 1]]
+            both = np.empty((len(starts) * len(own), 4), np.int64)
+            both[:, 0], both[:, 1:3] = np.repeat(starts, len(own)), np.tile(own, (len(starts), 1))
+            both[:, 3] = self.lengths[k]
+            hits.append(both)
+        hits = np.concatenate(hits)
+        shift = hits[:, 0] - hits[:, 2]
+        order = np.lexsort((hits[:, 0], shift, hits[:, 1]))
+        hits, shift = hits[order], shift[order]
+        goes_on = (np.diff(hits[:, 0]) == 1) & (np.diff(hits[:, 1]) == 0) & (np.diff(shift) == 0)
+        first = np.flatnonzero(np.concatenate([[True], ~goes_on])[: len(hits)])
+        last = np.concatenate([first[1:], [len(hits)]])[: len(first)] - 1
+        runs = hits[first]
+        runs[:, 3] += hits[last, 0] - runs[:, 0]
+        return runs[np.lexsort((runs[:, 2], runs[:, 1], runs[:, 0]))]
+
 
 def benchmark_blocks(
     benchmark: DataFrame, window: int, id_col: str = "item_id", text_col: str = "text"
@@ -93,9 +117,9 @@ def benchmark_blocks(
 
 
 def benchmark_hits(texts: DataFrame, block: BenchmarkBlock) -> DataFrame:
-    """``(doc_id, n_words, spans, items)`` for every document: its words, the
-    merged spans of words covered by the block, each the longest run of
-    adjoining matches, and the items that occur; null if there are none."""
+    """``(doc_id, n_words, spans, items, matches)`` for every document: its words,
+    the merged spans of words covered by the block, the items that occur, and the
+    longest matches with each; null if there are none."""
     sent = texts.sparkSession.sparkContext.broadcast(block)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,12 +136,15 @@ def benchmark_hits(texts: DataFrame, block: BenchmarkBlock) -> DataFrame:
             for end, part in zip(ends, parts):
                 ids[end - 1 - len(part) : end - 1] = part
             starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-            change, items = np.zeros(at + 1, np.int64), {}
-            for k, places in block.find(ids):
+            change, matches = np.zeros(at + 1, np.int64), {}
+            hits = list(block.find(ids))
+            for k, places in hits:
                 np.add.at(change, places, 1)
                 np.add.at(change, places + block.lengths[k], -1)
-                for doc in np.unique(np.searchsorted(starts, places, "right") - 1).tolist():
-                    items.setdefault(doc, set()).update(block.owners[k])
+            for start, item, item_start, length in block.longest(hits).tolist():
+                doc = int(np.searchsorted(starts, start, "right")) - 1
+                match = (block.items[item], item_start, start - int(starts[doc]), length)
+                matches.setdefault(doc, []).append(dict(zip(MATCH, match)))
             edges = np.flatnonzero(np.diff((np.cumsum(change) > 0).astype(np.int8), prepend=0, append=0))
             spans = edges.reshape(-1, 2)
             of = np.searchsorted(starts, spans[:, 0], "right") - 1
@@ -126,19 +153,26 @@ def benchmark_hits(texts: DataFrame, block: BenchmarkBlock) -> DataFrame:
                 [{"start": a, "end": b} for a, b in (spans[i:j] - start).tolist()] or None
                 for i, j, start in zip(bounds, bounds[1:], starts.tolist())
             ]
-            names = [[block.items[x] for x in items[doc]] if doc in items else None for doc in range(len(ends))]
+            matched = [matches.get(doc) for doc in range(len(ends))]
+            names = [x and sorted({m["item"] for m in x}) for x in matched]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array(map(len, parts), pa.int64()),
                     pa.array(found, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                     pa.array(names, pa.list_(pa.string())),
+                    pa.array(matched, pa.list_(pa.struct(list(MATCH.items())))),
                 ],
-                ["doc_id", "n_words", "spans", "items"],
+                ["doc_id", "n_words", "spans", "items", "matches"],
             )
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"doc_id {kind}, n_words long, spans array<struct<start:long,end:long>>, items array<string>")
+    match = "item:string,item_start:long,start:long,length:long"
+    return texts.mapInArrow(
+        run,
+        f"doc_id {kind}, n_words long, spans array<struct<start:long,end:long>>, items array<string>, "
+        f"matches array<struct<{match}>>",
+    )
 
 
 def contamination(
@@ -150,10 +184,10 @@ def contamination(
 ) -> DataFrame:
     """What every document shares with the benchmark.
 
-    Returns ``doc_id, n_words, n_hit, spans, items``: the document's words,
+    Returns ``doc_id, n_words, n_hit, spans, items, matches``: the document's words,
     those inside an occurrence of ``window`` consecutive item words (or of a
-    whole shorter item), their merged spans, and the sorted ids of items that
-    occur. Null and empty texts have no words and no hits, items without words
+    whole shorter item), their merged spans, the sorted ids of items that
+    occur, and each longest match ``(item, item_start, start, length)``. Null and empty texts have no words and no hits, items without words
     never match, an item without id is named by the empty string, repeated
     rows are judged alike, and other columns are ignored.
     """
@@ -175,6 +209,7 @@ def contamination(
         .agg(
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("matches")))).alias("matches"),
         )
         .withColumn("n_hit", covered)
     )
@@ -184,6 +219,7 @@ def contamination(
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("spans", F.array()).alias("spans"),
         F.coalesce("items", F.array()).alias("items"),
+        F.coalesce("matches", F.array()).alias("matches"),
     )
 
 

@@ -251,6 +251,17 @@ def test_contamination(spark):
         assert (got[i].n_words, got[i].n_hit, got[i]["items"]) == (len(w), len(hit), sorted(names))
 
 
+def test_contamination_finds_longest_matches(spark):
+    """Passages of two items that touch are two matches, each with its place."""
+    one, two = _words(50, 40).split(), _words(51, 30).split()
+    items = [("1", " ".join(one)), ("2", " ".join(two)), ("3", "short item")]
+    text = " ".join(["x", *one[5:30], *two[2:20], "y", *one[:12], "short", "item"])
+    docs = spark.createDataFrame([(1, "z"), (2, text)], "doc_id long, text string").coalesce(1)
+    got = _by_id(decontamination.contamination(docs, spark.createDataFrame(items, "item_id string, text string")))
+    assert got[1].matches == []
+    assert list(map(tuple, got[2].matches)) == [("1", 0, 45, 12), ("1", 5, 1, 25), ("2", 2, 26, 18), ("3", 0, 57, 2)]
+
+
 def test_mix_reaches_capped_targets(spark):
     rows = [(i, _words(i, 5 + i % 30)) for i in range(900)] + [(900, None)]
     got = mixing.mix_sources(_table(spark, rows)).collect()
