@@ -18,7 +18,7 @@ are windows compared one by one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -36,7 +36,7 @@ ANCHOR_BYTES = 100
 BATCHES = 4
 # Windows of a text that are hashed at a time; a longer text is taken in several pieces.
 PIECE_WINDOWS = 1 << 20
-# Different stretches of one anchor whose windows are compared in one task.
+# Different stretches of one anchor whose windows are compared in one group.
 GROUP_STRETCHES = 1_000
 
 # A document is known by two hashes of its id and text.
@@ -150,7 +150,8 @@ def _sorted_array(suffixes: DataFrame) -> DataFrame:
 
 
 def edge_stretches(texts: DataFrame) -> DataFrame:
-    """``(suffix, variants, row, first, stretch)`` with the bytes of every stretch in ``edges``."""
+    """``(suffix, parts, group, row, first, stretch)`` with the bytes of every stretch in
+    ``edges``. An anchor with too many stretches has them dealt over several groups."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
@@ -159,14 +160,15 @@ def edge_stretches(texts: DataFrame) -> DataFrame:
             for row, text, edges in zip(*(batch.column(name) for name in ("row", "text", "edges"))):
                 row, text = row.as_py(), text.as_py()
                 for edge in edges.as_py() if row != last else ():  # repeated rows come together
-                    out.append((edge["suffix"], edge["variants"], row, edge["first"], text[edge["first"] : edge["end"]]))
+                    out.append((edge["suffix"], edge["parts"], row, edge["first"], text[edge["first"] : edge["end"]]))
                 last = row
             columns = zip(*out) if out else [()] * 5
             kinds = [pa.int64(), pa.int64(), batch.schema.field("row").type, pa.int64(), pa.binary()]
             columns = [pa.array(values, kind) for values, kind in zip(columns, kinds)]
-            yield pa.RecordBatch.from_arrays(columns, ["suffix", "variants", "row", "first", "stretch"])
+            yield pa.RecordBatch.from_arrays(columns, ["suffix", "parts", "row", "first", "stretch"])
 
-    return texts.mapInArrow(run, f"suffix long, variants long, row {ROW}, first long, stretch binary")
+    found = texts.mapInArrow(run, f"suffix long, parts long, row {ROW}, first long, stretch binary")
+    return found.withColumn("group", F.xxhash64("suffix", F.pmod("row.a", "parts")))
 
 
 def _windows(rows: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -181,12 +183,16 @@ def _windows(rows: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray,
     return of, rows.column("first").to_numpy()[of] + within, hasher.parts(hasher.sums(text), starts, starts + window)
 
 
+def _equal_neighbours(groups: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the windows, and where in it the next one is equal."""
+    order = np.lexsort((hashes, groups))
+    return order, (np.diff(hashes[order]) == 0) & (np.diff(groups[order]) == 0)
+
+
 def _repeated_spans(rows: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """Runs of windows that occur twice among the stretches of one anchor."""
+    """Runs of windows that occur twice in their group."""
     of, place, hashes = _windows(rows, window)
-    suffix = rows.column("suffix").to_numpy()[of]
-    order = np.lexsort((hashes, suffix))
-    equal = (np.diff(hashes[order]) == 0) & (np.diff(suffix[order]) == 0)
+    order, equal = _equal_neighbours(rows.column("group").to_numpy()[of], hashes)
     repeated = np.zeros(len(of) + 2, bool)
     repeated[1 + order[:-1][equal]] = repeated[1 + order[1:][equal]] = True
     new = np.diff(of, prepend=-1, append=-1) != 0
@@ -196,39 +202,62 @@ def _repeated_spans(rows: pa.RecordBatch, window: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, ["row", "first", "end"])
 
 
-def repeated_at_edges(compared: DataFrame, window: int) -> DataFrame:
-    """``(row, first, end)``: the repeated windows of stretches that share an anchor.
-
-    The stretches of one anchor meet in one task. Where there are too many of
-    them, their windows are counted by hash instead, each on its own."""
+def _distinct_windows(rows: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """One of each window of a group, dealt by hash to where the groups of its
+    anchor meet. ``settled`` ones are known to be repeated."""
+    of, place, hashes = _windows(rows, window)
+    order, equal = _equal_neighbours(rows.column("group").to_numpy()[of], hashes)
+    settled, single = np.append(equal, False), ~np.concatenate([[False], equal])
+    order, settled = order[single], settled[single]
+    suffix, parts = (rows.column(name).to_numpy()[of[order]].view(np.uint64) for name in ("suffix", "parts"))
+    meets = (suffix + hashes[order] % parts * np.uint64(MULTIPLIER)).view(np.int64)
+    packed = np.argsort(meets, kind="stable")
+    order, settled, meets = order[packed], settled[packed], meets[packed]
+    first = np.flatnonzero(np.diff(meets, prepend=~meets[:1]))
+    offsets = pa.array(np.append(first, len(meets)).astype(np.int32))
+    values = [rows.column("row").take(pa.array(of[order])), place[order], hashes[order].view(np.int64), settled]
+    lists = [pa.ListArray.from_arrays(offsets, v if isinstance(v, pa.Array) else pa.array(v)) for v in values]
+    return pa.RecordBatch.from_arrays([pa.array(meets[first]), *lists], ["group", "row", "first", "hash", "settled"])
+
+
+def _repeated_singles(lists: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """Windows that several groups of their anchor have and that are not settled."""
+    sizes = lists.column("row").value_lengths().to_numpy()
+    row, first, hashes, settled = (lists.column(name).flatten() for name in ("row", "first", "hash", "settled"))
+    order, equal = _equal_neighbours(np.repeat(lists.column("group").to_numpy(), sizes), hashes.to_numpy())
+    repeated = np.zeros(len(order), bool)
+    repeated[order[:-1][equal]] = repeated[order[1:][equal]] = True
+    at = pa.array(np.flatnonzero(repeated & ~settled.to_numpy(zero_copy_only=False)))
+    return pa.RecordBatch.from_arrays([row.take(at), first.take(at), pc.add(first.take(at), 1)], ["row", "first", "end"])
+
+
+def _by_group(rows: DataFrame, compute: Callable[[pa.RecordBatch, int], pa.RecordBatch], window: int, kind: str) -> DataFrame:
+    """``compute`` of all rows, those of one group together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in filter(len, batches):
             rows = pa.concat_batches([rest, batch]) if rest else batch
-            suffixes = rows.column("suffix").to_numpy()
-            last = int(np.searchsorted(suffixes, suffixes[-1]))  # this anchor may go on in the next batch
+            groups = rows.column("group").to_numpy()
+            last = int(np.searchsorted(groups, groups[-1]))  # this group may go on in the next batch
             if last:
-                yield _repeated_spans(rows.slice(0, last), window)
+                yield compute(rows.slice(0, last), window)
             rest = rows.slice(last)
         if rest:
-            yield _repeated_spans(rest, window)
+            yield compute(rest, window)
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            for rows in (batch.slice(at, GROUP_STRETCHES) for at in range(0, len(batch), GROUP_STRETCHES)):
-                of, place, hashes = _windows(rows, window)
-                columns = [rows.column(name).take(pa.array(of)) for name in ("suffix", "row")]
-                columns += [pa.array(place), pa.array(hashes.view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, ["suffix", "row", "first", "hash"])
+    return rows.repartition("group").sortWithinPartitions("group").mapInArrow(run, kind)
+
+
+def repeated_at_edges(compared: DataFrame, window: int) -> DataFrame:
+    """``(row, first, end)``: the repeated windows of stretches that share an anchor.
 
-    few = F.col("variants") <= GROUP_STRETCHES
-    together = compared.filter(few).repartition("suffix").sortWithinPartitions("suffix")
-    spans = together.mapInArrow(run, f"row {ROW}, first long, end long")
-    apart = compared.filter(~few).mapInArrow(split, f"suffix long, row {ROW}, first long, hash long")
-    again = stored(apart.groupBy("suffix", "hash").agg(F.count("*").alias("n")).filter("n > 1"), "repeated_windows")
-    single = apart.join(again, ["suffix", "hash"]).select("row", "first", (F.col("first") + 1).alias("end"))
-    return spans.unionByName(single)
+    They are found within each group. An anchor with several groups then has one
+    of each different window compared between them."""
+    spans = f"row {ROW}, first long, end long"
+    lists = f"group long, row array<{ROW}>, first array<long>, hash array<long>, settled array<boolean>"
+    between = _by_group(compared.filter("parts > 1"), _distinct_windows, window, lists)
+    return _by_group(compared, _repeated_spans, window, spans).unionByName(_by_group(between, _repeated_singles, window, spans))
 
 
 def without_spans(texts: DataFrame, window: int) -> DataFrame:
@@ -300,7 +329,8 @@ def remove_long_repeats(
         .select("row", "first", "end", "n", "compare", "suffix", "variants"),
         "judged_stretches",
     )
-    edge = F.struct("suffix", "variants", "first", (F.col("end") + window - 1).alias("end"))
+    parts = F.ceil(F.col("variants") / GROUP_STRETCHES).alias("parts")
+    edge = F.struct("suffix", parts, "first", (F.col("end") + window - 1).alias("end"))
     edges = judged.filter("compare").groupBy("row").agg(F.collect_set(edge).alias("edges"))
     compared = stored(edge_stretches(texts.join(edges, "row").select("row", "text", "edges")), "edge_stretches")
     spans = (
