@@ -116,7 +116,8 @@ def tokenised_lines(texts: DataFrame, words_each: int, similarity: float) -> Dat
     """``(doc_id, row, line, set_key, leading, tokens)`` for every line with a word.
 
     ``leading`` has the tokens, rarest first, of which a similar line must share
-    one; ``tokens`` has all of them, in 32 bits each.
+    one; ``tokens`` has all of them, in 32 bits each. Of equal lines that are hashed
+    together, only one carries them.
     """
     sent = texts.sparkSession.sparkContext.broadcast(token_rarity(texts, words_each))
 
@@ -134,14 +135,18 @@ def tokenised_lines(texts: DataFrame, words_each: int, similarity: float) -> Dat
                     continue
                 sizes = np.diff(starts, append=len(line))
                 first = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
-                leads = np.arange(len(line)) - np.repeat(starts, sizes) < np.repeat(first, sizes)
+                set_keys = np.add.reduceat(_mixed(tokens), starts).view(np.int64)
+                carries = np.zeros(len(starts), bool)
+                carries[np.unique(set_keys, return_index=True)[1]] = True
+                carried = np.repeat(carries, sizes)
+                leads = carried & (np.arange(len(line)) - np.repeat(starts, sizes) < np.repeat(first, sizes))
                 columns = [
                     batch.column("doc_id").take(pa.array(ats[line[starts]])),
                     batch.column("row").take(pa.array(ats[line[starts]])),
                     pa.array(numbers[line[starts]].astype(np.int32)),
-                    pa.array(np.add.reduceat(_mixed(tokens), starts).view(np.int64)),
-                    _lists(first, tokens[leads].view(np.int64)),
-                    _lists(sizes, tokens.astype(np.uint32).view(np.int32)),
+                    pa.array(set_keys),
+                    _lists(first * carries, tokens[leads].view(np.int64)),
+                    _lists(sizes * carries, tokens[carried].astype(np.uint32).view(np.int32)),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "line", "set_key", "leading", "tokens"])
 
@@ -181,10 +186,8 @@ def _least_common(size: Column, other: Column, similarity: float) -> Column:
 def lines_with_earlier_match(sets: DataFrame, lists: DataFrame, tokens: DataFrame, similarity: float) -> DataFrame:
     """``set_key`` of every line of ``sets(set_key, first)`` that is similar to an earlier one."""
     later = earlier = stored(lists.join(sets, "set_key"), "line_lists")
-    tokens = stored(
-        tokens.join(later.select("set_key").distinct(), "set_key", "left_semi").groupBy("set_key").agg(F.any_value("tokens").alias("tokens")),
-        "line_tokens",
-    )
+    one_each = tokens.filter(F.size("tokens") > 0).groupBy("set_key").agg(F.any_value("tokens").alias("tokens"))
+    tokens = stored(one_each.join(later.select("set_key").distinct(), "set_key", "left_semi"), "line_tokens")
     found, at_once = sets.select("set_key").limit(0), FIRST_HEADS
     while not earlier.isEmpty():
         heads = stored(
