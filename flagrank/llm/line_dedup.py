@@ -186,8 +186,8 @@ def _least_common(size: Column, other: Column, similarity: float) -> Column:
 def lines_with_earlier_match(sets: DataFrame, lists: DataFrame, tokens: DataFrame, similarity: float) -> DataFrame:
     """``set_key`` of every line of ``sets(set_key, first)`` that is similar to an earlier one."""
     later = earlier = stored(lists.join(sets, "set_key"), "line_lists")
-    one_each = tokens.filter(F.size("tokens") > 0).groupBy("set_key").agg(F.any_value("tokens").alias("tokens"))
-    tokens = stored(one_each.join(later.select("set_key").distinct(), "set_key", "left_semi"), "line_tokens")
+    needed = tokens.filter(F.size("tokens") > 0).join(later.select("set_key").distinct(), "set_key", "left_semi")
+    tokens = stored(needed.groupBy("set_key").agg(F.any_value("tokens").alias("tokens")), "line_tokens")
     found, at_once = sets.select("set_key").limit(0), FIRST_HEADS
     while not earlier.isEmpty():
         heads = stored(
