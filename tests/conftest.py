@@ -17,6 +17,7 @@ TABLES = [
     "case_scores",
     "model_runs",
     "condition_catalogue",
+    "case_deliveries",
 ]
 
 
