@@ -23,6 +23,11 @@ def col(name: str) -> Column:
     return F.col(quote(name))
 
 
+def utc_date(time: Column) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
+
+
 def is_set(name: str) -> Column:
     """True where the indicator equals 1; false for 0, other values and null."""
     return F.coalesce(col(name) == 1, F.lit(False))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagrank.functions.columns import col, is_bad_flag, is_set
+from flagrank.functions.columns import col, is_bad_flag, is_set, string_array
 from flagrank.operators.vocabulary import CaseRoles
 
 COUNTS = "update int, attempt string, class_name string, feature string, n_cases long, n_set long, n_invalid long"
@@ -24,14 +24,13 @@ COUNTED = "attempt string, case_id long"
 
 def class_profile(cases: DataFrame, features: Sequence[str], roles: CaseRoles = CaseRoles()) -> DataFrame:
     """``(class_name, feature, n_cases, n_set, n_invalid)`` for every class and indicator."""
-    wide = cases.groupBy(col(roles.target).alias("class_name")).agg(
-        F.count("*").alias("n_cases"),
-        F.array(*[F.count_if(is_set(f)) for f in features]).alias("set"),
-        F.array(*[F.count_if(is_bad_flag(f)) for f in features]).alias("invalid"),
+    # One array and one row per indicator: hundreds of aggregates side by side take longer to compile than to run.
+    value = lambda f: F.when(is_bad_flag(f), F.lit(-1)).otherwise(is_set(f).cast("int"))
+    each = cases.select(col(roles.target).alias("class_name"), F.posexplode(F.array(*[value(f) for f in features])).alias("at", "value"))
+    counts = each.groupBy("class_name", "at").agg(
+        F.count("*").alias("n_cases"), F.count_if(F.col("value") == 1).alias("n_set"), F.count_if(F.col("value") == -1).alias("n_invalid")
     )
-    names = F.array(*[F.lit(f) for f in features]).alias("feature")
-    each = F.arrays_zip(names, F.col("set").alias("n_set"), F.col("invalid").alias("n_invalid"))
-    return wide.select("class_name", "n_cases", F.inline(each)).select("class_name", "feature", "n_cases", "n_set", "n_invalid")
+    return counts.select("class_name", F.get(string_array(features), F.col("at")).alias("feature"), "n_cases", "n_set", "n_invalid")
 
 
 class CaseProfile:

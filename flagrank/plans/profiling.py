@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flagrank.functions.columns import col, count_set
+from flagrank.functions.columns import col, count_set, utc_date
 from flagrank.functions.text import display_name, normal_key
 from flagrank.operators import profiling as prof
 from flagrank.operators import validation
@@ -243,7 +243,7 @@ def late_case_audit(spark: SparkSession, tables_dir: str, hours: int = 1, block:
     n_late = F.count_if("c.late")
     return (
         firsts.filter("c.recorded_at is not null")
-        .groupBy(F.col("c.class_name").alias("class_name"), F.to_date("c.recorded_at").alias("day"))
+        .groupBy(F.col("c.class_name").alias("class_name"), utc_date(F.col("c.recorded_at")).alias("day"))
         .agg(F.count("*").alias("n_cases"), n_late.alias("n_late"), (n_late / F.count("*")).alias("late_share"))
     )
 
@@ -312,8 +312,8 @@ def training_table_build(spark: SparkSession, tables_dir: str, out_dir: str | No
     Spellings that differ only in white space or letter case are one class, named
     like the most frequent of them. Below ``out_dir``, a new folder, are the
     ``training`` table with all indicators, the checked ``cases`` (those set aside
-    under ``outcome=quarantined``, with reasons) and the ``spellings`` with the
-    class each was merged into.
+    under ``outcome=quarantined``, with reasons) and the ``spellings``, as they were
+    stored, with the class each was merged into.
     """
     root = out_dir or new_work_dir(spark, "training_table")
     cases, features = _training(spark, tables_dir)
@@ -321,14 +321,19 @@ def training_table_build(spark: SparkSession, tables_dir: str, out_dir: str | No
         cases.dropDuplicates([ROLES.id_col]), features, f"{root}/cases", ROLES.target
     )
     clean = checked.where(F.col("outcome") == validation.CLEAN).withColumn("spelling", normal_key(col(ROLES.target)))
-    counts = clean.groupBy("spelling").agg(F.count("*").alias("n_cases"))
-    names = counts.groupBy(F.lower("spelling").alias("form")).agg(
-        F.min(F.struct(-F.col("n_cases"), F.col("spelling").alias("class_name")))["class_name"].alias("class_name")
+    counts = clean.groupBy(col(ROLES.target).alias("stored"), "spelling").agg(F.count("*").alias("n_cases"))
+    names = (
+        counts.groupBy("spelling")
+        .agg(F.sum("n_cases").alias("n_cases"))
+        .groupBy(F.lower("spelling").alias("form"))
+        .agg(F.min(F.struct(-F.col("n_cases"), F.col("spelling").alias("class_name")))["class_name"].alias("class_name"))
+    )
+    spellings = counts.join(names, F.lower("spelling") == F.col("form")).select(
+        F.col("stored").alias("spelling"), "class_name", "n_cases"
     )
-    spellings = counts.join(names, F.lower("spelling") == F.col("form")).select("spelling", "class_name", "n_cases")
     spellings.write.mode("errorifexists").parquet(f"{root}/spellings")
     merged = spark.read.schema(spellings.schema).parquet(f"{root}/spellings").select("spelling", "class_name")
-    training = clean.join(merged, "spelling").select(
+    training = clean.drop("spelling").join(merged, col(ROLES.target) == F.col("spelling")).select(
         col(ROLES.id_col), "class_name", col(ROLES.time_col), count_set(features).cast("int").alias("n_set"), *map(col, features)
     )
     training.write.mode("errorifexists").parquet(f"{root}/training")

@@ -334,12 +334,13 @@ def top_five_hit_rate(spark: SparkSession, tables_dir: str, k: int = 5) -> DataF
     """Per run and true class, how often it ranks first and among the ``k`` shown.
 
     A class ranks behind those with a higher probability and those with an
-    equal one and a lower index, so its rank is counted within the row.
+    equal one and a lower index, so its rank is counted within the row. A class
+    without a probability has no rank.
     """
     own = F.get("probs", F.col("label").cast("int"))
     ahead = F.filter("probs", lambda p, i: (p > own) | ((p == own) & (i < F.col("label"))))
     ranked = read_scores(spark, tables_dir).filter("label is not null").select(
-        "run_id", "label", (F.size(ahead) + 1).alias("rank")
+        "run_id", "label", F.when(own.isNotNull(), F.size(ahead) + 1).alias("rank")
     )
     shown = F.count_if(F.col("rank") <= k)
     counts = ranked.groupBy("run_id", "label").agg(

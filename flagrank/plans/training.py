@@ -9,9 +9,10 @@ with the training vocabulary's schema, so their columns line up by name.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagrank.functions.columns import col, string_array
@@ -22,14 +23,14 @@ from flagrank.operators.ranking import decode_labels, label_at, with_run_labels
 from flagrank.operators.splitting import TRAIN, hash_bucket, keyed_side, random_side
 from flagrank.operators.validation import clean_rows, scoreable_rows
 from flagrank.operators.vocabulary import CaseRoles, indicator_columns, union_by_name
-from flagrank.session import new_work_dir, stored as stored_table
+from flagrank.session import new_work_dir, require_free, stored as stored_table
 from flagrank.sources.files import write_predictions
 from flagrank.sources.models import load_model, save_model
 from flagrank.sources.tables import read_case_csv, read_holdout_cases, read_model_runs, read_scores, read_training_cases
 
 ROLES = CaseRoles()
 ESTIMATORS = ("random_forest", "decision_tree", "logistic_regression")
-PREDICTION_COLUMNS = ["case_id", "label", "prediction", "true_class", "predicted_class"]
+PREDICTION_COLUMNS = ["label", "prediction", "true_class", "predicted_class"]
 
 
 def _training(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
@@ -381,21 +382,27 @@ def stratified_keyed_split(spark: SparkSession, tables_dir: str, out_dir: str |
     )
 
 
-def _pooled_forest(cases: DataFrame, holdout: DataFrame, model_dir: str, predictions_dir: str) -> DataFrame:
-    """Fit the forest on the training side of both tables' clean rows; store it
-    and its predictions of the other side, which are returned."""
-    features = indicator_columns(cases, ROLES)
-    pooled = clean_rows(union_by_name(cases, holdout), features, ROLES.target)
-    side = keyed_side(col(ROLES.id_col))
+def _forest_on_sides(
+    pooled: DataFrame, side: Column, features: Sequence[str], keys: Sequence[str], model_dir: str, predictions_dir: str
+) -> DataFrame:
+    """Fit the forest on the rows whose ``side`` is training; store it and its
+    predictions of the others, with ``keys``, which are returned."""
+    require_free(pooled.sparkSession, model_dir, predictions_dir)
     model = md.fit_pipeline(pooled.where(side == TRAIN), features, _estimator("random_forest"))
     save_model(model, model_dir)
-
     labels = md.model_labels(model)
     scored = md.skipping_unseen(model).transform(pooled.where(side != TRAIN))
     named = decode_labels(decode_labels(scored, labels, "label", "true_class"), labels, "prediction", "predicted_class")
-    predictions = named.select(col(ROLES.id_col), "label", "prediction", "true_class", "predicted_class")
-    out = write_predictions(predictions, predictions_dir, PREDICTION_COLUMNS)
-    return cases.sparkSession.read.schema(predictions.schema).parquet(out)
+    predictions = named.select(*[col(k) for k in keys], *PREDICTION_COLUMNS)
+    out = write_predictions(predictions, predictions_dir, predictions.columns)
+    return pooled.sparkSession.read.schema(predictions.schema).parquet(out)
+
+
+def _pooled_forest(cases: DataFrame, holdout: DataFrame, model_dir: str, predictions_dir: str) -> DataFrame:
+    """The forest on the clean rows of both tables, split by key."""
+    features = indicator_columns(cases, ROLES)
+    pooled = clean_rows(union_by_name(cases, holdout), features, ROLES.target)
+    return _forest_on_sides(pooled, keyed_side(col(ROLES.id_col)), features, [ROLES.id_col], model_dir, predictions_dir)
 
 
 def forest_train_evaluate(
@@ -421,23 +428,52 @@ def forest_train_evaluate(
     return ev.metrics_report(stored, group_cols=()).select("metric", "value")
 
 
-def forest_from_csv(spark: SparkSession, training_csv: str, test_csv: str, out_dir: str | None = None) -> DataFrame:
+def forest_from_csv(
+    spark: SparkSession, training_csv: str, test_csv: str, out_dir: str | None = None, multi_line: bool = True
+) -> DataFrame:
     """Train and evaluate the forest from headered CSV exports of both case tables.
 
     The exports are pooled by column name and split by key, as the stored tables
     are. Returns the true and the predicted class of every test case whose class
     is in the training side. The fitted model, these predictions and their
     metrics go to ``model``, ``predictions`` and ``metrics`` below ``out_dir``,
-    a new folder.
+    a new folder. See :func:`read_case_csv` for ``multi_line``.
     """
     root = out_dir or new_work_dir(spark, "forest_from_csv")
-    stored = _pooled_forest(
-        read_case_csv(spark, training_csv), read_case_csv(spark, test_csv), f"{root}/model", f"{root}/predictions"
-    )
+    training, test = (read_case_csv(spark, path, ROLES, multi_line) for path in (training_csv, test_csv))
+    stored = _pooled_forest(training, test, f"{root}/model", f"{root}/predictions")
     ev.metrics_report(stored, group_cols=()).write.mode("errorifexists").parquet(f"{root}/metrics")
     return stored.select(col(ROLES.id_col), "true_class", "predicted_class")
 
 
+def forest_from_plain_csv(
+    spark: SparkSession, csv_paths: Sequence[str], out_dir: str | None = None, multi_line: bool = True
+) -> DataFrame:
+    """Train and evaluate the forest from CSV files of indicators and a class only.
+
+    The files are pooled by column name, rows without a class or with an invalid
+    indicator are skipped, and each of the others trains with a probability of 0.8.
+    Returns per class the rows used, those for training and for testing, and the
+    test rows predicted right. The model, the predictions of all test rows whose
+    class has training rows, and their metrics go to ``model``, ``predictions``
+    and ``metrics`` below ``out_dir``, a new folder.
+    """
+    root = out_dir or new_work_dir(spark, "forest_from_plain_csv")
+    tables = [read_case_csv(spark, path, ROLES, multi_line) for path in csv_paths]
+    features = indicator_columns(tables[0], ROLES)
+    pooled = clean_rows(reduce(union_by_name, tables), features, ROLES.target)
+    # Stored, so that every later step sees the same random sides.
+    sides = stored_table(pooled.withColumn("side", random_side()), "random_sides")
+    predictions = _forest_on_sides(sides, F.col("side"), features, [], f"{root}/model", f"{root}/predictions")
+    ev.metrics_report(predictions, group_cols=()).write.mode("errorifexists").parquet(f"{root}/metrics")
+    trains = F.count_if(F.col("side") == TRAIN)
+    counts = sides.groupBy(col(ROLES.target).alias("class_name")).agg(
+        F.count("*").alias("n_rows"), trains.alias("n_train"), (F.count("*") - trains).alias("n_test")
+    )
+    correct = predictions.filter("true_class = predicted_class").groupBy(F.col("true_class").alias("class_name"))
+    return counts.join(correct.agg(F.count("*").alias("n_correct")), "class_name", "left").fillna(0, ["n_correct"])
+
+
 def compare_on_holdout(new: DataFrame, scores: DataFrame, runs: DataFrame) -> DataFrame:
     """Accuracy and weighted F1 of new predictions and of every stored run, over
     the held-out cases that all of them have scored.
@@ -445,7 +481,7 @@ def compare_on_holdout(new: DataFrame, scores: DataFrame, runs: DataFrame) -> Da
     ``new`` has ``case_id, true_class, predicted_class``. Classes are compared by
     name, since each run numbers them in its own way.
     """
-    old = with_run_labels(scores, runs).select(
+    old = with_run_labels(scores.join(runs.select("run_id"), "run_id", "left_semi"), runs).select(
         "case_id", F.col("run_id").cast("string").alias("model"), label_at(F.col("labels"), F.col("prediction")).alias("prediction")
     )
     n_runs = old.select("model").distinct().count()
@@ -473,6 +509,8 @@ def retrain_and_publish(spark: SparkSession, tables_dir: str, serving_dir: str |
     ``serving_dir``, a new folder, if no stored run has a higher weighted F1;
     otherwise nothing is written there.
     """
+    serving_dir = serving_dir or new_work_dir(spark, "serving_model")
+    require_free(spark, serving_dir)
     model, features = fit_on_training(spark, tables_dir)
     labels = md.model_labels(model)
     scored = md.skipping_unseen(model).transform(_holdout_labelled(spark, tables_dir, features))
@@ -485,5 +523,5 @@ def retrain_and_publish(spark: SparkSession, tables_dir: str, serving_dir: str |
     ).first()
     publish = best.new is not None and (best.old is None or best.new >= best.old)
     if publish:
-        save_model(model, serving_dir or new_work_dir(spark, "serving_model"))
+        save_model(model, serving_dir)
     return found.withColumn("published", (F.col("model") == "new") & F.lit(publish))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -41,3 +42,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def require_free(spark: SparkSession, *paths: str) -> None:
+    """Fail before any work if something is stored at one of ``paths``."""
+    for path in paths:
+        try:
+            spark.read.format("binaryFile").load(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        else:
+            raise FileExistsError(f"{path} exists; name a new place or remove it first")

@@ -107,12 +107,18 @@ def read_cases(
     return spark.read.schema(case_schema(vocabulary, roles)).parquet(path)
 
 
-def read_case_csv(spark: SparkSession, path: str, roles: CaseRoles = CaseRoles()) -> DataFrame:
-    """Read a headered CSV export of a case table. Its header tells the columns
-    and their order, their roles tell the types, so no row is read to infer them."""
+def read_case_csv(
+    spark: SparkSession, path: str, roles: CaseRoles = CaseRoles(), multi_line: bool = True
+) -> DataFrame:
+    """Read a headered CSV export of a case table, with or without ids and times.
+
+    Its header tells the columns and their order, their roles tell the types, so no
+    row is read to infer them. Without ``multi_line`` values must not hold line
+    breaks, and many tasks share the reading of one large file.
+    """
     header = spark.read.option("header", "true").csv(path).columns
     types = {f.name: f.dataType for f in case_schema([], roles)}
-    return csv_scan(spark, path, T.StructType([T.StructField(c, types.get(c, T.IntegerType())) for c in header]), multi_line=True)
+    return csv_scan(spark, path, T.StructType([T.StructField(c, types.get(c, T.IntegerType())) for c in header]), multi_line)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:

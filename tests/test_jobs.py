@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import math
-from datetime import datetime
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from flagrank.plans import profiling, scores as scores_jobs, serving, storage, training
+from flagrank.operators.models import model_features, model_labels, predict
+from flagrank.operators.ranking import decode_labels
+from flagrank.operators.requests import encode_requests
+from flagrank.plans import profiling, scores as scores_jobs, serving, storage, streams, training
 from flagrank.session import new_work_dir
-from flagrank.sources.files import csv_scan
+from flagrank.sources.files import csv_scan, write_csv
 from flagrank.sources.models import NoLoadableModel, load_model
 from flagrank.sources.tables import REQUEST_SCHEMA, SCORE_SCHEMA, read_holdout_cases, read_requests, read_scores, read_training_cases
-from flagrank.streaming.requests import StreamPaths, read_request_stream, start_quarantine_stream
+from flagrank.streaming.alerts import ALERTS, start_burst_alerts
+from flagrank.streaming.requests import StreamPaths, read_rejected, read_request_stream, start_quarantine_stream
 
 
 def test_csv_round_trip_is_lossless(spark, odd):
@@ -90,11 +94,11 @@ def test_keyed_split_one_row_per_id(spark, odd):
 
 def test_top_five_hit_rate_on_literal_rows(spark):
     root = new_work_dir(spark, "hit_rate")
-    scores = [(1, 1, 1.0, 0.0, [0.5, 0.5, 0.0]), (1, 2, 2.0, 0.0, [1.0, 0.0, 0.0]), (1, 3, None, 0.0, [1.0, 0.0, 0.0])]
+    scores = [(1, 1, 1.0, 0.0, [0.5, 0.5, 0.0]), (1, 2, 2.0, 0.0, [1.0, 0.0, 0.0]), (1, 4, 3.0, 0.0, [1.0]), (1, 3, None, 0.0, [1.0, 0.0, 0.0])]
     spark.createDataFrame(scores, SCORE_SCHEMA).write.parquet(f"{root}/case_scores.parquet")
     spark.createDataFrame([(1, ["a", "b"])], "run_id long, labels array<string>").write.parquet(f"{root}/model_runs.parquet")
     rows = sorted(tuple(r) for r in scores_jobs.top_five_hit_rate(spark, root, k=2).collect())
-    assert rows == [(1, 1.0, "b", 1, 0, 1, 1.0), (1, 2.0, None, 1, 0, 0, 0.0)]
+    assert rows == [(1, 1.0, "b", 1, 0, 1, 1.0), (1, 2.0, None, 1, 0, 0, 0.0), (1, 3.0, None, 1, 0, 0, 0.0)]
 
 
 def _cases(spark, root, rows):
@@ -134,6 +138,20 @@ def test_clinic_quality_on_literal_rows(spark):
     assert got == {"K": (3, 1, 1, 1), "L": (1, 0, 1, 0)}
 
 
+def test_days_are_utc_days_in_any_session(spark):
+    root, late = new_work_dir(spark, "utc_days"), datetime(2025, 1, 2, 23, 30, tzinfo=timezone.utc)
+    _cases(spark, root, [(1, 0, "x", late)])
+    lines = spark.createDataFrame([(1, 1, 1)], "delivery_id long, file_id long, case_id long")
+    lines.write.parquet(f"{root}/case_deliveries.parquet")
+    spark.createDataFrame([(1, "K", late, late, None)], REQUEST_SCHEMA).write.parquet(f"{root}/symptom_requests.parquet")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        for job in (profiling.late_case_audit, serving.clinic_request_quality):
+            assert [r.day for r in job(spark, root).collect()] == [date(2025, 1, 2)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_leakage_report_matches_nulls_and_column_names(spark):
     root = new_work_dir(spark, "leakage")
     kinds = "case_id long, a int, b int, prognosis string, recorded_at timestamp"
@@ -177,6 +195,87 @@ def test_stream_answers_late_requests_once(spark):
     assert sorted(r.request_id for r in spark.read.parquet(paths.sink).collect()) == [1, 2, 3]
 
 
+def test_bursts_are_reported_once_across_restarts(spark):
+    """Made-up requests: one clinic sends one a day, then six; files come one by one."""
+    root, start = new_work_dir(spark, "bursts"), datetime(2025, 1, 1, 9)
+    paths = StreamPaths.under(root)
+
+    def deliver(rows):
+        table = spark.createDataFrame([(i, clinic, at, at, None) for i, clinic, at in rows], REQUEST_SCHEMA)
+        table.coalesce(1).write.mode("append").parquet(f"{root}/in")
+        start_burst_alerts(read_request_stream(spark, f"{root}/in"), paths).awaitTermination()
+        return sorted(tuple(r) for r in spark.read.schema(ALERTS).parquet(paths.sink).collect())
+
+    at = lambda day, minute=0: start + timedelta(days=day, minutes=minute)
+    early = [(k, "K", at(0, k)) for k in range(6)]  # too early for an alert
+    assert deliver(early + [(100 + d, "K", at(d)) for d in range(1, 30)]) == []
+    # The fifth request comes after a restart, behind a retransmission of the fourth.
+    assert deliver([(200 + k, "K", at(30, k)) for k in range(4)] + [(300, "L", at(30))]) == []
+    average = 28 / 28
+    alert = ("K", at(30).date(), at(30, 5), average)
+    assert deliver([(203, "K", at(30, 4)), (204, "K", at(30, 5)), (205, "K", at(30, 6))]) == [alert]
+    assert deliver([(206, "K", at(30, 7))]) == [alert]
+
+
+def test_ranking_stream_starts_without_requests(spark, sf0001):
+    """Empty input, then requests: their ranks and rejections are read back."""
+    root, tables = new_work_dir(spark, "empty_stream"), new_work_dir(spark, "empty_requests")
+    model = serving.save_serving_model(spark, sf0001)
+    for name in ("symptom_cases", "condition_catalogue"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tables}/{name}.parquet")
+    requests = read_requests(spark, sf0001)
+    requests.limit(0).write.parquet(f"{tables}/symptom_requests.parquet")
+    assert streams.request_ranking_stream(spark, tables, root, model).count() == 0
+    assert read_rejected(spark, StreamPaths.under(root).sink).count() == 0
+
+    some = requests.filter("request_id % 20 = 0")
+    some.write.mode("append").parquet(f"{tables}/symptom_requests.parquet")
+    ranked = streams.request_ranking_stream(spark, tables, root, model).collect()
+    by_request = {}
+    for row in ranked:
+        by_request.setdefault(row.request_id, {})[row.rank] = row
+    chances = [[rows[rank].probability for rank in sorted(rows)] for rows in by_request.values()]
+    assert chances and all(len(c) == 5 and c == sorted(c, reverse=True) for c in chances)
+    fitted = load_model([model]).model
+    encoded = encode_requests(some.filter("selected is not null").dropDuplicates(["request_id"]), model_features(fitted))
+    named = decode_labels(predict(fitted, encoded), model_labels(fitted), "prediction", "predicted")
+    predicted = {r.request_id: r.predicted for r in named.select("request_id", "predicted").collect()}
+    assert all(rows[1].class_name == predicted[i] for i, rows in by_request.items())
+    rejected = {r.request_id for r in read_rejected(spark, StreamPaths.under(root).sink).filter("n_known < 3").collect()}
+    assert rejected | set(by_request) == {r.request_id for r in some.select("request_id").collect()}
+    assert rejected and not rejected & set(by_request)
+
+
+def test_forest_from_files_without_ids(spark):
+    """Made-up files of indicators and a class, one of them with its columns turned round."""
+    root = new_work_dir(spark, "plain_csv")
+    rows = [(k % 2, 1 - k % 2, ["wet, \"cold\"", "dry"][k % 2]) for k in range(200)] + [(None, 1, "dry"), (2, 1, "dry"), (0, 1, None)]
+    table = spark.createDataFrame(rows, "cough int, rash int, prognosis string")
+    write_csv(table, f"{root}/a")
+    write_csv(table.select("prognosis", "rash", "cough"), f"{root}/b")
+    for multi_line in (True, False):
+        out = f"{root}/out_{multi_line}"
+        found = {r.class_name: r for r in training.forest_from_plain_csv(spark, [f"{root}/a", f"{root}/b"], out, multi_line).collect()}
+        assert set(found) == {"wet, \"cold\"", "dry"} and all(r.n_rows == 200 for r in found.values())
+        assert all(r.n_train + r.n_test == 200 and r.n_correct == r.n_test for r in found.values())
+        assert abs(sum(r.n_test for r in found.values()) - 80) <= 2 * math.sqrt(400)
+        assert load_model([f"{out}/model"]).model is not None
+        assert spark.read.parquet(f"{out}/predictions").count() == sum(r.n_test for r in found.values())
+        assert {r.value for r in spark.read.parquet(f"{out}/metrics").collect()} == {1.0}
+    with pytest.raises(FileExistsError):
+        training.forest_from_plain_csv(spark, [f"{root}/a"], out)
+
+
+def test_feature_importance_ranks_the_telling_indicator_first(spark):
+    root = new_work_dir(spark, "importance")
+    rows = [(k, k % 2, k // 2 % 2, 0, "xy"[k % 2], None) for k in range(200)]
+    table = spark.createDataFrame(rows, "case_id long, a int, b int, same int, prognosis string, recorded_at timestamp")
+    table.write.parquet(f"{root}/symptom_cases.parquet")
+    found = [tuple(r) for r in training.forest_feature_importance(spark, root).orderBy("rank").collect()]
+    assert [r[0] for r in found] == [1, 2, 3] and found[0][1] == "a" and found[-1][1:] == ("same", 0.0)
+    assert sum(r[2] for r in found) == pytest.approx(1)
+
+
 def test_jobs_take_empty_tables(spark, sf0001):
     root = new_work_dir(spark, "empty")
     read_requests(spark, sf0001).limit(0).write.parquet(f"{root}/symptom_requests.parquet")
@@ -200,7 +299,7 @@ def test_training_table_merges_spellings_and_sets_cases_aside(spark):
     aside = spark.read.parquet(f"{out}/cases/outcome=quarantined").collect()
     assert {r.case_id: r.reason for r in aside} == {6: "null_flag", 7: "non_binary_flag", 8: "null_class", 9: "null_class"}
     assert {(r.spelling, r.class_name, r.n_cases) for r in spark.read.parquet(f"{out}/spellings").collect()} == {
-        ("Flu", "flu", 1), ("flu", "flu", 2), ("Bad cold", "Bad cold", 1), ("bad cold", "Bad cold", 1)
+        ("Flu", "flu", 1), ("flu", "flu", 1), (" flu\t", "flu", 1), ("Bad  cold", "Bad cold", 1), ("bad cold", "Bad cold", 1)
     }
 
 
@@ -208,6 +307,7 @@ def test_models_are_compared_on_cases_that_all_have_scored(spark):
     # Made-up predictions; the runs number their classes differently.
     new = spark.createDataFrame([(1, "a", "a"), (2, "b", "a"), (3, "b", "b")], "case_id long, true_class string, predicted_class string")
     scores = spark.createDataFrame([(1, 1, 0.0), (1, 2, 1.0), (1, 3, 1.0), (2, 1, 1.0), (2, 2, 1.0)], "run_id long, case_id long, prediction double")
+    scores = scores.union(spark.createDataFrame([(3, 1, 0.0)], scores.schema))  # a run without an entry
     runs = spark.createDataFrame([(1, "decision_tree", ["a", "b"]), (2, "random_forest", ["b", "a"])], "run_id long, estimator string, labels array<string>")
     found = {r.model: r for r in training.compare_on_holdout(new, scores, runs).collect()}
     assert {m: (r.estimator, r.n_scored, r.accuracy) for m, r in found.items()} == {
