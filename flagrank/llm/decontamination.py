@@ -22,6 +22,8 @@ from flagrank.sources.tables import table_path
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 8 << 20
+# Item ids in one batch of results, about.
+BATCH_NAMES = 1 << 18
 MATCH = {"item": pa.string(), "item_start": pa.int64(), "start": pa.int64(), "length": pa.int64()}
 
 # Letters and digits stay, A-Z become a-z, other ASCII characters separate words.
@@ -77,6 +79,11 @@ class BenchmarkBlock:
         for k in np.flatnonzero(right > left):
             yield int(k), suffixes[left[k] : right[k]]
 
+    def names(self, prefixes: list[int]) -> list[str]:
+        """Sorted ids of the items that have one of ``prefixes``."""
+        own = np.concatenate([self.places[self.bounds[k] : self.bounds[k + 1], 0] for k in prefixes])
+        return sorted({self.items[item] for item in np.unique(own).tolist()})
+
     def longest(self, found: list[tuple[int, np.ndarray]]) -> np.ndarray:
         """Rows ``(start, item, item start, length)`` of the longest matches that
         the prefixes ``found`` make up: those that go on in text and item alike."""
@@ -116,10 +123,10 @@ def benchmark_blocks(
         yield BenchmarkBlock(block, window)
 
 
-def benchmark_hits(texts: DataFrame, block: BenchmarkBlock) -> DataFrame:
-    """``(doc_id, n_words, spans, items, matches)`` for every document: its words,
-    the merged spans of words covered by the block, the items that occur, and the
-    longest matches with each; null if there are none."""
+def benchmark_hits(texts: DataFrame, block: BenchmarkBlock, longest: bool) -> DataFrame:
+    """``(doc_id, row, n_words, spans, items, matches)`` for every document: its words,
+    the merged spans of words covered by the block, the items that occur, and, if
+    asked for, the ``longest`` matches with each; null if there are none."""
     sent = texts.sparkSession.sparkContext.broadcast(block)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,12 +143,14 @@ def benchmark_hits(texts: DataFrame, block: BenchmarkBlock) -> DataFrame:
             for end, part in zip(ends, parts):
                 ids[end - 1 - len(part) : end - 1] = part
             starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-            change, matches = np.zeros(at + 1, np.int64), {}
+            change, matches, windows = np.zeros(at + 1, np.int64), {}, {}
             hits = list(block.find(ids))
             for k, places in hits:
                 np.add.at(change, places, 1)
                 np.add.at(change, places + block.lengths[k], -1)
-            for start, item, item_start, length in block.longest(hits).tolist():
+                for doc in np.unique(np.searchsorted(starts, places, "right") - 1).tolist():
+                    windows.setdefault(doc, []).append(k)
+            for start, item, item_start, length in block.longest(hits).tolist() if longest else ():
                 doc = int(np.searchsorted(starts, start, "right")) - 1
                 match = (block.items[item], item_start, start - int(starts[doc]), length)
                 matches.setdefault(doc, []).append(dict(zip(MATCH, match)))
@@ -149,29 +158,34 @@ def benchmark_hits(texts: DataFrame, block: BenchmarkBlock) -> DataFrame:
             spans = edges.reshape(-1, 2)
             of = np.searchsorted(starts, spans[:, 0], "right") - 1
             bounds = np.searchsorted(of, np.arange(len(ends) + 1)).tolist()
-            found = [
-                [{"start": a, "end": b} for a, b in (spans[i:j] - start).tolist()] or None
-                for i, j, start in zip(bounds, bounds[1:], starts.tolist())
-            ]
-            matched = [matches.get(doc) for doc in range(len(ends))]
-            names = [x and sorted({m["item"] for m in x}) for x in matched]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array(map(len, parts), pa.int64()),
-                    pa.array(found, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                    pa.array(names, pa.list_(pa.string())),
-                    pa.array(matched, pa.list_(pa.struct(list(MATCH.items())))),
-                ],
-                ["doc_id", "n_words", "spans", "items", "matches"],
-            )
+            names, first, size = [], 0, 0
+            for doc in range(len(ends)):
+                names.append(block.names(windows[doc]) if doc in windows else None)
+                size += len(names[-1] or ())
+                if doc + 1 == len(ends) or size >= BATCH_NAMES:
+                    own = range(first, doc + 1)
+                    found = [
+                        [{"start": a, "end": b} for a, b in (spans[bounds[k] : bounds[k + 1]] - starts[k]).tolist()] or None
+                        for k in own
+                    ]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            *(batch.column(k).slice(first, len(own)) for k in (0, 2)),
+                            pa.array([len(parts[k]) for k in own], pa.int64()),
+                            pa.array(found, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+                            pa.array(names, pa.list_(pa.string())),
+                            pa.array([matches.get(k) for k in own], pa.list_(pa.struct(list(MATCH.items())))),
+                        ],
+                        ["doc_id", "row", "n_words", "spans", "items", "matches"],
+                    )
+                    names, first, size = [], doc + 1, 0
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     match = "item:string,item_start:long,start:long,length:long"
     return texts.mapInArrow(
         run,
-        f"doc_id {kind}, n_words long, spans array<struct<start:long,end:long>>, items array<string>, "
-        f"matches array<struct<{match}>>",
+        f"doc_id {kind}, row struct<a:long,b:long>, n_words long, spans array<struct<start:long,end:long>>, "
+        f"items array<string>, matches array<struct<{match}>>",
     )
 
 
@@ -181,20 +195,26 @@ def contamination(
     window: int = WINDOW_WORDS,
     id_col: str = "doc_id",
     text_col: str = "text",
+    longest: bool = False,
 ) -> DataFrame:
     """What every document shares with the benchmark.
 
     Returns ``doc_id, n_words, n_hit, spans, items, matches``: the document's words,
     those inside an occurrence of ``window`` consecutive item words (or of a
     whole shorter item), their merged spans, the sorted ids of items that
-    occur, and each longest match ``(item, item_start, start, length)``. Null and empty texts have no words and no hits, items without words
-    never match, an item without id is named by the empty string, repeated
-    rows are judged alike, and other columns are ignored.
+    occur, and, if ``longest``, each longest match ``(item, item_start, start,
+    length)``; a phrase of many items gives a match with each of them. Null and
+    empty texts have no words and no hits, items without words never match, an item
+    without id is named by the empty string. Documents that share an id keep their
+    own hits, repeated rows are judged alike, an empty documents table gives no
+    rows, and other columns are ignored.
     """
-    texts = docs.select(col(id_col).alias("doc_id"), col(text_col).cast("binary").alias("text"))
+    text = col(text_col).cast("binary")
+    row = F.struct(F.xxhash64(col(id_col), text).alias("a"), F.xxhash64(F.lit(1), text, col(id_col)).alias("b"))
+    texts = docs.select(col(id_col).alias("doc_id"), text.alias("text"), row.alias("row"))
     passes = [
-        stored(benchmark_hits(texts, block), "benchmark_hits") for block in benchmark_blocks(benchmark, window)
-    ] or [benchmark_hits(texts, BenchmarkBlock([], window))]
+        stored(benchmark_hits(texts, block, longest), "benchmark_hits") for block in benchmark_blocks(benchmark, window)
+    ] or [benchmark_hits(texts, BenchmarkBlock([], window), False)]
     found = reduce(DataFrame.unionByName, passes).filter("items is not null")
     covered = F.aggregate(
         "spans",
@@ -205,7 +225,7 @@ def contamination(
         ),
     )["n"]
     per_doc = (
-        found.groupBy(F.col("doc_id").alias("hit_id"))
+        found.groupBy("row")
         .agg(
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
@@ -213,7 +233,7 @@ def contamination(
         )
         .withColumn("n_hit", covered)
     )
-    return passes[0].select("doc_id", "n_words").join(per_doc, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left").select(
+    return passes[0].select("doc_id", "row", "n_words").join(per_doc, "row", "left").select(
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),

@@ -8,6 +8,7 @@ the best container is kept together with siblings that score like it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -21,7 +22,7 @@ from flagrank.sources.tables import table_path
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe noframes xmp".split())
 SKIPPED = frozenset(
-    "head nav header footer aside form button select option dialog menu svg math canvas object audio video".split()
+    "head nav header footer aside button select option dialog menu svg math canvas object audio video".split()
 ) | RAW
 # Elements that run inside a line of text; all others begin and end a block.
 INLINE = frozenset(
@@ -44,8 +45,9 @@ AROUND = frozenset(
     "search share sharing shoutbox sidebar signup social sponsor sponsored subscribe taboola toolbar widget".split()
 )
 
+# As in browsers, quotes count only after an equals sign.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+\"[^\"]*\"|=\s*+'[^']*'|[^>])*+)>", re.S
 )
 MARKS = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -56,6 +58,8 @@ NAMED_BY_TEXT = frozenset("p pre blockquote h1 h2 h3 h4 h5 h6".split())
 HINTED, MARKED = 1, 2
 # A marked part with fewer points is not article text.
 ARTICLE_POINTS = 2
+# Points reach so many containers; so far around the best one, paragraphs belong to it.
+LEVELS = 3
 
 
 class Element:
@@ -85,12 +89,39 @@ def _mark(marks: list[tuple[str, str]]) -> int:
     return mark
 
 
+class OpenTags:
+    """How many elements of each kind are open since the innermost scope, so that
+    no tag has to look through all elements around it."""
+
+    def __init__(self) -> None:
+        self.total: Counter[str] = Counter()
+        self.scopes: list[Counter[str]] = [Counter()]
+
+    def open(self, tag: str) -> None:
+        if tag in SCOPES:
+            self.scopes.append(Counter())
+        self.total[tag] += 1
+        self.scopes[-1][tag] += 1
+
+    def close_to(self, node: Element, tags: frozenset[str] | set[str]) -> Element:
+        """Close elements from ``node`` up to the first of ``tags``; returns its parent."""
+        while True:
+            self.total[node.tag] -= 1
+            self.scopes[-1][node.tag] -= 1
+            if node.tag in SCOPES:
+                self.scopes.pop()
+            if node.tag in tags:
+                return node.parent
+            node = node.parent
+
+
 def parse(html: str) -> Element:
     """The element tree, forgiving missing and stray end tags."""
     root = node = Element("body", None, False)
-    at, end, marked = 0, len(html), False
+    at, end, marked, tags = 0, len(html), False, OpenTags()
+    last = html.rfind(">")
     while at < end:
-        found = MARKUP.search(html, at)
+        found = MARKUP.search(html, at) if at <= last or html.find("<!", at) >= 0 else None
         if text := html[at : found.start() if found else end]:
             node.parts.append(unescape(text))
         if not found:
@@ -100,33 +131,29 @@ def parse(html: str) -> Element:
         if not tag:
             continue
         tag = tag.lower()
-        if closing:
-            up = node
-            while up and up.tag != tag:
-                up = up.parent
-            if up and up.parent:
-                node = up.parent
-            continue
         if tag in ("html", "body"):
             continue
-        ended = ENDS.get(tag) or ({"p"} if tag in ENDS_P else None)
-        if ended:
-            up = node
-            while up.parent and up.tag not in ended and (up.tag not in SCOPES or up.tag in ended):
-                up = up.parent
-            if up.parent and up.tag in ended:
-                node = up.parent
+        if closing:
+            if tags.total[tag]:
+                node = tags.close_to(node, {tag})
+            continue
+        ended = ENDS.get(tag) or ({"p"} if tag in ENDS_P else ())
+        if any(tags.scopes[-1][x] for x in ended):
+            node = tags.close_to(node, ended)
         marks = MARKS.findall(attributes) if attributes else []
         child = Element(tag, node, tag in SKIPPED or _hidden(marks))
         if marks and tag not in NAMED_BY_TEXT and tag not in ("article", "main"):
             child.mark = _mark(marks)
-            marked = marked or child.mark > 0
+        if tag == "form":  # some pages are one form as a whole
+            child.mark = child.mark or HINTED
+        marked = marked or child.mark > 0
         node.parts.append(child)
         if tag in RAW:
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
             at = close.end() if close else end
         elif tag not in VOID and not attributes.endswith("/"):
             node = child
+            tags.open(tag)
     if marked:
         _skip_marked(root)
     return root
@@ -216,22 +243,28 @@ def main_text(html: str | None) -> str:
     if not scored:
         return _text([root])
     best = max(scored, key=lambda x: x.score)
-    up = best
-    while up:  # a part of a marked-up article stands for all of it
-        if up.tag in ("article", "main"):
-            return _text([up])
+    whole, up = None, best
+    while up:  # a part of a marked-up article stands for all of it, and articles of one main part belong together
+        whole = up if up.tag in ("article", "main") else whole
         up = up.parent
-    if best.parent is None:
-        return _text([best])
-    near = [
-        x
-        for x in best.parent.parts
-        if x is best
-        or isinstance(x, Element)
-        and not x.skipped
-        and (x.score >= 0.2 * best.score or x.tag in PARAGRAPHS and 2 * x.linked < x.chars)
-    ]
-    return _text(near)
+    if whole:
+        return _text([whole])
+    kept, node = [best], best
+    for level in range(LEVELS):
+        if not node.parent:
+            break
+        around = node.parent.parts
+        at = next(k for k, x in enumerate(around) if x is node)
+        near = [[x for x in part if _belongs(x, best, level)] for part in (around[:at], around[at + 1 :])]
+        kept, node = near[0] + kept + near[1], node.parent
+    return _text(kept)
+
+
+def _belongs(part: str | Element, best: Element, level: int) -> bool:
+    """Whether a neighbour of the best container, or of one around it, is article text."""
+    if isinstance(part, str) or part.skipped:
+        return False
+    return level == 0 and part.score >= 0.2 * best.score or part.tag in PARAGRAPHS and 2 * part.linked < part.chars
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

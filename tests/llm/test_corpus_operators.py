@@ -257,11 +257,22 @@ def test_contamination_finds_longest_matches(spark):
     items = [("1", " ".join(one)), ("2", " ".join(two)), ("3", "short item")]
     text = " ".join(["x", *one[5:30], *two[2:20], "y", *one[:12], "short", "item"])
     docs = spark.createDataFrame([(1, "z"), (2, text)], "doc_id long, text string").coalesce(1)
-    got = _by_id(decontamination.contamination(docs, spark.createDataFrame(items, "item_id string, text string")))
+    got = _by_id(decontamination.contamination(docs, spark.createDataFrame(items, "item_id string, text string"), longest=True))
     assert got[1].matches == []
     assert list(map(tuple, got[2].matches)) == [("1", 0, 45, 12), ("1", 5, 1, 25), ("2", 2, 26, 18), ("3", 0, 57, 2)]
 
 
+def test_contamination_of_texts_that_share_an_id_and_of_items_that_share_a_phrase(spark):
+    phrase = _words(60, 10)
+    items = spark.createDataFrame([(k, f"{phrase} {_words(100 + k, 3)}") for k in range(3000)], "item_id long, text string")
+    docs = [(None, phrase), (None, "other"), (1, f"x {phrase}"), (1, "other"), (1, "other")] + [(2 + k, phrase) for k in range(500)]
+    found = decontamination.contamination(spark.createDataFrame(docs, "doc_id long, text string"), items)
+    rows = found.selectExpr("doc_id", "n_words", "n_hit", "size(items)").collect()
+    assert sorted(map(tuple, rows), key=repr) == sorted(
+        [(i, len(t.split()), 10 if phrase in t else 0, 3000 if phrase in t else 0) for i, t in docs], key=repr
+    )
+
+
 def test_mix_reaches_capped_targets(spark):
     rows = [(i, _words(i, 5 + i % 30)) for i in range(900)] + [(900, None)]
     got = mixing.mix_sources(_table(spark, rows)).collect()
