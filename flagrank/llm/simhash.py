@@ -1,16 +1,17 @@
 """SimHash near-duplicates by tiled exact comparison.
 
-Fingerprints are compared as numbers: exclusive-or, then a bit count. Distinct
-fingerprints are laid in tiles by the population counts of their four 16-bit
-quarters. Two fingerprints within a radius have quarter counts that differ by
-no more than the radius in sum, so all other pairs of tiles are skipped without
-losing a link. Equal fingerprints meet before that, by grouping.
+Fingerprints are compared as numbers: exclusive-or, then a bit count. If they are
+cut into two parts more than bits may differ, two close fingerprints have at least
+two equal parts. So only those with two equal parts meet, for each choice of parts,
+in tiles of equal population count. Pairs of tiles whose counts differ beyond the
+radius are skipped. Neither loses a link. Equal fingerprints meet before that, by
+grouping.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -79,34 +80,43 @@ def _close_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.n
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
+def part_masks(radius: int) -> list[int]:
+    """Masks, as signed numbers, for every choice of two of ``radius + 2`` parts of 64 bits."""
+    edges = [64 * k // (radius + 2) for k in range(radius + 3)]
+    parts = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+    masks = [a | b for a, b in combinations(parts, 2)]
+    return [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
+
+
 def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
     """Links ``(a, b)`` that connect exactly the distinct fingerprints within
     ``radius`` bits of each other, directly or through others. Each pair of
     tiles returns a spanning set of its links, so a dense cluster gives no more
     links than it has members."""
-    quarters = [F.bit_count(F.shiftrightunsigned("print", 16 * k).bitwiseAND(65535)).cast("int") for k in range(4)]
-    placed = prints.select("print", *[q.alias(f"q{k}") for k, q in enumerate(quarters)])
-    cell = ["q0", "q1", "q2", "q3"]
-    # There are at most 17 ** 4 cells, whatever the data.
-    blocks = placed.groupBy(*cell).agg(F.ceil(F.count("*") / TILE_ROWS).alias("blocks"))
+    parts = [
+        F.struct(F.lit(k).alias("part"), F.col("print").bitwiseAND(F.lit(mask).cast("long")).alias("value"))
+        for k, mask in enumerate(part_masks(radius))
+    ]
+    placed = prints.select("print", F.bit_count("print").alias("bits"), F.inline(F.array(*parts)))
+    group = ["part", "value"]
+    shared = stored(placed.groupBy(*group).agg(F.count("*").alias("n")).filter("n > 1"), "shared_parts")
     tiles = stored(
-        placed.join(F.broadcast(blocks), cell)
-        .withColumn("block", F.pmod(F.xxhash64("print"), F.col("blocks")))
-        .groupBy(*cell, "block")
+        placed.join(shared, group)
+        .withColumn("block", F.pmod(F.xxhash64("print"), F.ceil(F.col("n") / TILE_ROWS)))
+        .groupBy(*group, "bits", "block")
         .agg(F.collect_list("print").alias("prints")),
         "simhash_tiles",
     )
-    steps = [
-        d for d in product(range(-radius, radius + 1), repeat=4) if sum(map(abs, d)) <= radius and d >= (0, 0, 0, 0)
-    ]
-    step = F.explode(F.array(*[F.struct(*[F.lit(x).alias(f"d{k}") for k, x in enumerate(d)]) for d in steps]))
-    left = tiles.select(*cell, F.col("block").alias("left_block"), F.col("prints").alias("left"), step.alias("d")).select(
-        *[(F.col(f"q{k}") + F.col(f"d.d{k}")).alias(f"q{k}") for k in range(4)],
-        "left_block",
-        "left",
-        (F.col("d") == F.struct(*[F.lit(0).alias(f"d{k}") for k in range(4)])).alias("same"),
+    left = tiles.select(
+        *group,
+        F.col("bits").alias("left_bits"),
+        F.col("block").alias("left_block"),
+        F.col("prints").alias("left"),
+        F.explode(F.sequence("bits", F.col("bits") + radius)).alias("bits"),
     )
-    pairs = left.join(tiles, cell).filter(~F.col("same") | (F.col("left_block") <= F.col("block")))
+    other = (F.col("left_bits") < F.col("bits")) | (F.col("left_block") < F.col("block"))
+    own = (F.col("left_bits") == F.col("bits")) & (F.col("left_block") == F.col("block")) & (F.size("left") > 1)
+    pairs = left.join(tiles, [*group, "bits"]).filter(other | own)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
