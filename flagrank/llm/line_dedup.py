@@ -113,11 +113,11 @@ def token_rarity(texts: DataFrame, words_each: int) -> np.ndarray:
 
 
 def tokenised_lines(texts: DataFrame, words_each: int, similarity: float) -> DataFrame:
-    """``(doc_id, row, line, set_key, leading, tokens)`` for every line with a word.
+    """``(doc_id, row, line, set_key, size, leading)`` for every line with a word.
 
-    ``leading`` has the tokens, rarest first, of which a similar line must share
-    one; ``tokens`` has all of them, in 32 bits each. Of equal lines that are hashed
-    together, only one carries them.
+    ``size`` counts its different tokens. ``leading`` has those, rarest first, of
+    which a similar line must share one; of equal lines that are hashed together,
+    only one carries them.
     """
     sent = texts.sparkSession.sparkContext.broadcast(token_rarity(texts, words_each))
 
@@ -138,27 +138,58 @@ def tokenised_lines(texts: DataFrame, words_each: int, similarity: float) -> Dat
                 set_keys = np.add.reduceat(_mixed(tokens), starts).view(np.int64)
                 carries = np.zeros(len(starts), bool)
                 carries[np.unique(set_keys, return_index=True)[1]] = True
-                carried = np.repeat(carries, sizes)
-                leads = carried & (np.arange(len(line)) - np.repeat(starts, sizes) < np.repeat(first, sizes))
+                leads = np.repeat(carries, sizes) & (np.arange(len(line)) - np.repeat(starts, sizes) < np.repeat(first, sizes))
                 columns = [
                     batch.column("doc_id").take(pa.array(ats[line[starts]])),
                     batch.column("row").take(pa.array(ats[line[starts]])),
                     pa.array(numbers[line[starts]].astype(np.int32)),
                     pa.array(set_keys),
+                    pa.array(sizes.astype(np.int32)),
                     _lists(first * carries, tokens[leads].view(np.int64)),
-                    _lists(sizes * carries, tokens[carried].astype(np.uint32).view(np.int32)),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "line", "set_key", "leading", "tokens"])
-
-    def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]).astype(np.int32)), pa.array(values))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "line", "set_key", "size", "leading"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     return texts.select("doc_id", "row", "text").mapInArrow(
-        run, f"doc_id {kind}, row long, line int, set_key long, leading array<long>, tokens array<int>"
+        run, f"doc_id {kind}, row long, line int, set_key long, size int, leading array<long>"
     )
 
 
+def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]).astype(np.int32)), pa.array(values))
+
+
+def line_tokens(texts: DataFrame, wanted: DataFrame, words_each: int) -> DataFrame:
+    """``(set_key, tokens)`` of the lines ``wanted(set_key, row, line)``, 32 bits a token.
+
+    Few lines are ever compared, so their tokens are hashed again from the texts
+    and those of all others are never stored or sent."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            places = batch.column("wanted")
+            own = np.repeat(np.arange(len(batch)), places.value_lengths().to_numpy(zero_copy_only=False))
+            line, key = (x.to_numpy(zero_copy_only=False) for x in places.flatten().flatten())
+            sought = own << 32 | line
+            order = np.argsort(sought)
+            sought, key = sought[order], key[order]
+            for ats, numbers, piece in pieces(batch.column("text")):
+                tokens, of = shingles(piece, words_each)
+                found = (ats << 32 | numbers)[of]
+                at = np.minimum(np.searchsorted(sought, found), len(sought) - 1)
+                hit = sought[at] == found
+                distinct = np.unique(at[hit] << 32 | tokens[hit].astype(np.uint32).astype(np.int64))
+                at = distinct >> 32
+                starts = np.flatnonzero(np.diff(at, prepend=-1))
+                lists = _lists(np.diff(starts, append=len(at)), distinct.astype(np.uint32).view(np.int32))
+                yield pa.RecordBatch.from_arrays([pa.array(key[at[starts]]), lists], ["set_key", "tokens"])
+
+    places = wanted.groupBy("row").agg(F.collect_set(F.struct("line", "set_key")).alias("wanted"))
+    found = texts.select("row", "text").join(places, "row").select("text", "wanted")
+    tokens = found.mapInArrow(run, "set_key long, tokens array<int>")
+    return tokens.groupBy("set_key").agg(F.any_value("tokens").alias("tokens"))  # repeated documents give a line again
+
+
 def shared_leading_tokens(lines: DataFrame, similarity: float) -> DataFrame:
     """``(token, set_key, size, at)`` for the leading tokens over which two
     different lines can match.
@@ -167,7 +198,7 @@ def shared_leading_tokens(lines: DataFrame, similarity: float) -> DataFrame:
     tokens follow as two lines of its size must share. Without such a line, a
     token leads to no match, however many lines it is in.
     """
-    entries = lines.select("set_key", F.size("tokens").alias("size"), F.posexplode("leading").alias("at", "token"))
+    entries = lines.select("set_key", "size", F.posexplode("leading").alias("at", "token"))
     early = F.col("size") - F.col("at") >= _least_common(F.col("size"), F.col("size"), similarity)
     shared = (
         entries.groupBy("token")
@@ -183,11 +214,13 @@ def _least_common(size: Column, other: Column, similarity: float) -> Column:
     return F.lit(similarity / (1 + similarity)) * (size + other) - 1e-9
 
 
-def lines_with_earlier_match(sets: DataFrame, lists: DataFrame, tokens: DataFrame, similarity: float) -> DataFrame:
+def lines_with_earlier_match(
+    sets: DataFrame, lists: DataFrame, texts: DataFrame, words_each: int, similarity: float
+) -> DataFrame:
     """``set_key`` of every line of ``sets(set_key, first)`` that is similar to an earlier one."""
     later = earlier = stored(lists.join(sets, "set_key"), "line_lists")
-    needed = tokens.filter(F.size("tokens") > 0).join(later.select("set_key").distinct(), "set_key", "left_semi")
-    tokens = stored(needed.groupBy("set_key").agg(F.any_value("tokens").alias("tokens")), "line_tokens")
+    wanted = later.select("set_key", "first.row", "first.line").distinct()
+    tokens = stored(line_tokens(texts, wanted, words_each), "line_tokens")
     found, at_once = sets.select("set_key").limit(0), FIRST_HEADS
     while not earlier.isEmpty():
         heads = stored(
@@ -253,7 +286,7 @@ def remove_repeated_lines(
     lines = stored(tokenised_lines(texts, words_each, similarity), "tokenised_lines")
     sets = stored(lines.groupBy("set_key").agg(F.min(F.struct("doc_id", "row", "line")).alias("first")), "line_sets")
     lists = shared_leading_tokens(lines, similarity)
-    dropped = lines_with_earlier_match(sets, lists, lines.select("set_key", "tokens"), similarity)
+    dropped = lines_with_earlier_match(sets, lists, texts, words_each, similarity)
     stays = sets.join(dropped, "set_key", "left_anti").select("first.row", "first.line")
     gone = stored(
         lines.select("row", "line").join(stays, ["row", "line"], "left_anti").groupBy("row").agg(F.collect_set("line").alias("gone")),
