@@ -1,136 +1,199 @@
-"""A bitwise context-mixing model of how new words are spelled.
-
-Words are predicted bit by bit. Several predictors look at different hashed
-contexts (the last two bytes, and the last three or four in texts of the same
-kind) and keep how often a 1 followed. They count each distinct word once,
-whatever its frequency, which is what spells new words best. A mixer combines
-them in the logistic domain, with weights gated by how often the two longest
-contexts were seen and learned online; a last table adapts the mixed probability
-to what was observed at that probability.
+"""A bitwise context-mixing model of coded symbols.
+
+A symbol is a short string of bits, predicted one after the other. Several
+predictors look at different hashed contexts of the symbol and keep how often a 0
+and a 1 followed. A mixer combines them in the logistic domain, with weights that
+are gated by how often the two longest contexts were seen and learned online; a
+last table adapts the mixed probability to what was observed at that probability.
+
+Spark counts the contexts of all symbols. Tables have a fixed number of slots, so
+they fit in every executor, however long the input is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# Slots of each predictor's table: two bytes of context, and three and four bytes
-# in texts of one kind. There are only so many, however many words there are.
-TABLE_BITS = (18, 22, 23)
-PREDICTORS = len(TABLE_BITS)
 LEVELS = 8
-OFFSETS = np.cumsum([0, *(1 << b for b in TABLE_BITS)])
-SLOTS = int(OFFSETS[-1])
 GATES = LEVELS * LEVELS
 STEPS = 49
-MIX = np.uint64(0xD6E8FEB86659FD93)
-CHUNK = 20_000
-# Slots whose tables are worked out at a time, to keep memory low.
-PART = 1 << 20
-NODE = (np.arange(512, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(20)
+# Of all rows, one in this many sets the mixing weights, on counts of the others.
+WEIGHT_ROWS = 8
+# Slots that are summed up together.
+BLOCK = 1 << 16
+# Added to the counts of 0 and 1; how often an unseen adaptation counts.
+PRIOR, ADAPTED_PRIOR = 0.05, 20.0
+MIX = np.uint32(0x9E3779B1), np.uint32(0x85EBCA77)
+
+
+class Symbols(NamedTuple):
+    """Codes start at the highest of 32 bits. ``contexts`` has one hash per predictor and symbol."""
+
+    codes: np.ndarray
+    lengths: np.ndarray
+    contexts: list[np.ndarray]
+
+
+def mixed_hash(x: np.ndarray) -> np.ndarray:
+    x = (x ^ x >> np.uint32(15)) * MIX[1]
+    return x ^ x >> np.uint32(13)
 
 
 def squash(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
-
-
-def bits(words: Sequence[bytes], kinds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Words that are still going on, their slots and their bit, for every bit
-    in turn. Each word brings its own last byte."""
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    order = np.argsort(-lengths, kind="stable")
-    flat = np.frombuffer(b"".join(words), np.uint8)
-    starts = (np.cumsum(lengths) - lengths)[order]
-    lengths = lengths[order]
-    last = np.zeros((4, len(words)), np.uint64)
-    kind = (kinds[order].astype(np.uint64) + np.uint64(1)) * MIX
-    for at in range(int(lengths[0]) if len(words) else 0):
-        n = int(np.searchsorted(-lengths, -at, "left"))
-        byte = flat[starts[:n] + at].astype(np.uint64)
-        one, two, three, four = last[:, :n]
-        pair = one | two << np.uint64(8)
-        triple = pair | three << np.uint64(16)
-        quad = triple | four << np.uint64(24)
-        own = kind[:n]
-        contexts = [x * MIX >> np.uint64(24) for x in (pair, triple ^ own, quad ^ own)]
-        node = np.ones(n, np.uint64)
-        for k in range(7, -1, -1):
-            spread = NODE[node]
-            slots = np.empty((PREDICTORS, n), np.int64)
-            for j in range(PREDICTORS):
-                slots[j] = (contexts[j] + spread & np.uint64((1 << TABLE_BITS[j]) - 1)) + np.uint64(OFFSETS[j])
-            bit = byte >> np.uint64(k) & np.uint64(1)
-            yield order[:n], slots, bit.astype(np.int64)
-            node = node << np.uint64(1) | bit
-        last[1:, :n] = last[:3, :n].copy()
-        last[0, :n] = byte
-
-
-def count_bits(words: Sequence[bytes], kinds: np.ndarray, seen: np.ndarray) -> None:
-    """Add to ``seen`` (2 by ``SLOTS``) how often 0 and 1 followed each context.
-    Every word and kind must come once."""
-    for at in range(0, len(words), CHUNK):
-        for _, slots, bit in bits(words[at : at + CHUNK], kinds[at : at + CHUNK]):
-            for j in range(PREDICTORS):
-                np.add.at(seen.ravel(), slots[j] + bit * SLOTS, np.float32(1))
+    return 1 / (1 + np.exp(-x))
+
+
+def _by_bit(symbols: Symbols, sizes: tuple[int, ...]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """The next bit of all symbols that go on, the longest first, and its slots."""
+    starts = np.cumsum([0, *(1 << b for b in sizes)])
+    going = len(symbols.codes) - np.cumsum(np.bincount(symbols.lengths, minlength=1))
+    node = np.ones(len(symbols.codes), np.uint32)
+    for depth, n in enumerate(going[going > 0]):
+        node = node[:n]
+        place = node * MIX[0]
+        slots = [
+            (mixed_hash(c[:n] + place) >> np.uint32(32 - b)).astype(np.int64) + at
+            for c, b, at in zip(symbols.contexts, sizes, starts)
+        ]
+        bit = symbols.codes[:n] >> np.uint32(31 - depth) & np.uint32(1)
+        yield bit, slots
+        node = node << np.uint32(1) | bit
+
+
+def _longest_first(symbols: Symbols) -> tuple[np.ndarray, Symbols]:
+    order = np.argsort(np.uint8(255) - symbols.lengths, kind="stable")
+    return order, Symbols(symbols.codes[order], symbols.lengths[order], [c[order] for c in symbols.contexts])
 
 
 class ContextMixer:
-    """Tables, mixing weights and final adaptation; scores words on their own."""
-
-    def __init__(self, seen: np.ndarray) -> None:
-        zeros, ones = seen
-        self.table = np.empty(SLOTS, np.float32)
-        self.level = np.empty(SLOTS - OFFSETS[1], np.uint8)
-        for at in range(0, SLOTS, PART):
-            part = slice(at, at + PART)
-            self.table[part] = np.log(ones[part] + 0.02) - np.log(zeros[part] + 0.02)
-        for at in range(0, len(self.level), PART):
-            part = slice(OFFSETS[1] + at, OFFSETS[1] + at + PART)
-            level = np.log2(zeros[part] + ones[part] + 1) / 1.5
-            self.level[at : at + PART] = np.minimum(np.ceil(level), LEVELS - 1)
-        self.weights = np.full((GATES, PREDICTORS), 0.2, np.float32)
-        self.adapted = np.tile(squash(np.linspace(-12, 12, STEPS)), (GATES, 1))
-
-    def _mixed(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        inputs = self.table[slots]
-        three, four = self.level[slots[1:] - OFFSETS[1]].astype(np.int64)
-        gate = three * LEVELS + four
-        return inputs, gate, np.einsum("jn,nj->n", inputs, self.weights[gate])
-
-    def _refined(self, mixed: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        place = (np.clip(mixed, -11.999, 11.999) + 12) * ((STEPS - 1) / 24)
-        low = place.astype(np.int64)
-        part = place - low
-        p = (1 - part) * self.adapted[gate, low] + part * self.adapted[gate, low + 1]
-        return np.clip((squash(mixed) + p) / 2, 1e-7, 1 - 1e-7)
-
-    def fit(self, words: Sequence[bytes], kinds: np.ndarray, counts: np.ndarray, rounds: int = 8) -> None:
-        """Learn the weights online, bit after bit, then the adaptation, from
-        words that are not in the tables."""
-        prior = 2.0
-        hits, total = self.adapted * prior, np.full((GATES, STEPS), prior)
-        for turn in range(rounds):
-            for who, slots, bit in bits(words, kinds):
-                inputs, gate, mixed = self._mixed(slots)
-                p, weight = squash(mixed), counts[who]
-                slope = np.stack([np.bincount(gate, x * (bit - p) * weight, GATES) for x in inputs], axis=1)
-                bend = np.bincount(gate, (inputs**2).sum(axis=0) * p * (1 - p) * weight, GATES) + 50
-                self.weights += (0.5 * slope / bend[:, None]).astype(np.float32)
-                if turn == rounds - 1:
-                    near = np.rint((np.clip(mixed, -12, 12) + 12) * ((STEPS - 1) / 24)).astype(np.int64)
-                    np.add.at(hits, (gate, near), bit * weight)
-                    np.add.at(total, (gate, near), weight)
-        self.adapted = hits / total
-
-    def log10(self, words: Sequence[bytes], kinds: np.ndarray) -> np.ndarray:
-        """Log probability of each word's bytes, its last one included."""
-        out = np.zeros(len(words))
-        for start in range(0, len(words), CHUNK):
-            part = out[start : start + CHUNK]
-            for who, slots, bit in bits(words[start : start + CHUNK], kinds[start : start + CHUNK]):
-                _, gate, mixed = self._mixed(slots)
-                p = self._refined(mixed, gate)
-                part[who] += np.log10(np.where(bit == 1, p, 1 - p))
+    """Tables, mixing weights and final adaptation."""
+
+    def __init__(self, sizes: tuple[int, ...], seen: np.ndarray) -> None:
+        """``seen`` has how often 0 and 1 followed, for the slots of all predictors."""
+        self.sizes = sizes
+        self.weights = np.full((len(sizes), GATES), 1 / len(sizes), np.float32)
+        self.adapted = np.tile(squash(np.linspace(-12, 12, STEPS)).astype(np.float32), GATES)
+        self.use(seen)
+
+    def use(self, seen: np.ndarray) -> None:
+        self.table = np.empty(len(seen), np.float32)
+        self.level = np.empty(len(seen), np.uint8)
+        for at in range(0, len(seen), BLOCK):
+            zeros, ones = seen[at : at + BLOCK].T.astype(np.float32)
+            self.table[at : at + BLOCK] = np.log((ones + PRIOR) / (zeros + PRIOR))
+            self.level[at : at + BLOCK] = np.minimum(np.ceil(np.log2(zeros + ones + 1) / 1.5), LEVELS - 1)
+
+    def _mixed(self, slots: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        inputs = [self.table[s] for s in slots]
+        gate = self.level[slots[-2]] * np.uint8(LEVELS) + self.level[slots[-1]]
+        mixed = sum(x * w[gate] for x, w in zip(inputs, self.weights))
+        return inputs, gate, np.clip(mixed, -12, 12)
+
+    @staticmethod
+    def _step(mixed: np.ndarray, gate: np.ndarray) -> np.ndarray:
+        return gate.astype(np.int32) * STEPS + np.rint(mixed * 2).astype(np.int32) + STEPS // 2
+
+    def learn(self, symbols: Symbols, hits: np.ndarray, uses: np.ndarray) -> None:
+        """Improve the weights online, bit after bit. Adds what was observed at each
+        mixed probability to ``hits(2, GATES * STEPS)`` and how often each gate was
+        used to ``uses``."""
+        _, symbols = _longest_first(symbols)
+        for bit, slots in _by_bit(symbols, self.sizes):
+            inputs, gate, mixed = self._mixed(slots)
+            p = squash(mixed)
+            slope = np.stack([np.bincount(gate, x * (bit - p), GATES) for x in inputs])
+            bend = np.bincount(gate, sum(x * x for x in inputs) * p * (1 - p), GATES) + 50
+            self.weights += (0.5 * slope / bend).astype(np.float32)
+            step = self._step(mixed, gate)
+            hits += [np.bincount(step, bit, GATES * STEPS), np.bincount(step, minlength=GATES * STEPS)]
+            uses += np.bincount(gate, minlength=GATES)
+
+    def log10(self, symbols: Symbols) -> np.ndarray:
+        """Log probability of each symbol."""
+        order, symbols = _longest_first(symbols)
+        total = np.zeros(len(order), np.float32)
+        for bit, slots in _by_bit(symbols, self.sizes):
+            _, gate, mixed = self._mixed(slots)
+            p = np.clip((squash(mixed) + self.adapted[self._step(mixed, gate)]) / 2, 1e-6, 1 - 1e-6)
+            total[: len(bit)] += np.log10(np.where(bit == 1, p, 1 - p))
+        out = np.empty(len(order))
+        out[order] = total
         return out
+
+
+def _context_counts(rows: DataFrame, symbols: Callable[[pa.RecordBatch], Iterator[Symbols]], sizes: tuple[int, ...]) -> np.ndarray:
+    """How often 0 and 1 followed each context in all ``rows``."""
+    slots = sum(1 << b for b in sizes)
+
+    def blocks(seen: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for at, counts in seen.items():
+            yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([counts.tobytes()])], ["block", "counts"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(slots * 2, np.uint32)
+        for batch in batches:
+            for found in symbols(batch):
+                for bit, places in _by_bit(_longest_first(found)[1], sizes):
+                    for place in places:
+                        np.add.at(seen, place * 2 + bit, np.uint32(1))
+        parts = np.split(seen, range(2 * BLOCK, 2 * slots, 2 * BLOCK))
+        yield from blocks({at: part for at, part in enumerate(parts) if part.any()})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = {}
+        for batch in batches:
+            for at, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
+                counts = np.frombuffer(counts.as_buffer(), np.uint32)
+                seen[at] = seen[at] + counts if at in seen else counts.copy()
+        yield from blocks(seen)
+
+    schema = "block int, counts binary"
+    sums = rows.mapInArrow(count, schema).repartition("block").mapInArrow(add, schema)
+    seen = np.zeros((slots, 2), np.uint32)
+    found = sums.toArrow()  # at most ``slots`` pairs of numbers
+    for at, counts in zip(found["block"].to_pylist(), found["counts"]):
+        part = np.frombuffer(counts.as_buffer(), np.uint32).reshape(-1, 2)
+        seen[at * BLOCK :][: len(part)] = part
+    return seen
+
+
+def fit_mixer(
+    rows: DataFrame, part: str, symbols: Callable[[pa.RecordBatch], Iterator[Symbols]], sizes: tuple[int, ...]
+) -> ContextMixer:
+    """A mixer that has learned from the symbols of all ``rows``.
+
+    Column ``part`` has a hash of each row. One part of the rows sets the weights,
+    on tables that have only seen the others; then its symbols are counted too.
+    """
+    chosen = F.pmod(F.col(part), F.lit(WEIGHT_ROWS)) == 0
+    seen = _context_counts(rows.filter(~chosen), symbols, sizes)
+    mixer = ContextMixer(sizes, seen)
+    sent = rows.sparkSession.sparkContext.broadcast(mixer)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = ContextMixer.__new__(ContextMixer)
+        own.__dict__ = sent.value.__dict__ | {"weights": sent.value.weights.copy()}
+        hits, uses = np.zeros((2, GATES * STEPS)), np.zeros(GATES)
+        for batch in batches:
+            for found in symbols(batch):
+                own.learn(found, hits, uses)
+        learned = [(own.weights * uses).ravel(), uses, hits.ravel()]
+        values = np.concatenate(learned)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["at", "value"])
+
+    sums = rows.filter(chosen).mapInArrow(learn, "at long, value double").groupBy("at").agg(F.sum("value").alias("value"))
+    found = sums.toArrow()  # one row for each weight and adaptation
+    values = np.zeros((len(sizes) + 1) * GATES + 2 * GATES * STEPS)
+    values[found["at"].to_numpy()] = found["value"].to_numpy()
+    weights, uses, hits = np.split(values, np.cumsum([len(sizes) * GATES, GATES]))
+    mixer.weights = ((weights.reshape(-1, GATES) + mixer.weights) / (uses + 1)).astype(np.float32)
+    ones, total = hits.reshape(2, -1)
+    mixer.adapted = ((ones + ADAPTED_PRIOR * mixer.adapted) / (total + ADAPTED_PRIOR)).astype(np.float32)
+    mixer.use(seen + _context_counts(rows.filter(chosen), symbols, sizes))
+    return mixer

@@ -1,19 +1,21 @@
 """Scores whole texts with a language model of the corpus.
 
-A word is predicted from the word before it. What was counted after that word is
-mixed with how often the word occurs in texts of the same kind, that with how
-often it occurs at all, and that with a context-mixing model of spellings, so new
-words have a probability too. All counts are exact and grow with the corpus.
-Each distinct pair of words is scored once. Frequent pairs, of which there can
-only be so many, are looked up where a text is read; only the rest travel to
-their counts.
+Every word is coded in bits, few for a common one, and context mixing predicts each
+bit from the words before it. Rare words share one code. Which of them it is follows
+from how often each occurs, counted exactly over the whole corpus, and from a second
+context-mixing model of how words are spelled, so new words have a probability too.
+
+Codes of common words, of which there can only be so many, are sent to every task,
+where texts are scored as they are read. Only rare words travel to their counts.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import heapq
 from collections.abc import Iterator
 from math import log10
+from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagrank.functions.columns import col
-from flagrank.llm.context_mixing import SLOTS, ContextMixer, count_bits
+from flagrank.llm.context_mixing import MIX, ContextMixer, Symbols, fit_mixer, mixed_hash
 from flagrank.session import stored
 from flagrank.sources.tables import table_path
 
-# A text's kind is the list that most of its words are in, the first of equal ones.
+# A text leans to the list that most of its words so far are in, the first of equal ones.
 KINDS = tuple(
     frozenset(x.encode().split())
     for x in (
@@ -36,146 +38,164 @@ KINDS = tuple(
     )
 )
 END = b"\n"
-# A pair with at least this share of all pairs is frequent; so at most that many are.
-FREQUENT = 200_000
-# Taken from every count and given to what the shorter context predicts.
+# A word with at least this share of all tokens is common; so at most that many are.
+COMMON = 1 << 17
+MAX_COMMON_BYTES = 64
+# Taken from the count of every rare word and given to spellings.
 DISCOUNT = 0.75
-MAX_FREQUENT_BYTES = 64
-# Bounds of the sample that sets the mixing weights: texts, and distinct words.
-FIT_TEXTS = 5_000
-FIT_WORDS = 100_000
-# Table entries that are brought to the driver at a time.
-SLOTS_AT_ONCE = 1 << 20
-
-
-def _counted(text: bytes | None) -> tuple[int, int, Counter]:
-    """Kind of a text, its number of tokens, and how often it has each pair of
-    neighbours. Its start counts as the end of another text."""
-    tokens = (text or b"").lower().split()
-    counts = Counter(tokens)
-    kind = max(range(len(KINDS)), key=lambda k: sum(counts[w] for w in KINDS[k]))
-    return kind, len(tokens) + 1, Counter(zip([END, *tokens], [*tokens, END]))
-
-
-def pair_counts(texts: DataFrame) -> DataFrame:
-    """``(before, word, kind, learned, fitted)`` over all ``texts(text, role)``: how
-    often pairs occur in texts whose role is 1 (learning) and 2 (setting weights)."""
+# Bytes of text that are worked on together; a longer text is taken whole.
+PIECE_BYTES = 2 << 20
+# Slots, as powers of two, for the kind of text, the word before and the two words before.
+WORD_TABLES = (20, 22, 21)
+# The same for the two, three and four bytes before.
+SPELLING_TABLES = (18, 20, 20)
+
+
+class Piece(NamedTuple):
+    """Some texts of a batch: where each one's tokens end, and the number of each
+    token in the list of different words."""
+
+    first: int
+    ends: np.ndarray
+    tokens: np.ndarray
+    words: list[bytes]
+
+
+def pieces(texts: pa.Array) -> Iterator[Piece]:
+    tokens, ends, size, first = [], [], 0, 0
+    for at, text in enumerate(texts):
+        text = text.as_py() or b""
+        tokens += text.lower().split()
+        tokens.append(END)
+        ends.append(len(tokens))
+        size += len(text)
+        if size >= PIECE_BYTES or at == len(texts) - 1:
+            coded = pa.array(tokens, pa.large_binary()).dictionary_encode()
+            yield Piece(first, np.array(ends), coded.indices.to_numpy(), coded.dictionary.to_pylist())
+            tokens, ends, size, first = [], [], 0, at + 1
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """``(word, count)`` of every word, counted in the ``texts(text, learns)`` that
+    the model learns from."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            totals = [[Counter() for _ in KINDS] for _ in range(3)]
-            for text, role in zip(batch.column("text"), batch.column("role").to_pylist()):
-                kind, _, counts = _counted(text.as_py())
-                totals[role][kind].update(counts)
-            for kind in range(len(KINDS)):
-                pairs = list(set().union(*(t[kind] for t in totals)))
-                sides = [pa.array([x[side] for x in pairs], pa.binary()) for side in (0, 1)]
-                sums = [pa.array([totals[role][kind][x] for x in pairs], pa.int64()) for role in (1, 2)]
-                kinds = pa.array(np.full(len(pairs), kind, np.int32))
-                yield pa.RecordBatch.from_arrays([*sides, kinds, *sums], ["before", "word", "kind", "learned", "fitted"])
-
-    return (
-        texts.mapInArrow(run, "before binary, word binary, kind int, learned long, fitted long")
-        .groupBy("before", "word", "kind")
-        .agg(F.sum("learned").alias("learned"), F.sum("fitted").alias("fitted"))
-    )
-
+            learns = batch.column("learns").to_numpy(zero_copy_only=False)
+            for piece in pieces(batch.column("text")):
+                own = learns[piece.first : piece.first + len(piece.ends)]
+                counts = np.bincount(piece.tokens, np.repeat(own, np.diff(piece.ends, prepend=0)), len(piece.words))
+                columns = [pa.array(piece.words, pa.binary()), pa.array(counts.astype(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["word", "count"])
+
+    return texts.mapInArrow(run, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def code_lengths(weights: list[int]) -> np.ndarray:
+    """Bits of each symbol in a Huffman code."""
+    heap = [(w, k) for k, w in enumerate(weights)]
+    heapq.heapify(heap)
+    above, new = {}, len(weights)
+    while len(heap) > 1:
+        (one, a), (other, b) = heapq.heappop(heap), heapq.heappop(heap)
+        above[a] = above[b] = new
+        heapq.heappush(heap, (one + other, new))
+        new += 1
+    depth = np.zeros(new, np.uint8)
+    for k in range(new - 2, -1, -1):
+        depth[k] = depth[above[k]] + 1
+    return depth[: len(weights)]
+
+
+class WordCodes:
+    """Codes of common words; every other word has the last code."""
+
+    def __init__(self, words: list[bytes], counts: list[int], total: int) -> None:
+        self.number = {w: k for k, w in enumerate(words)}
+        self.counts = np.array([*counts, 0])
+        least = total // COMMON + 1
+        self.lengths = code_lengths([max(c, least) for c in (*counts, total - sum(counts))])
+        order = np.argsort(self.lengths, kind="stable")
+        sizes = np.uint64(1) << (np.uint64(32) - self.lengths[order].astype(np.uint64))
+        self.codes = np.zeros(len(order), np.uint32)
+        self.codes[order] = (np.cumsum(sizes) - sizes).astype(np.uint32)
+
+    def numbers(self, piece: Piece) -> np.ndarray:
+        """Number of the code of each different word."""
+        rare = len(self.number)
+        return np.fromiter((self.number.get(w, rare) for w in piece.words), np.int32, len(piece.words))
+
+    def symbols(self, piece: Piece, numbers: np.ndarray) -> Symbols:
+        """All tokens, with hashes of what came before each in its text."""
+        coded = numbers[piece.tokens]
+        starts = np.concatenate([[0], piece.ends[:-1]])
+        hashes = np.fromiter(map(crc32, piece.words), np.uint32, len(piece.words))[piece.tokens]
+        start = np.uint32(crc32(END))
+        before = np.concatenate([[start], hashes[:-1]])
+        before[starts] = start
+        second = np.concatenate([[start], before[:-1]])
+        second[starts] = start
+        kind, most = np.zeros(len(coded), np.uint32), np.zeros(len(coded), np.int64)
+        sizes = np.diff(piece.ends, prepend=0)
+        for k, listed in enumerate(KINDS, 1):
+            hit = np.fromiter((w in listed for w in piece.words), bool, len(piece.words))[piece.tokens]
+            so_far = np.cumsum(hit) - hit
+            so_far -= np.repeat(so_far[starts], sizes)
+            kind[so_far > most] = k
+            np.maximum(most, so_far, out=most)
+        return Symbols(
+            self.codes[coded], self.lengths[coded], [mixed_hash(kind), mixed_hash(before), mixed_hash(before + second * MIX[0])]
+        )
 
-def _spelled(words: list[bytes]) -> list[bytes]:
-    """Each word with the byte that ends it, so no spelling begins another."""
-    return [w if w == END else w + b" " for w in words]
 
-
-def fit_mixer(words: DataFrame) -> ContextMixer:
-    """Fill the tables from every learned word, then set the mixing weights on
-    words that are new to them."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((2, SLOTS), np.float32)
-        for batch in batches:
-            count_bits(_spelled(batch.column("word").to_pylist()), batch.column("kind").to_numpy(), seen)
-        used = np.flatnonzero(seen.any(axis=0))
-        for part in np.array_split(used, len(used) // 500_000 + 1):
-            columns = [pa.array(part.astype(np.int32)), pa.array(seen[0, part]), pa.array(seen[1, part])]
-            yield pa.RecordBatch.from_arrays(columns, ["slot", "zeros", "ones"])
-
-    # Words with the same beginning meet in one task, so few slots are counted in several.
-    slots = words.filter("learned > 0").repartitionByRange("word").mapInArrow(run, "slot int, zeros float, ones float")
-    sums = stored(
-        slots.groupBy("slot").agg(F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones")),
-        "context_tables",
-    )
-    seen = np.zeros((2, SLOTS), np.float32)
-    for start in range(0, SLOTS, SLOTS_AT_ONCE):
-        part = sums.filter((F.col("slot") >= start) & (F.col("slot") < start + SLOTS_AT_ONCE)).toArrow()
-        slot = part["slot"].to_numpy()
-        seen[0, slot], seen[1, slot] = part["zeros"].to_numpy(), part["ones"].to_numpy()
-    mixer = ContextMixer(seen)
-    sample = words.filter("fitted > 0 and learned = 0").orderBy(F.xxhash64("word", "kind"), "word").limit(FIT_WORDS).toArrow()
-    if sample.num_rows:
-        mixer.fit(
-            _spelled(sample["word"].to_pylist()), sample["kind"].to_numpy(), sample["fitted"].to_numpy().astype(float)
-        )
-    return mixer
+def spelled(words: pa.Array) -> tuple[Symbols, np.ndarray]:
+    """Every byte of ``words``, the space that ends each included, and where words start."""
+    lengths = np.array([len(w) + 1 for w in words.to_pylist()])
+    flat = np.frombuffer(b" ".join([*words.to_pylist(), b""]), np.uint8).astype(np.uint32)
+    starts = np.cumsum(lengths) - lengths
+    place = np.arange(len(flat)) - np.repeat(starts, lengths)
+    context, contexts = np.zeros(len(flat), np.uint32), []
+    for back in range(1, 5):
+        earlier = np.concatenate([np.zeros(back, np.uint32), flat])[: len(flat)]
+        context = mixed_hash(context + np.where(place >= back, earlier, np.uint32(256)) * MIX[0])
+        contexts.append(context)
+    return Symbols(flat << np.uint32(24), np.full(len(flat), 8, np.uint8), contexts[1:]), starts
 
 
 def with_spelling(words: DataFrame, mixer: ContextMixer) -> DataFrame:
-    """``words`` with the log10 probability of each one's spelling."""
+    """``words(word, count)`` with the log10 probability of each one's spelling."""
     sent = words.sparkSession.sparkContext.broadcast(mixer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = sent.value.log10(_spelled(batch.column("word").to_pylist()), batch.column("kind").to_numpy())
-            yield batch.append_column("spelling", pa.array(scores))
-
-    return words.mapInArrow(run, "word binary, kind int, in_kind long, count long, spelling double")
-
-
-def mixed(count: Column, total: Column, distinct: Column, shorter: Column) -> Column:
-    """Log10 probability of what followed a context ``count`` of ``total`` times,
-    beside ``distinct`` different words in all, given that of a shorter context.
-    An unseen context leaves the shorter one's."""
-    given = F.lit(DISCOUNT) * distinct
-    return (
-        F.when((total > 0) & (count > 0), F.log10((count - DISCOUNT + given * F.pow(F.lit(10.0), shorter)) / total))
-        .when(total > 0, F.log10(given / total) + shorter)
-        .otherwise(shorter)
+        for batch in filter(len, batches):
+            symbols, starts = spelled(batch.column("word"))
+            scores = np.add.reduceat(sent.value.log10(symbols), starts)
+            yield batch.select(["word", "count"]).append_column("spelling", pa.array(scores))
+
+    return words.select("word", "count").mapInArrow(run, "word binary, count long, spelling double")
+
+
+def rare_scores(rare: DataFrame) -> DataFrame:
+    """``(word, count, score)``: log10 probability of each rare word among all of
+    them. Words that were never learned share what is taken from the others."""
+    known = rare.filter("count > 0")
+    total, distinct = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    mixer = fit_mixer(
+        known.select("word", F.xxhash64("word").alias("part")),
+        "part",
+        lambda batch: (spelled(batch.column("word"))[0] for _ in range(min(1, len(batch)))),
+        SPELLING_TABLES,
     )
-
-
-def pair_scores(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """``(before, word, kind, times, count, score)``: how often each pair and its word
-    were learned, and the log10 probability of the word after the one before."""
-    seen = F.col("learned") + F.col("fitted")
-    totals = words.groupBy("word").agg(F.sum(seen).alias("count"))
-    counted = stored(
-        words.select("word", "kind", seen.alias("in_kind")).join(totals, "word").select("word", "kind", "in_kind", "count"),
-        "word_totals",
-    )
-    of_kind = counted.groupBy("kind").agg(
-        F.sum("in_kind").alias("kind_total"), F.count(F.when(F.col("in_kind") > 0, 1)).alias("kind_distinct")
-    )
-    n, known = totals.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.when(F.col("count") > 0, 1))).first()
-    anywhere = mixed(F.col("count"), F.lit(n), F.lit(known), F.col("spelling"))
-    alone = mixed(F.col("in_kind"), F.col("kind_total"), F.col("kind_distinct"), F.col("anywhere"))
-    scored = stored(
-        with_spelling(counted, fit_mixer(words))
-        .withColumn("anywhere", anywhere)
-        .join(F.broadcast(of_kind), "kind")
-        .select("word", "kind", "count", alone.alias("alone")),
-        "word_scores",
-    )
-    contexts = (
-        pairs.filter(seen > 0).groupBy("before", "kind").agg(F.sum(seen).alias("total"), F.count("*").alias("distinct"))
-    )
-    return (
-        pairs.select("before", "word", "kind", seen.alias("times"))
-        .join(scored, ["word", "kind"])
-        .join(contexts, ["before", "kind"], "left")
-        .select(
-            "before", "word", "kind", "times", "count",
-            mixed(F.col("times"), F.col("total"), F.col("distinct"), F.col("alone")).alias("score"),
-        )
+    scored = with_spelling(rare, mixer)
+    if not total:
+        return scored.withColumnRenamed("spelling", "score")
+    new = F.lit(DISCOUNT * distinct) * F.pow(F.lit(10.0), "spelling")
+    return scored.select(
+        "word",
+        "count",
+        F.when(F.col("count") > 0, F.log10((F.col("count") - DISCOUNT + new) / total))
+        .otherwise(F.col("spelling") + log10(DISCOUNT * distinct / total))
+        .alias("score"),
     )
 
 
@@ -185,74 +205,72 @@ def score_texts(
     """Log10 probabilities of every whole text, its end included.
 
     ``learns`` tells which rows the model may learn from, by default all.
-    Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``; the
-    base is a smoothed count of single words. Null and empty texts have one
-    token, their end. Repeated rows are scored and learned from one by one, an
-    empty table gives no rows, and other columns are ignored.
+    Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score,
+    bits_per_byte``; the base is a smoothed count of single words, and a text's
+    end counts as one byte. Null and empty texts have one token, their end.
+    Repeated rows are scored and learned from one by one, an empty table gives no
+    rows, and other columns are ignored.
     """
-    learns = F.lit(True) if learns is None else learns
-    rows = docs.count()
-    fits = F.pmod(F.xxhash64(col(id_col), F.lit("fit")), F.lit(1_000_000)) < int(
-        1e6 * min(0.05, FIT_TEXTS / max(rows, 1))
-    )
     texts = docs.select(
         col(id_col).alias("doc_id"),
         col(text_col).cast("binary").alias("text"),
-        F.when(~learns, 0).when(fits, 2).otherwise(1).alias("role"),
+        F.coalesce(F.lit(True) if learns is None else learns, F.lit(False)).alias("learns"),
         F.monotonically_increasing_id().alias("row"),
     )
-    pairs = stored(pair_counts(texts.select("text", "role")), "pair_counts")
-    words = stored(
-        pairs.groupBy("word", "kind").agg(F.sum("learned").alias("learned"), F.sum("fitted").alias("fitted")), "word_counts"
+    words = stored(word_counts(texts.select("text", "learns")), "word_counts")
+    n, known = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.when(F.col("count") > 0, 1))).first()
+    is_common = (F.col("word") == F.lit(END)) | (
+        (F.col("count") > 1) & (F.col("count") * COMMON >= n) & (F.octet_length("word") <= MAX_COMMON_BYTES)
     )
-    scored = stored(pair_scores(pairs, words), "pair_scores")
-    totals = words.groupBy("word").agg(F.sum(F.col("learned") + F.col("fitted")).alias("count"))
-    n, known = totals.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.when(F.col("count") > 0, 1))).first()
-    frequent = scored.filter(
-        (F.col("times") * FREQUENT >= n) & (F.octet_length("word") + F.octet_length("before") <= MAX_FREQUENT_BYTES)
-    )
-    near = {(bytes(r.before), bytes(r.word), r.kind): (r["count"], r.score) for r in frequent.toLocalIterator()}
-    floor = log10(n + 0.5 * (known + 1))
-    sent = docs.sparkSession.sparkContext.broadcast(near)
+    common = words.filter(is_common).orderBy("word").toArrow()  # at most COMMON + 1 short words
+    codes = WordCodes(common["word"].to_pylist(), common["count"].to_pylist(), n)
+    context = docs.sparkSession.sparkContext
+    sent_codes = context.broadcast(codes)
+
+    def symbols(batch: pa.RecordBatch) -> Iterator[Symbols]:
+        for piece in pieces(batch.column("text")):
+            yield sent_codes.value.symbols(piece, sent_codes.value.numbers(piece))
+
+    learned = texts.filter("learns").select("text", F.xxhash64("text", "row").alias("part"))
+    sent_mixer = context.broadcast(fit_mixer(learned, "part", symbols, WORD_TABLES))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for a text, with its frequent pairs summed up, and one for each other pair."""
-        near = sent.value
+        """One row for a text, with its common words summed up, and one for each rare word."""
+        codes, mixer = sent_codes.value, sent_mixer.value
         for batch in batches:
-            out = []
-            for at, (row, text) in enumerate(zip(batch.column("row").to_pylist(), batch.column("text"))):
-                kind, tokens, counts = _counted(text.as_py())
-                found = base = score = 0
-                for (before, word), times in counts.items():
-                    if hit := near.get((before, word, kind)):
-                        found += times * (hit[0] > 0)
-                        base += times * log10(hit[0] + 0.5)
-                        score += times * hit[1]
-                    else:
-                        out.append((at, row, before, word, kind, times, None, None, None))
-                out.append((at, row, None, None, None, tokens, found, float(base), float(score)))
-                if len(out) > 100_000:
-                    yield _batch(out, batch.column("doc_id"))
-                    out = []
-            yield _batch(out, batch.column("doc_id"))
-
-    names = ["doc_id", "row", "before", "word", "kind", "times", "found", "base", "score"]
-    kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-
-    def _batch(out: list[tuple], ids: pa.Array) -> pa.RecordBatch:
-        columns = zip(*out) if out else [()] * len(names)
-        at, *others = (pa.array(c, k) for c, k in zip(columns, kinds))
-        return pa.RecordBatch.from_arrays([ids.take(at), *others], names)
-
-    schema = "row long, before binary, word binary, kind int, times long, found long, base double, score double"
+            sizes = np.array([len(t.as_py() or b"") + 1 for t in batch.column("text")])
+            for piece in pieces(batch.column("text")):
+                numbers = codes.numbers(piece)
+                scores = mixer.log10(codes.symbols(piece, numbers))
+                coded = numbers[piece.tokens]
+                starts, texts_here = np.concatenate([[0], piece.ends[:-1]]), len(piece.ends)
+                is_rare = coded == len(codes.number)
+                base = np.where(is_rare, 0, np.log10(codes.counts + 0.5)[coded])
+                own = np.repeat(np.arange(texts_here), np.diff(piece.ends, prepend=0))
+                pairs, times = np.unique(own[is_rare] * len(piece.words) + piece.tokens[is_rare], return_counts=True)
+                at = np.concatenate([np.arange(texts_here), pairs // len(piece.words)]) + piece.first
+                rare_words = pa.array(piece.words, pa.binary()).take(pa.array(pairs % len(piece.words)))
+                filled = lambda x: pa.array(np.concatenate([x, np.zeros(len(pairs), x.dtype)]))
+                columns = [
+                    batch.column("doc_id").take(pa.array(at)),
+                    batch.column("row").take(pa.array(at)),
+                    pa.concat_arrays([pa.nulls(texts_here, pa.binary()), rare_words]),
+                    pa.array(np.concatenate([np.diff(piece.ends, prepend=0), times])),
+                    filled(np.add.reduceat((codes.counts[coded] > 0).astype(np.int64), starts)),
+                    filled(np.add.reduceat(base, starts)),
+                    filled(np.add.reduceat(scores, starts)),
+                    filled(sizes[piece.first : piece.first + texts_here]),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    names = ["doc_id", "row", "word", "times", "found", "base", "score", "bytes"]
+    schema = "row long, word binary, times long, found long, base double, score double, bytes long"
     id_kind = texts.schema["doc_id"].dataType.simpleString()
-    parts = stored(
-        texts.select("doc_id", "row", "text").mapInArrow(run, f"doc_id {id_kind}, {schema}"), "text_scores"
-    )
+    parts = stored(texts.select("doc_id", "row", "text").mapInArrow(run, f"doc_id {id_kind}, {schema}"), "text_scores")
     rare = (
         parts.filter("word is not null")
-        .select("row", "before", "word", "kind", "times")
-        .join(scored.drop("times"), ["before", "word", "kind"])
+        .select("row", "word", "times")
+        .join(rare_scores(words.filter(~is_common)), "word")
         .groupBy("row")
         .agg(
             F.sum(F.when(F.col("count") > 0, F.col("times"))).alias("rare_found"),
@@ -269,8 +287,9 @@ def score_texts(
             F.col("times").alias("n_tokens"),
             both("found", "rare_found").alias("n_known"),
             F.lit(n).cast("long").alias("train_tokens"),
-            (both("base", "rare_base") - F.col("times") * F.lit(floor)).alias("base_score"),
+            (both("base", "rare_base") - F.col("times") * F.lit(log10(n + 0.5 * (known + 1)))).alias("base_score"),
             both("score", "rare_score").alias("score"),
+            (both("score", "rare_score") * F.lit(-1 / log10(2)) / F.col("bytes")).alias("bits_per_byte"),
         )
     )
 
@@ -281,5 +300,5 @@ def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFram
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     scores = score_texts(docs, learns=~held_out)
     return scores.select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )

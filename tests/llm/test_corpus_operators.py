@@ -9,6 +9,7 @@ import random
 from collections import Counter
 from math import log10
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from flagrank.llm import (
+    context_mixing,
     decontamination,
     html_text,
     language_model,
@@ -149,18 +151,28 @@ def test_language_model_heeds_the_order_of_words(spark):
         assert got[i].score > got[1000 + i].score + 10
 
 
-def test_language_model_probabilities_stay_within_one(spark):
-    """After any word, all known words together leave something for new ones."""
-    texts = spark.createDataFrame([(_words(i, 50).encode(), 1 + (i % 9 == 0)) for i in range(60)], "text binary, role int")
-    pairs = language_model.pair_counts(texts).cache()
-    words = pairs.groupBy("word", "kind").agg(F.sum("learned").alias("learned"), F.sum("fitted").alias("fitted"))
-    every = words.select("word", "kind").crossJoin(pairs.select("before").distinct().limit(5))
-    asked = every.join(pairs, ["before", "word", "kind"], "left").fillna(0).unionByName(
-        pairs.join(every.select("before").distinct(), "before", "left_anti")
-    )
-    sums = language_model.pair_scores(asked, words).join(every.select("before").distinct(), "before")
-    for row in sums.groupBy("before").agg(F.sum(F.pow(F.lit(10.0), "score")).alias("p")).collect():
-        assert 0.5 < row.p <= 1 + 1e-6
+def test_word_codes_have_probability_one_after_any_words():
+    """All continuations of a text together, whatever the tables hold."""
+    words = [language_model.END, *(f"w{k}".encode() for k in range(60))]
+    codes = language_model.WordCodes(words, [2 + k * k for k in range(61)], 90_000)
+    sizes = (10, 12, 11)
+    seen = np.random.default_rng(3).integers(0, 9, (sum(1 << b for b in sizes), 2))
+    mixer = context_mixing.ContextMixer(sizes, seen)
+    for before in ([], [b"w3"], [b"the", b"of"]):
+        total = 0
+        for word in [*words, b"rare"]:
+            piece = language_model.Piece(0, np.array([len(before) + 1]), np.arange(len(before) + 1), [*before, word])
+            total += 10 ** mixer.log10(codes.symbols(piece, codes.numbers(piece)))[-1]
+        assert total == pytest.approx(1, abs=1e-4)
+
+
+def test_rare_words_leave_room_for_new_ones(spark):
+    rows = [(w.encode(), 1 + k % 3) for k, w in enumerate(sorted(set(_words(8, 200).split())))]
+    new = [(w.encode(), 0) for w in set(_words(9, 200).split()) - {w.decode() for w, _ in rows}]
+    got = language_model.rare_scores(spark.createDataFrame(rows + new, "word binary, count long")).collect()
+    assert len(got) == len(rows) + len(new) and all(r.score < 0 for r in got)
+    assert 0.5 < sum(10**r.score for r in got) <= 1
+    assert min(r.score for r in got if r["count"] == 3) > max(r.score for r in got if r["count"] == 0)
 
 
 def test_simhash_components(spark):
