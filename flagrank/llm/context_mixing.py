@@ -127,13 +127,23 @@ class ContextMixer:
         return out
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Most counts are small, so bytes of one weight are put together, which packs them well."""
+    return pa.compress(counts.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: pa.Scalar, size: int) -> np.ndarray:
+    flat = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * size, "zstd"), np.uint8)
+    return np.ascontiguousarray(flat.reshape(4, -1).T).view(np.uint32).ravel()
+
+
 def _context_counts(rows: DataFrame, symbols: Callable[[pa.RecordBatch], Iterator[Symbols]], sizes: tuple[int, ...]) -> np.ndarray:
-    """How often 0 and 1 followed each context in all ``rows``."""
+    """How often 0 and 1 followed each context in all ``rows``. Tables hold whole blocks."""
     slots = sum(1 << b for b in sizes)
 
     def blocks(seen: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         for at, counts in seen.items():
-            yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([counts.tobytes()])], ["block", "counts"])
+            yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([_packed(counts)])], ["block", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(slots * 2, np.uint32)
@@ -149,8 +159,8 @@ def _context_counts(rows: DataFrame, symbols: Callable[[pa.RecordBatch], Iterato
         seen = {}
         for batch in batches:
             for at, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
-                counts = np.frombuffer(counts.as_buffer(), np.uint32)
-                seen[at] = seen[at] + counts if at in seen else counts.copy()
+                counts = _unpacked(counts, 2 * BLOCK)
+                seen[at] = seen[at] + counts if at in seen else counts
         yield from blocks(seen)
 
     schema = "block int, counts binary"
@@ -158,8 +168,7 @@ def _context_counts(rows: DataFrame, symbols: Callable[[pa.RecordBatch], Iterato
     seen = np.zeros((slots, 2), np.uint32)
     found = sums.toArrow()  # at most ``slots`` pairs of numbers
     for at, counts in zip(found["block"].to_pylist(), found["counts"]):
-        part = np.frombuffer(counts.as_buffer(), np.uint32).reshape(-1, 2)
-        seen[at * BLOCK :][: len(part)] = part
+        seen[at * BLOCK : (at + 1) * BLOCK] = _unpacked(counts, 2 * BLOCK).reshape(-1, 2)
     return seen
 
 
