@@ -30,6 +30,8 @@ SIMILARITY = 0.8
 RARITY_SLOTS = 1 << 18
 # Bytes of text whose lines are hashed together; a longer line is taken whole.
 PIECE_BYTES = 1 << 20
+# Leading tokens that are looked through together: those a task packs, and those of one range.
+PACKED_ENTRIES, RANGE_ENTRIES = 1 << 20, 1 << 19
 # Lines of each list that the first round compares the others with, and their growth by round.
 FIRST_HEADS, HEADS_GROW = 4, 16
 
@@ -190,6 +192,77 @@ def line_tokens(texts: DataFrame, wanted: DataFrame, words_each: int) -> DataFra
     return tokens.groupBy("set_key").agg(F.any_value("tokens").alias("tokens"))  # repeated documents give a line again
 
 
+def entries_met_twice(lines: DataFrame, similarity: float) -> DataFrame:
+    """``(token, set_key, size, at)`` for the leading tokens that two different
+    lines have.
+
+    Most leading tokens are in one line only. To find the others, entries travel
+    once, packed by ranges of tokens. Of the lines that a task sees together, one
+    stands for all that share a token, so a token of very many lines fills no range.
+    """
+    leading = F.greatest(F.ceil(F.col("size") * (1 - similarity)), F.lit(0)) + 1
+    n_entries = lines.agg(F.sum(leading)).first()[0] or 0
+    width = ((1 << 64) - 1) // (n_entries // RANGE_ENTRIES + 1) + 1
+    width = min(width, (1 << 64) - 1)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            held.append(batch)
+            n += len(batch.column("leading").flatten())
+            if n >= PACKED_ENTRIES:
+                yield from packed(held)
+                held, n = [], 0
+        if n:
+            yield from packed(held)
+
+    def packed(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(held).combine_chunks()
+        lists = table.column("leading").combine_chunks()
+        lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
+        at = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        token = lists.flatten().to_numpy().view(np.uint64)
+        key, size = (np.repeat(table.column(name).to_numpy(), lengths) for name in ("set_key", "size"))
+        entries, first, several = _by_token(token, key, size, at)
+        token = entries[0]
+        # Numbers from 0 are ranges; what is known to be shared needs none and goes by a number below 0.
+        own = -1 - int((token + entries[1].view(np.uint64)).sum() >> np.uint64(1))
+        for chosen, ranges in ((first, (token // np.uint64(width)).astype(np.int64)), (several, np.full(len(token), own))):
+            if not chosen.any():
+                continue
+            ranges = ranges[chosen]
+            starts = np.flatnonzero(np.diff(ranges, prepend=ranges[0] - 1))
+            counts = np.diff(starts, append=len(ranges))
+            columns = [_lists(counts, values[chosen]) for values in (token.view(np.int64), *entries[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(ranges[starts]), *columns], ["range", "token", "set_key", "size", "at"])
+
+    def shared(table: pa.Table) -> pa.Table:
+        names = ["token", "set_key", "size", "at"]
+        token, *others = (table.column(name).combine_chunks().flatten().to_numpy() for name in names)
+        entries, _, several = _by_token(token.view(np.uint64), *others)
+        chosen = several | (table.column("range")[0].as_py() < 0)
+        return pa.table([pa.array(x[chosen]) for x in (entries[0].view(np.int64), *entries[1:])], names)
+
+    ranges = lines.select("set_key", "size", "leading").mapInArrow(
+        pack, "range long, token array<long>, set_key array<long>, size array<int>, at array<int>"
+    )
+    return ranges.groupBy("range").applyInArrow(shared, "token long, set_key long, size int, at int")
+
+
+def _by_token(
+    token: np.ndarray, key: np.ndarray, size: np.ndarray, at: np.ndarray
+) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The different entries in order of token and line, which of them are the first
+    of their token, and which have a token of several lines."""
+    order = np.lexsort((key, token))
+    token, key = token[order], key[order]
+    other = np.diff(token, prepend=~token[:1]) != 0
+    new = other | (np.diff(key, prepend=key[:1]) != 0)
+    first = other[new]
+    several = ~(first & np.append(first[1:], True))
+    return [token[new], key[new], size[order][new].astype(np.int32), at[order][new].astype(np.int32)], first, several
+
+
 def shared_leading_tokens(lines: DataFrame, similarity: float) -> DataFrame:
     """``(token, set_key, size, at)`` for the leading tokens over which two
     different lines can match.
@@ -198,15 +271,10 @@ def shared_leading_tokens(lines: DataFrame, similarity: float) -> DataFrame:
     tokens follow as two lines of its size must share. Without such a line, a
     token leads to no match, however many lines it is in.
     """
-    entries = lines.select("set_key", "size", F.posexplode("leading").alias("at", "token"))
+    entries = stored(entries_met_twice(lines, similarity), "shared_entries")
     early = F.col("size") - F.col("at") >= _least_common(F.col("size"), F.col("size"), similarity)
-    shared = (
-        entries.groupBy("token")
-        .agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"), F.max(early).alias("early"))
-        .filter("low <> high and early")
-        .select("token")
-    )
-    return entries.join(stored(shared, "shared_tokens"), "token").select("token", "set_key", "size", "at").distinct()
+    shared = entries.groupBy("token").agg(F.max(early).alias("early")).filter("early").select("token")
+    return entries.join(shared, "token").select("token", "set_key", "size", "at").distinct()
 
 
 def _least_common(size: Column, other: Column, similarity: float) -> Column:

@@ -232,6 +232,24 @@ def test_line_dedup_against_all_pairs(spark):
     assert 20 < removed == sum(r.n_removed for r in got.values())
 
 
+def test_leading_tokens_of_several_lines(spark, monkeypatch):
+    """However few entries are packed or looked through together, those of a token
+    of two different lines are found, and no others."""
+    pick = random.Random(3)
+    rows = [(k % 90, 5, [pick.randrange(-40, 40) * 2**57 for _ in range(3)]) for k in range(90)]
+    rows = [(key, size, list(dict.fromkeys(tokens))) for key, size, tokens in rows] * 2 + [(99, 5, [7]), (99, 5, [7]), (98, 5, [])]
+    lines = spark.createDataFrame(rows, "set_key long, size int, leading array<long>").repartition(5)
+    holders = {}
+    for key, _, tokens in rows:
+        for at, token in enumerate(tokens):
+            holders.setdefault(token, set()).add((key, at))
+    expected = {(token, key, 5, at) for token, held in holders.items() if len(held) > 1 for key, at in held}
+    for packed, ranged in ((1 << 20, 1 << 19), (20, 8), (1, 1)):
+        monkeypatch.setattr(line_dedup, "PACKED_ENTRIES", packed)
+        monkeypatch.setattr(line_dedup, "RANGE_ENTRIES", ranged)
+        assert {tuple(r) for r in line_dedup.entries_met_twice(lines, 0.8).collect()} == expected
+
+
 def test_texts_are_cut_between_lines(monkeypatch):
     monkeypatch.setattr(line_dedup, "PIECE_BYTES", 20)
     texts = [b"", None, b"a b c\n\nd e f g h i j k l m n o p q\nx", b"\n", b"one two three\nfour five six\n"]
