@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Tokens are counted by hash in this many slots; only their order depends on it.
 RARITY_SLOTS = 1 << 18
+# Counts are summed in blocks of slots, first over this many tasks each.
+BLOCK_SLOTS, SUMMED_PARTS = 1 << 13, 256
 # Bytes of text whose lines are hashed together; a longer line is taken whole.
 PIECE_BYTES = 1 << 20
 # Leading tokens that are looked through together: those a task packs, and those of one range.
@@ -96,8 +99,9 @@ def shingles(piece: bytes, words_each: int) -> tuple[np.ndarray, np.ndarray]:
     return _mixed(hashes[whole]), line[whole]
 
 
-def token_rarity(texts: DataFrame, words_each: int) -> np.ndarray:
-    """How many shingles fall in each slot, over all texts."""
+def rarity_ranks(texts: DataFrame, words_each: int) -> np.ndarray:
+    """The place of each slot when slots are ordered by how many shingles fall in
+    them, over all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(RARITY_SLOTS, np.int64)
@@ -105,13 +109,25 @@ def token_rarity(texts: DataFrame, words_each: int) -> np.ndarray:
             for _, _, piece in pieces(batch.column("text")):
                 tokens, _ = shingles(piece, words_each)
                 counts += np.bincount((tokens % np.uint64(RARITY_SLOTS)).astype(np.int64), minlength=RARITY_SLOTS)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
-
-    found = texts.select("text").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    rarity = np.zeros(RARITY_SLOTS, np.int64)  # as is ``found``, of at most RARITY_SLOTS rows
-    rarity[found["slot"].to_numpy()] = found["n"].to_numpy()
-    return rarity
+        blocks = np.arange(RARITY_SLOTS // BLOCK_SLOTS)
+        part = np.full(len(blocks), TaskContext.get().partitionId() // SUMMED_PARTS)
+        lists = _lists(np.full(len(blocks), BLOCK_SLOTS), counts)
+        yield pa.RecordBatch.from_arrays([pa.array(blocks), pa.array(part), lists], ["block", "part", "counts"])
+
+    def total(table: pa.Table) -> pa.Table:
+        counts = table.column("counts").combine_chunks().flatten().to_numpy().reshape(-1, BLOCK_SLOTS).sum(axis=0)
+        return pa.table([table.column("block")[:1], table.column("part")[:1], _lists([BLOCK_SLOTS], counts)], ["block", "part", "counts"])
+
+    kind = "block long, part long, counts array<long>"
+    found = texts.select("text").mapInArrow(run, kind)
+    for keys in (["block", "part"], ["block"]):  # in two steps, so that no task sums the counts of all others
+        found = found.groupBy(*keys).applyInArrow(total, kind)
+    counts = np.zeros((RARITY_SLOTS // BLOCK_SLOTS, BLOCK_SLOTS), np.int64)
+    for row in found.toArrow().to_batches():  # at most RARITY_SLOTS counts in all
+        counts[row.column("block").to_numpy()] = row.column("counts").flatten().to_numpy().reshape(-1, BLOCK_SLOTS)
+    ranks = np.empty(RARITY_SLOTS, np.int64)
+    ranks[np.argsort(counts.ravel(), kind="stable")] = np.arange(RARITY_SLOTS)
+    return ranks
 
 
 def tokenised_lines(texts: DataFrame, words_each: int, similarity: float) -> DataFrame:
@@ -121,14 +137,15 @@ def tokenised_lines(texts: DataFrame, words_each: int, similarity: float) -> Dat
     which a similar line must share one; of equal lines that are hashed together,
     only one carries them.
     """
-    sent = texts.sparkSession.sparkContext.broadcast(token_rarity(texts, words_each))
+    sent = texts.sparkSession.sparkContext.broadcast(rarity_ranks(texts, words_each))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rarity = sent.value
+        ranks = sent.value
         for batch in batches:
             for ats, numbers, piece in pieces(batch.column("text")):
                 tokens, line = shingles(piece, words_each)
-                order = np.lexsort((tokens, rarity[(tokens % np.uint64(RARITY_SLOTS)).astype(np.int64)], line))
+                rank = ranks[(tokens % np.uint64(RARITY_SLOTS)).astype(np.int64)]
+                order = np.lexsort((tokens, line * RARITY_SLOTS + rank))
                 tokens, line = tokens[order], line[order]
                 new = (np.diff(tokens, prepend=np.uint64(0)) != 0) | (np.diff(line, prepend=-1) != 0)
                 tokens, line = tokens[new], line[new]
