@@ -227,7 +227,9 @@ def late_case_audit(spark: SparkSession, tables_dir: str, hours: int = 1, block:
     cases = read_training_cases(spark, tables_dir).groupBy("case_id").agg(
         F.any_value(col(ROLES.target)).alias("class_name"), F.any_value("recorded_at").alias("recorded_at")
     )
-    lines = spark.read.parquet(table_path(tables_dir, "case_deliveries")).join(cases, "case_id")
+    # Case files compress so well that the cases look small enough to copy to every
+    # task. They grow with the table, so both sides are sorted instead.
+    lines = spark.read.parquet(table_path(tables_dir, "case_deliveries")).join(cases.hint("merge"), "case_id")
     lines = lines.withColumn("block", F.floor(F.col("delivery_id") / block))
     earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
     blocks = lines.groupBy("file_id", "block").agg(F.max("recorded_at").alias("latest"))

@@ -67,3 +67,10 @@ def test_request_filters_reach_the_scan(spark, sf0001):
     plan = plan_of(df)
     assert "PushedFilters: [IsNotNull(clinic_code), EqualTo(clinic_code,CLN-0417)]" in plan
     assert "ReadSchema: struct<request_id:bigint,clinic_code:string>" in plan
+
+
+def test_cases_are_not_copied_to_every_task_for_their_deliveries(spark, sf0001):
+    """The case table grows, however small its compressed file looks."""
+    plan = plan_of(profiling.late_case_audit(spark, sf0001))
+    assert "SortMergeJoin [case_id" in plan
+    assert "BroadcastHashJoin [case_id" not in plan
