@@ -61,15 +61,17 @@ FROM arrivals ASOF LEFT JOIN runs ON arrived_at >= trained_at
 def class_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run and class, the area under the ROC curve of the class's probability.
 
-    Equal scores are counted together first. They are then ranked within narrow
-    ranges of scores and across those ranges, so no task sorts all cases of a run.
+    Each task gets the short list of every run's classes, so rows stay where they
+    are read. Equal scores are counted together first. They are then ranked within
+    narrow ranges of scores and across those ranges, so no task sorts all cases of a
+    run.
     """
     rows = read_scores(spark, tables_dir).filter("label is not null").select("run_id", "label", "probs")
     sizes = rows.groupBy("run_id", "label").agg(F.count("*").alias("n_positive"))
     classes = sizes.groupBy("run_id").agg(F.collect_list("label").alias("classes"))
     score = F.coalesce(F.get("probs", F.col("class").cast("int")), F.lit(0.0))
     scored = (
-        rows.join(classes, "run_id")
+        rows.join(F.broadcast(classes), "run_id")
         .select("run_id", "probs", (F.col("label")).alias("own"), F.explode("classes").alias("class"))
         .groupBy("run_id", F.col("class").alias("label"), score.alias("score"))
         .agg(F.count_if(F.col("own") == F.col("class")).alias("pos"), F.count_if(F.col("own") != F.col("class")).alias("neg"))

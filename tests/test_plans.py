@@ -6,7 +6,7 @@ import pytest
 
 from flagrank.operators import ranking as rk
 from flagrank.operators import requests as rq
-from flagrank.plans import profiling, scores, serving
+from flagrank.plans import profiling, runs, scores, serving
 from flagrank.sources.tables import read_catalogue, read_requests
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -74,3 +74,14 @@ def test_cases_are_not_copied_to_every_task_for_their_deliveries(spark, sf0001):
     plan = plan_of(profiling.late_case_audit(spark, sf0001))
     assert "SortMergeJoin [case_id" in plan
     assert "BroadcastHashJoin [case_id" not in plan
+
+
+def test_scores_are_not_dealt_by_run(spark, sf0001):
+    """Few runs hold all scores, so a task per run would not scale."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = plan_of(runs.class_auc(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin [run_id" in plan
