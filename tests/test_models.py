@@ -167,3 +167,9 @@ def test_fit_without_clean_rows_fails_clearly(spark, odd):
     cases, features = training._training(spark, odd)
     with pytest.raises(md.NoTrainingRows):
         md.fit_pipeline(clean_rows(cases, features), features, md.decision_tree())
+
+
+def test_training_rows_are_spread_when_a_partition_holds_too_many(spark):
+    rows = spark.range(0, 1000, numPartitions=1).select(F.col("id"))
+    assert md.spread_rows(rows, 1000, 300).rdd.getNumPartitions() == 4
+    assert md.spread_rows(rows.repartition(6), 1000, 300).rdd.getNumPartitions() == 6
