@@ -173,3 +173,14 @@ def test_training_rows_are_spread_when_a_partition_holds_too_many(spark):
     rows = spark.range(0, 1000, numPartitions=1).select(F.col("id"))
     assert md.spread_rows(rows, 1000, 300).rdd.getNumPartitions() == 4
     assert md.spread_rows(rows.repartition(6), 1000, 300).rdd.getNumPartitions() == 6
+
+
+def test_each_outcome_is_a_table_even_without_rows(spark, sf0001):
+    model, features = training.fit_on_training(spark, sf0001, "decision_tree")
+    # One request, made up for the test.
+    request = spark.createDataFrame([(1, features[:3])], "request_id long, selected array<string>")
+    request = request.withColumn("received_at", F.timestamp_seconds(F.lit(0)))
+    out = new_work_dir(spark, "outcomes")
+    ranked = serving.rank_request_table(spark, model, request, read_catalogue(spark, sf0001), out)
+    assert [r["rank"] for r in ranked.orderBy("rank").collect()] == [1, 2, 3, 4, 5]
+    assert spark.read.parquet(f"{out}/outcomes/outcome=rejected").count() == 0
