@@ -184,3 +184,9 @@ def test_each_outcome_is_a_table_even_without_rows(spark, sf0001):
     ranked = serving.rank_request_table(spark, model, request, read_catalogue(spark, sf0001), out)
     assert [r["rank"] for r in ranked.orderBy("rank").collect()] == [1, 2, 3, 4, 5]
     assert spark.read.parquet(f"{out}/outcomes/outcome=rejected").count() == 0
+
+
+def test_packed_cases_hold_no_vector_for_invalid_indicators(spark):
+    rows = spark.createDataFrame([(1, 1, 0), (2, None, 0), (3, 2, 1)], "case_id long, a int, b int")
+    packed = {r.case_id: r.features for r in md.packed_cases(rows, ["a", "b"]).collect()}
+    assert packed[1].toArray().tolist() == [1.0, 0.0] and packed[2] is None and packed[3] is None
