@@ -190,3 +190,16 @@ def test_packed_cases_hold_no_vector_for_invalid_indicators(spark):
     rows = spark.createDataFrame([(1, 1, 0), (2, None, 0), (3, 2, 1)], "case_id long, a int, b int")
     packed = {r.case_id: r.features for r in md.packed_cases(rows, ["a", "b"]).collect()}
     assert packed[1].toArray().tolist() == [1.0, 0.0] and packed[2] is None and packed[3] is None
+
+
+def test_fit_reads_its_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = spark.sparkContext.parallelize([("x", 1, 0), ("y", 0, 1)] * 10, 2).map(counted)
+    cases = spark.createDataFrame(rows, "prognosis string, a int, b int")
+    model = md.fit_pipeline(cases, ["a", "b"], md.decision_tree())
+    assert md.model_labels(model) == ["x", "y"] and read.value == 20
