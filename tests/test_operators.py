@@ -18,7 +18,7 @@ from flagrank.operators.labels import index_labels, label_dictionary
 from flagrank.operators.splitting import hash_bucket, keyed_side
 from flagrank.operators.vocabulary import ColumnMismatchError, CaseRoles, indicator_columns, union_by_name
 from flagrank.session import new_work_dir
-from flagrank.sources.files import csv_scan, write_csv
+from flagrank.sources.files import ROWS_PER_FILE, csv_scan, write_csv
 from flagrank.sources.models import NoLoadableModel, load_model, save_model
 
 PAIRS = [(0.0, 0.0)] * 4 + [(1.0, 1.0)] * 2 + [(0.0, 1.0), (1.0, 4.0), (2.0, 0.0), (2.0, 1.0)]
@@ -201,6 +201,15 @@ def test_csv_round_trip_keeps_odd_headers_and_spaces(spark):
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
 
+def test_one_task_reads_a_bounded_part_of_a_written_csv(spark):
+    path = new_work_dir(spark, "csv_parts")
+    rows = spark.range(0, 2 * ROWS_PER_FILE + 1, numPartitions=1)
+    write_csv(rows, path)
+    back = csv_scan(spark, path, rows.schema, multi_line=True).withColumn("file", F.input_file_name())
+    assert sorted(r["count"] for r in back.groupBy("file").count().collect()) == [1, ROWS_PER_FILE, ROWS_PER_FILE]
+    assert back.select("id").distinct().count() == 2 * ROWS_PER_FILE + 1
+
+
 def test_load_model_skips_missing_and_broken(spark):
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import StringIndexer
