@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from flagrank.functions.columns import all_binary, col
 from flagrank.operators.labels import label_indexer
+from flagrank.session import stored
 
 FEATURES = "features"
 LABEL = "label"
@@ -138,21 +139,19 @@ def _fit_classifiers(
 ) -> list[PipelineModel]:
     features = packer.getInputCols()
     if not packed:
-        df = compact_vectors(packer.transform(df.select(col(target), *[col(f) for f in features])), len(features))
-    # Wide rows are slow to read and check, so this is done once for all steps below.
-    rows = df.select(col(target), FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+        # Wide rows are slow to read and check, so this is done once for all steps below.
+        df = packer.transform(df.select(col(target), *[col(f) for f in features]))
+        df = stored(compact_vectors(df, len(features)).select(col(target), FEATURES), "packed_cases")
+    rows = df.select(col(target), FEATURES)
+    indexer = label_indexer(target, LABEL).fit(rows.select(col(target)))
+    if not indexer.labels:
+        raise NoTrainingRows("no rows to fit on: every row lacks a class or has a null or non-0/1 indicator")
+    train = spread_rows(indexer.transform(rows).select(LABEL, FEATURES), rows.count(), rows_per_task)
+    train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        indexer = label_indexer(target, LABEL).fit(rows.select(col(target)))
-        if not indexer.labels:
-            raise NoTrainingRows("no rows to fit on: every row lacks a class or has a null or non-0/1 indicator")
-        train = spread_rows(indexer.transform(rows).select(LABEL, FEATURES), rows.count(), rows_per_task)
-        train.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return [PipelineModel(stages=[indexer, packer, estimator.fit(train)]) for estimator in estimators]
-        finally:
-            train.unpersist()
+        return [PipelineModel(stages=[indexer, packer, estimator.fit(train)]) for estimator in estimators]
     finally:
-        rows.unpersist()
+        train.unpersist()
 
 
 def fit_pipelines(
@@ -165,9 +164,9 @@ def fit_pipelines(
     """Fit several classifiers on the same rows, each as one pipeline model
     of indexer, packer and classifier.
 
-    The input is read once: its rows are packed and persisted before the indexer
-    is fitted and they are counted. The rows the classifiers see, ``(label,
-    features)``, are persisted too, because the learners scan them many times.
+    The input is read once: its rows are packed and stored before the indexer is
+    fitted and they are counted. The rows the classifiers see, ``(label, features)``,
+    are persisted, because the learners scan them many times.
     They stay in the input's own partitions unless these are too few for
     ``rows_per_task`` rows in each: case files compress so well that one part of a
     file can hold millions.

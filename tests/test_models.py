@@ -203,3 +203,18 @@ def test_fit_reads_its_rows_once(spark):
     cases = spark.createDataFrame(rows, "prognosis string, a int, b int")
     model = md.fit_pipeline(cases, ["a", "b"], md.decision_tree())
     assert md.model_labels(model) == ["x", "y"] and read.value == 20
+
+
+def test_only_spread_rows_are_kept_in_memory_for_a_fit(spark):
+    kept = lambda: len(spark.sparkContext._jsc.getPersistentRDDs())
+    before, during = kept(), []
+
+    class Tree:
+        def fit(self, train):
+            assert train.rdd.getNumPartitions() == 4 and train.count() == 20
+            during.append(kept())
+            return md.decision_tree().fit(train)
+
+    cases = spark.createDataFrame([("x", 1, 0), ("y", 0, 1)] * 10, "prognosis string, a int, b int").coalesce(1)
+    md.fit_pipelines(cases, ["a", "b"], [Tree()], rows_per_task=5)
+    assert during == [before + 1]
