@@ -21,10 +21,12 @@ def indicator_rules(spark: SparkSession, tables_dir: str, min_share: float = 0.0
 
     Each case counts once; a missing or invalid indicator is not set."""
     cases = read_training_cases(spark, tables_dir)
-    sets = cases.dropDuplicates([ROLES.id_col]).select(
-        col(ROLES.target).alias("class_name"), set_names(indicator_columns(cases, ROLES)).alias("names")
-    )
-    return minimal_rules(stored(sets.filter("class_name is not null"), "indicator_sets"), min_share, min_confidence)
+    # Copies are found among short rows, not among those with all indicator columns.
+    sets = cases.select(
+        col(ROLES.id_col), col(ROLES.target).alias("class_name"), set_names(indicator_columns(cases, ROLES)).alias("names")
+    ).dropDuplicates([ROLES.id_col])
+    sets = sets.filter("class_name is not null").select("class_name", "names")
+    return minimal_rules(stored(sets, "indicator_sets"), min_share, min_confidence)
 
 
 def symptom_suggestions(spark: SparkSession, tables_dir: str, min_active: int = 3, k: int = 5) -> DataFrame:

@@ -38,6 +38,14 @@ def test_minimal_rules_equal_plain_counting(spark):
     assert minimal_rules(table.limit(0)).count() == 0
 
 
+def test_rules_end_the_search_for_larger_sets(spark):
+    # 40 indicators that always come together have 2 to the 40th frequent sets.
+    names = [f"n{i:02}" for i in range(40)]
+    table = spark.createDataFrame([("x", names)] * 50 + [("y", [])] * 50, "class_name string, names array<string>")
+    rows = minimal_rules(table).collect()
+    assert sorted(r.features for r in rows) == [[n] for n in names] and {r.n_class for r in rows} == {50}
+
+
 def test_counts_are_kept_from_new_cases_only(spark):
     root, schema = new_work_dir(spark, "profile"), "case_id long, a int, b int, prognosis string"
     first = spark.createDataFrame([(1, 1, 0, "x"), (1, 1, 0, "x"), (2, None, 1, "x"), (3, 2, 1, None)], schema)
