@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import date, datetime, timedelta, timezone
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -327,3 +328,19 @@ def test_retraining_publishes_unless_a_run_is_better(spark, sf0001):
     else:
         with pytest.raises(NoLoadableModel):
             load_model([path])
+
+
+def test_ranking_stream_writes_both_outcomes_at_once(spark, sf0001, monkeypatch):
+    """The stream runs with a file open for each outcome, and the session's setting is as before after it."""
+    name, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+
+    class Started:
+        def awaitTermination(self):
+            seen.append(int(spark.conf.get(name)))
+
+    monkeypatch.setattr(streams, "load_model", lambda paths: SimpleNamespace(model=None))
+    monkeypatch.setattr(streams.st, "start_ranking_stream", lambda *args: Started())
+    monkeypatch.setattr(streams.st, "read_ranked", lambda *args: None)
+    before = spark.conf.get(name)
+    streams.request_ranking_stream(spark, sf0001, new_work_dir(spark, "open_files"), "unused")
+    assert seen == [2] and spark.conf.get(name) == before
